@@ -173,3 +173,124 @@ def extract_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per extract date and source field: rows, NULLs and all-NULL."""
     return validation.null_profile(landed(spark, folder), S.SOURCE_FIELDS)
 
+
+
+# ---- reference SQL (DuckDB) stating what the jobs above return ----
+
+
+def _snapshot_select(date_sql: str) -> str:
+    from snapkeep.plans import sql_rules as R
+
+    parts = []
+    for f in S.SNAPSHOT_SCHEMA.fields:
+        if f.name == S.PROCESS_DATE:
+            parts.append(f"{date_sql} AS process_date")
+        elif f.name in S.INT_COLUMNS:
+            parts.append(f"{R.int_value(f.name)} AS {f.name}")
+        elif f.name in S.TIMESTAMP_COLUMNS:
+            parts.append(f"{R.timestamp_value(f.name)} AS {f.name}")
+        else:
+            parts.append(f.name)
+    return ", ".join(parts)
+
+
+def _cast_columns_select(int_cols, ts_cols, drop=()) -> str:
+    from snapkeep.plans import sql_rules as R
+
+    out = []
+    for f in S.LANDED_SCHEMA.fields:
+        if f.name in drop:
+            continue
+        if f.name in int_cols:
+            out.append(f"{R.int_value(f.name)} AS {f.name}")
+        elif f.name in ts_cols:
+            out.append(f"{R.timestamp_value(f.name)} AS {f.name}")
+        else:
+            out.append(f.name)
+    return ", ".join(out)
+
+
+def _violations_sql() -> str:
+    from snapkeep.plans import sql_rules as R
+
+    arms = [
+        f"SELECT extract_date, '{c}' AS column_name, {c} AS value FROM case_reports WHERE {R.int_fails(c)}"
+        for c in S.INT_COLUMNS
+    ] + [
+        f"SELECT extract_date, '{c}' AS column_name, {c} AS value FROM case_reports WHERE {R.timestamp_fails(c)}"
+        for c in S.TIMESTAMP_COLUMNS
+    ]
+    return (
+        "SELECT extract_date, column_name, value, count(*) AS n_rows FROM ("
+        + " UNION ALL ".join(arms)
+        + ") GROUP BY ALL"
+    )
+
+
+def _length_sql() -> str:
+    arms = [
+        f"SELECT extract_date, '{c}' AS column_name, {c} AS value FROM case_reports "
+        f"WHERE strlen({c}) > {S.TEXT_LIMIT_BYTES}"
+        for c in S.TEXT_COLUMNS
+    ]
+    return (
+        "SELECT extract_date, column_name, value, CAST(strlen(value) AS INTEGER) AS n_bytes, "
+        "CAST(length(value) AS INTEGER) AS n_chars, count(*) AS n_rows FROM ("
+        + " UNION ALL ".join(arms)
+        + ") GROUP BY ALL"
+    )
+
+
+def _summary_sql() -> str:
+    from snapkeep.plans import sql_rules as R
+
+    cast_bad = " OR ".join([R.int_fails(c) for c in S.INT_COLUMNS] + [R.timestamp_fails(c) for c in S.TIMESTAMP_COLUMNS])
+    len_bad = " OR ".join(f"coalesce(strlen({c}) > {S.TEXT_LIMIT_BYTES}, false)" for c in S.TEXT_COLUMNS)
+    return f"""
+WITH d AS (SELECT *, count(*) AS copies FROM case_reports GROUP BY ALL)
+SELECT extract_date, sum(copies)::BIGINT AS n_rows, count(*) AS n_distinct,
+       sum(CASE WHEN {cast_bad} THEN copies ELSE 0 END)::BIGINT AS n_cast_errors,
+       sum(CASE WHEN {len_bad} THEN copies ELSE 0 END)::BIGINT AS n_length_errors,
+       (n_cast_errors = 0 AND n_length_errors = 0 AND n_rows > 0) AS loads
+FROM d GROUP BY extract_date"""
+
+
+def _null_profile_sql() -> str:
+    arms = [
+        f"SELECT extract_date, '{c}' AS column_name, count(*) AS n_rows, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS n_null FROM case_reports GROUP BY extract_date"
+        for c in S.SOURCE_FIELDS
+    ]
+    return "SELECT *, n_null = n_rows AS all_null FROM (" + " UNION ALL ".join(arms) + ")"
+
+
+_KEPT = ", ".join(c for c in S.LANDED_SCHEMA.names if c not in S.DROPPED_COLUMNS)
+
+CLEAN_DAILY_EXTRACT_SQL = (
+    f"SELECT {_snapshot_select(repr(DAILY_DATE))} FROM "
+    f"(SELECT DISTINCT * FROM case_reports WHERE extract_date = '{DAILY_DATE}')"
+)
+DEDUP_EXTRACTS_SQL = "SELECT DISTINCT * FROM case_reports"
+DROP_NAME_COLUMNS_SQL = f"SELECT {_KEPT} FROM case_reports"
+STAMP_DAILY_DATE_SQL = f"SELECT *, '{DAILY_DATE}' AS process_date FROM case_reports"
+CONFORM_DAILY_EXTRACT_SQL = (
+    f"SELECT {_snapshot_select(repr(DAILY_DATE))} FROM case_reports WHERE extract_date = '{DAILY_DATE}'"
+)
+CAST_DAILY_INTS_SQL = (
+    f"SELECT {_cast_columns_select(S.INT_COLUMNS, [])} FROM case_reports WHERE extract_date = '{DAILY_DATE}'"
+)
+CAST_DAILY_TIMESTAMPS_SQL = (
+    f"SELECT {_cast_columns_select([], S.TIMESTAMP_COLUMNS)} FROM case_reports WHERE extract_date = '{DAILY_DATE}'"
+)
+PANDAS_CLEAN_DAILY_EXTRACT_SQL = (
+    f"SELECT {_cast_columns_select(S.INT_COLUMNS, S.TIMESTAMP_COLUMNS, S.DROPPED_COLUMNS)} "
+    f"FROM case_reports WHERE extract_date = '{DAILY_DATE}'"
+)
+EXTRACT_CAST_VIOLATIONS_SQL = _violations_sql()
+EXTRACT_LENGTH_VIOLATIONS_SQL = _length_sql()
+EXTRACT_SUMMARY_SQL = _summary_sql()
+EXTRACT_CONFLICTING_IDS_SQL = f"""
+WITH v AS (SELECT {_KEPT}, count(*) AS copies FROM case_reports GROUP BY ALL)
+SELECT extract_date, id_de_caso, count(*) AS n_versions, sum(copies)::BIGINT AS n_rows
+FROM v GROUP BY extract_date, id_de_caso HAVING count(*) >= 2"""
+EXTRACT_NULL_PROFILE_SQL = _null_profile_sql()

@@ -77,3 +77,31 @@ def task_log_snapshot(spark: SparkSession, folder: str) -> DataFrame:
         DAILY_DATE,
     )
     return parquet_table.read_table(spark, table)
+
+
+# ---- reference SQL (DuckDB) stating what the jobs above return ----
+
+_SNAPSHOT_COLS = ", ".join(S.SNAPSHOT_COLUMNS)
+
+SNAPSHOT_PARTITIONS_SQL = f"""
+WITH d AS (SELECT {_SNAPSHOT_COLS}, count(*) AS copies FROM case_snapshots GROUP BY ALL)
+SELECT process_date, sum(copies)::BIGINT AS n_rows, count(DISTINCT id_de_caso) AS n_cases,
+       (sum(copies) - count(*))::BIGINT AS n_repeats,
+       coalesce(regexp_full_match(process_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                AND TRY_CAST(process_date AS DATE) IS NOT NULL, false) AS valid
+FROM d GROUP BY process_date"""
+
+SNAPSHOT_REPEATS_SQL = f"""
+SELECT {_SNAPSHOT_COLS}, count(*) AS n_copies FROM case_snapshots GROUP BY ALL HAVING count(*) > 1"""
+
+UNLOADED_EXTRACT_DATES_SQL = """
+SELECT extract_date, count(*) AS n_rows FROM case_reports
+WHERE extract_date NOT IN (SELECT process_date FROM case_snapshots WHERE process_date IS NOT NULL)
+GROUP BY extract_date"""
+
+CLUSTERED_SNAPSHOT_SQL = f"SELECT {_SNAPSHOT_COLS} FROM case_snapshots"
+
+TASK_LOG_SNAPSHOT_SQL = f"""
+SELECT DISTINCT task_run_id, dag_run_id, dag_id, task_id, try_number, state, start_date, end_date, updated_at,
+       '{DAILY_DATE}' AS process_date
+FROM (SELECT DISTINCT * FROM task_runs)"""
