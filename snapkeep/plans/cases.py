@@ -204,3 +204,31 @@ def reload_with_format(
         except Exception as exc:  # the Spark job failed: report it, keep the date
             report[date] = str(exc).splitlines()[0]
     return report
+
+
+def ensure_snapshot_jdbc_table(spark: SparkSession, target) -> bool:
+    """Create the snapshot table over JDBC (text limits as declared) if absent."""
+    from snapkeep.targets import jdbc
+
+    return jdbc.ensure_jdbc_table(spark, target, S.SNAPSHOT_SCHEMA, S.SNAPSHOT_LIMITS)
+
+
+def load_cases_jdbc(
+    spark: SparkSession,
+    raw: DataFrame,
+    target,
+    process_date: str | None = None,
+    dedup: bool = True,
+    allow_empty: bool = False,
+) -> int:
+    """The daily job with the snapshot table in a JDBC database.
+
+    Same steps as ``load_cases``; the date is swapped in one transaction, so
+    readers never see it half replaced and a failing batch changes nothing.
+    """
+    from snapkeep.targets import jdbc
+
+    date = resolve_run_date(process_date)
+    ensure_snapshot_jdbc_table(spark, target)
+    batch = clean_cases(raw, date, dedup=dedup)
+    return jdbc.replace_jdbc_date(batch, target, date, S.SNAPSHOT_LIMITS, allow_empty=allow_empty)

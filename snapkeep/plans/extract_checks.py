@@ -294,3 +294,16 @@ WITH v AS (SELECT {_KEPT}, count(*) AS copies FROM case_reports GROUP BY ALL)
 SELECT extract_date, id_de_caso, count(*) AS n_versions, sum(copies)::BIGINT AS n_rows
 FROM v GROUP BY extract_date, id_de_caso HAVING count(*) >= 2"""
 EXTRACT_NULL_PROFILE_SQL = _null_profile_sql()
+
+
+def clean_extract_sql(date: str) -> str:
+    """Reference SQL (DuckDB) of the cleaned batch of one extract date."""
+    return (
+        f"SELECT {_snapshot_select(repr(date))} FROM "
+        f"(SELECT DISTINCT * FROM case_reports WHERE extract_date = '{date}')"
+    )
+
+
+def clean_all_extracts_sql() -> str:
+    """Reference SQL (DuckDB) of every extract cleaned under its own date."""
+    return f"SELECT {_snapshot_select('extract_date')} FROM (SELECT DISTINCT * FROM case_reports)"
