@@ -68,4 +68,5 @@ def upsert_latest(updates: DataFrame, table: str, key: str | Sequence[str], orde
 
 def read_keyed(spark: SparkSession, table: str) -> DataFrame:
     """The table's current rows, without the bucket column."""
+    spark.catalog.refreshTable(table)
     return spark.table(table).drop(BUCKET)

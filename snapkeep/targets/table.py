@@ -134,5 +134,6 @@ def overwrite_dates(df: DataFrame, table: str, sort_by: Sequence[str] = ()) -> N
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The table's rows, columns in table order."""
+    """The table's rows, columns in table order, as currently stored."""
+    spark.catalog.refreshTable(table)
     return spark.table(table)
