@@ -128,3 +128,84 @@ def case_api_load(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{fresh_database(spark, 'api_load')}.case_snapshots"
     load_from_api(spark, page_log(spark, folder), table)
     return parquet_table.read_table(spark, table)
+
+
+# ---- reference SQL (DuckDB) stating what the jobs above return ----
+
+_FIELDS_TEXT = ", ".join(f"rec ->> '{f}' AS {f}" for f in S.SOURCE_FIELDS)
+
+_PAGE_FACTS = """
+p AS (SELECT DISTINCT * FROM case_pages),
+f AS (SELECT page_id, fetch_id, endpoint, extract_date, attempt, page_offset, page_limit, status, fetched_at,
+             CASE WHEN status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+                  THEN json_array_length(body) END AS n_records
+      FROM p)"""
+
+FETCH_SUMMARY_SQL = f"""
+WITH {_PAGE_FACTS},
+o AS (
+  SELECT fetch_id, any_value(endpoint) AS endpoint, any_value(extract_date) AS extract_date,
+         any_value(attempt) AS attempt, count(*) AS n_pages,
+         coalesce(sum(n_records) FILTER (WHERE status = 200), 0)::BIGINT AS n_records,
+         min(fetched_at) AS first_fetched_at,
+         min_by(status, page_offset) FILTER (WHERE status <> 200) AS failed_status,
+         coalesce(bool_and(status = 200 AND n_records IS NOT NULL)
+           AND min(page_offset) = 0 AND count(DISTINCT page_offset) = count(*)
+           AND bool_and(page_offset % page_limit = 0) AND count(DISTINCT page_limit) = 1
+           AND max(page_limit) > 0 AND max(page_offset) = (count(*) - 1) * max(page_limit)
+           AND count(*) FILTER (WHERE n_records = 0) = 1 AND max_by(n_records, page_offset) = 0, false) AS complete
+  FROM f GROUP BY fetch_id)
+SELECT fetch_id, endpoint, extract_date, attempt, n_pages, n_records, first_fetched_at,
+       failed_status::INTEGER AS failed_status, complete FROM o"""
+
+CHOSEN_FETCH_SQL = f"""
+WITH o AS ({FETCH_SUMMARY_SQL})
+SELECT endpoint, extract_date, count(*) AS n_fetches, count(*) FILTER (WHERE complete) AS n_complete,
+       max_by(fetch_id, (first_fetched_at, fetch_id)) FILTER (WHERE complete) AS chosen_fetch_id
+FROM o GROUP BY endpoint, extract_date"""
+
+API_RECORDS_SQL = f"""
+WITH c AS ({CHOSEN_FETCH_SQL}),
+pg AS (SELECT DISTINCT * FROM case_pages WHERE fetch_id IN (SELECT chosen_fetch_id FROM c)),
+r AS (SELECT endpoint, extract_date, fetch_id, page_offset,
+             unnest(CAST(json(body) AS JSON[])) AS rec,
+             generate_subscripts(CAST(json(body) AS JSON[]), 1) - 1 AS idx
+      FROM pg)
+SELECT endpoint, extract_date, fetch_id, page_offset + idx AS position, {_FIELDS_TEXT} FROM r"""
+
+_OK_PAGE_RECORDS = """
+pg AS (SELECT DISTINCT * FROM case_pages WHERE status = 200),
+r AS (SELECT page_id, endpoint, extract_date, unnest(CAST(json(body) AS JSON[])) AS rec,
+             generate_subscripts(CAST(json(body) AS JSON[]), 1) - 1 AS idx FROM pg)"""
+
+PAGE_RECORDS_DECLARED_SQL = f"""
+WITH {_OK_PAGE_RECORDS}
+SELECT page_id, CAST(idx AS INTEGER) AS position, {_FIELDS_TEXT} FROM r"""
+
+API_SCHEMA_DRIFT_SQL = f"""
+WITH {_OK_PAGE_RECORDS},
+k AS (SELECT endpoint, extract_date, count(*) AS n_records,
+             list_distinct(flatten(list(json_keys(rec)))) AS seen FROM r GROUP BY endpoint, extract_date)
+SELECT endpoint, extract_date, n_records,
+       list_sort(list_filter(seen, lambda x: NOT list_contains({S.SOURCE_FIELDS!r}, x))) AS extra_keys,
+       list_sort(list_filter({S.SOURCE_FIELDS!r}, lambda x: NOT list_contains(seen, x))) AS missing_keys
+FROM k"""
+
+LAND_API_RECORDS_SQL = f"SELECT {', '.join(LANDING_SCHEMA_COLUMNS)} FROM ({API_RECORDS_SQL})"
+
+
+def _api_load_sql() -> str:
+    from snapkeep.plans.extract_checks import EXTRACT_SUMMARY_SQL, clean_all_extracts_sql
+
+    landed = (
+        f"SELECT {', '.join(S.SOURCE_FIELDS)}, extract_date FROM ({API_RECORDS_SQL}) "
+        f"WHERE extract_date IN (SELECT extract_date FROM ({CHOSEN_FETCH_SQL}) GROUP BY extract_date "
+        "HAVING count(*) FILTER (WHERE chosen_fetch_id IS NULL) = 0)"
+    )
+    return (
+        f"WITH case_reports AS ({landed}) SELECT * FROM ({clean_all_extracts_sql()}) "
+        f"WHERE process_date IN (SELECT extract_date FROM ({EXTRACT_SUMMARY_SQL}) WHERE loads)"
+    )
+
+
+CASE_API_LOAD_SQL = _api_load_sql()
