@@ -209,3 +209,13 @@ def _api_load_sql() -> str:
 
 
 CASE_API_LOAD_SQL = _api_load_sql()
+
+_INFERRED_FIELDS = sorted(S.SOURCE_FIELDS + ["fecha_actualizacion"])
+
+# With the tables as given, inference finds the 21 fields and one added key.
+PAGE_RECORDS_INFERRED_SQL = f"""
+WITH {_OK_PAGE_RECORDS}
+SELECT page_id, CAST(idx AS INTEGER) AS position, {', '.join(f"rec ->> '{f}' AS {f}" for f in _INFERRED_FIELDS)}
+FROM r"""
+
+RECORDED_API_READ_SQL = f"SELECT endpoint, extract_date, {', '.join(S.SOURCE_FIELDS)} FROM ({API_RECORDS_SQL})"

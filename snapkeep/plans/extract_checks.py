@@ -307,3 +307,23 @@ def clean_extract_sql(date: str) -> str:
 def clean_all_extracts_sql() -> str:
     """Reference SQL (DuckDB) of every extract cleaned under its own date."""
     return f"SELECT {_snapshot_select('extract_date')} FROM (SELECT DISTINCT * FROM case_reports)"
+
+
+def _dayfirst_select() -> str:
+    from snapkeep.plans import sql_rules as R
+
+    out = []
+    for f in S.LANDED_SCHEMA.fields:
+        if f.name in S.TIMESTAMP_COLUMNS:
+            out.append(
+                f"CASE WHEN regexp_full_match({f.name}, "
+                f"'{R.DAYFIRST_TEXT}') THEN try_strptime({f.name}, '%d/%m/%Y %H:%M:%S') END AS {f.name}"
+            )
+        else:
+            out.append(f.name)
+    return ", ".join(out)
+
+
+CAST_DAYFIRST_TIMESTAMPS_SQL = (
+    f"SELECT {_dayfirst_select()} FROM case_reports WHERE extract_date = '{DAYFIRST_DATES[0]}'"
+)

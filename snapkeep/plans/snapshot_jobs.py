@@ -105,3 +105,12 @@ TASK_LOG_SNAPSHOT_SQL = f"""
 SELECT DISTINCT task_run_id, dag_run_id, dag_id, task_id, try_number, state, start_date, end_date, updated_at,
        '{DAILY_DATE}' AS process_date
 FROM (SELECT DISTINCT * FROM task_runs)"""
+
+
+def _literal_load_sql() -> str:
+    from snapkeep.plans.extract_checks import CONFORM_DAILY_EXTRACT_SQL
+
+    return CONFORM_DAILY_EXTRACT_SQL
+
+
+LITERAL_DAILY_LOAD_SQL = _literal_load_sql()

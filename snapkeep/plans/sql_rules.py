@@ -35,3 +35,6 @@ def timestamp_fails(c: str) -> str:
 
 def calendar_date(c: str) -> str:
     return f"coalesce(regexp_full_match({c}, '{DATE_TEXT}') AND TRY_CAST({c} AS DATE) IS NOT NULL, false)"
+
+# Day-first date-time with one- or two-digit day, month and hour.
+DAYFIRST_TEXT = "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}"
