@@ -124,6 +124,36 @@ def batch_summary(
     )
 
 
+def batch_errors(
+    df: DataFrame,
+    int_columns: Sequence[str],
+    timestamp_columns: Sequence[str],
+    text_columns: Sequence[str],
+    limit_bytes: int,
+    group_by: str = "extract_date",
+) -> DataFrame:
+    """Per batch: rows, rows with cast errors, rows over a limit, and ``loads``.
+
+    The decision a load needs, in one pass with only map-side partial
+    aggregates shuffled (one small row per batch and task); unlike
+    ``batch_summary`` it does not count distinct rows.
+    """
+    cast_bad = _any([int_cast_fails(c) for c in int_columns] + [timestamp_cast_fails(c) for c in timestamp_columns])
+    length_bad = _any([F.coalesce(utf8_bytes(c) > limit_bytes, F.lit(False)) for c in text_columns])
+    return (
+        df.groupBy(group_by)
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(cast_bad).alias("n_cast_errors"),
+            F.count_if(length_bad).alias("n_length_errors"),
+        )
+        .withColumn(
+            "loads",
+            (F.col("n_cast_errors") == 0) & (F.col("n_length_errors") == 0) & (F.col("n_rows") > 0),
+        )
+    )
+
+
 def conflicting_keys(
     df: DataFrame, key: str, group_by: str = "extract_date", ignore: Sequence[str] = ()
 ) -> DataFrame:

@@ -117,7 +117,7 @@ def load_from_api(spark: SparkSession, log: DataFrame, table: str) -> dict[str,
     records = pages.chosen_records(log, S.SOURCE_FIELDS)
     complete = _complete_dates(records, log)
     landed = records.join(complete, "extract_date", "left_semi").select(*S.SOURCE_FIELDS, "extract_date")
-    report = load_extract_dates(spark, landed, table)
+    report = load_extract_dates(spark, landed, table, materialize=True)
     for row in log.select("extract_date").distinct().collect():
         report.setdefault(row[0], "an endpoint has no complete fetch")
     return report

@@ -7,6 +7,9 @@ code. ``load_cases`` wraps it in the idempotent per-date replace.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +53,33 @@ def clean_cases(
     return conform(batch, S.SNAPSHOT_SCHEMA, S.SNAPSHOT_LIMITS, timestamp_format)
 
 
-def clean_landed(raw: DataFrame, dedup: bool = True, date_column: str = S.EXTRACT_DATE) -> DataFrame:
+ROWS_PER_FILE = 1_000_000
+
+
+def clean_landed(
+    raw: DataFrame,
+    dedup: bool = True,
+    date_column: str = S.EXTRACT_DATE,
+    rows_per_date: Mapping[str, int] | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> DataFrame:
     """``clean_cases`` for several extracts at once: each row's process date is
     its own extract date (which must be a real YYYY-MM-DD date).
+
+    With ``rows_per_date`` the rows are laid out for writing in the same
+    shuffle that removes repeats: each date is split into about
+    ``rows / rows_per_file`` groups by a hash of the whole row, and the data
+    is hash-partitioned on (date, group). Identical rows share a group, so
+    the de-duplication needs no further exchange, a large date is spread over
+    many tasks, and each task writes about one file of one date.
     """
-    batch = dedup_rows(raw) if dedup else raw
+    batch = raw
+    if rows_per_date:
+        groups = {d: max(1, math.ceil(n / rows_per_file)) for d, n in rows_per_date.items()}
+        per_date = F.create_map(*[x for d, k in groups.items() for x in (F.lit(d), F.lit(k))])
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in raw.columns]), F.coalesce(per_date[F.col(date_column)], F.lit(1)))
+        batch = batch.withColumn(_LAYOUT, salt).repartition(sum(groups.values()), F.col(date_column), F.col(_LAYOUT))
+    batch = dedup_rows(batch) if dedup else batch
     batch = drop_columns(batch, S.DROPPED_COLUMNS)
     batch = batch.withColumn(
         S.PROCESS_DATE,
@@ -63,6 +88,9 @@ def clean_landed(raw: DataFrame, dedup: bool = True, date_column: str = S.EXTRAC
     return conform(batch, S.SNAPSHOT_SCHEMA, S.SNAPSHOT_LIMITS)
 
 
+_LAYOUT = "_layout_group"
+
+
 def validate_extracts(raw: DataFrame, date_column: str = S.EXTRACT_DATE) -> DataFrame:
     """Per extract date: size, distinct rows, cast and length errors, ``loads``."""
     return validation.batch_summary(
@@ -87,26 +115,33 @@ def load_extract_dates(
     table: str,
     dates: list[str] | None = None,
     date_column: str = S.EXTRACT_DATE,
+    materialize: bool = False,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> dict[str, str]:
     """Load several landed extracts, each under its own date, in one write.
 
-    All dates are validated by one aggregate first; only the per-date
-    summary (one row per date) reaches the driver. The dates that clean
-    without error are then cleaned and written together with a dynamic
-    partition overwrite, which replaces exactly those dates; a failed date
-    keeps its old rows. The raw rows are checkpointed to the shared folder so
-    the validation and the write read them once. Rerunning gives the same
-    table. Returns each date's outcome: ``loaded`` or the failure reason.
+    First one pass counts, per date, rows and rows with errors (map-side
+    partial aggregates only; one row per date reaches the driver). The dates
+    that clean are then cleaned and written together by a dynamic partition
+    overwrite, which replaces exactly those dates; a failed date keeps its
+    old rows. The write shuffles once, on (date, layout group), sized from the
+    counted rows. ``materialize`` checkpoints an expensive input (such as
+    parsed JSON) to the shared folder so it is computed once. Rerunning gives
+    the same table. Returns each date's outcome: ``loaded`` or the reason.
     """
-    from snapkeep.workspace import cut_lineage
-
     ensure_snapshot_table(spark, table)
     if dates is not None:
         raw = raw.filter(F.col(date_column).isin(list(dates)))
-    raw = cut_lineage(raw)
+    if materialize:
+        from snapkeep.workspace import cut_lineage
+
+        raw = cut_lineage(raw)
     report: dict[str, str] = {}
-    good = []
-    for row in validate_extracts(raw, date_column).collect():
+    good: dict[str, int] = {}
+    checks = validation.batch_errors(
+        raw, S.INT_COLUMNS, S.TIMESTAMP_COLUMNS, S.TEXT_COLUMNS, S.TEXT_LIMIT_BYTES, group_by=date_column
+    )
+    for row in checks.collect():
         date = row[date_column]
         try:
             validate_date_text(date)
@@ -114,14 +149,19 @@ def load_extract_dates(
             report[str(date)] = str(exc)
             continue
         if row["loads"]:
-            good.append(date)
+            good[date] = row["n_rows"]
             report[date] = "loaded"
         else:
             report[date] = _failure_reason(row)
     for date in dates or []:
         report.setdefault(date, "no extract")
     if good:
-        batch = clean_landed(raw.filter(F.col(date_column).isin(good)), date_column=date_column)
+        batch = clean_landed(
+            raw.filter(F.col(date_column).isin(list(good))),
+            date_column=date_column,
+            rows_per_date=good,
+            rows_per_file=rows_per_file,
+        )
         parquet_table.overwrite_dates(batch, table, sort_by=(S.PROCESS_DATE, "id_de_caso"))
     return report
 
