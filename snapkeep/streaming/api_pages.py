@@ -2,7 +2,8 @@
 
 Page rows arrive in any order, some twice. Each micro-batch merges its rows
 into a keyed page table (one row per page_id, so a copy counts once and a
-replay adds nothing), then recomputes the chosen complete fetch of every
+replay adds nothing; it is partitioned by extract date, so a merge and the
+recomputation read only the dates a batch touches), then recomputes the chosen complete fetch of every
 (endpoint, extract date) it touched from all pages stored so far, and
 replaces those pairs' records. A fetch counts only once complete, and a
 later complete fetch replaces the records of an earlier one.
@@ -34,7 +35,7 @@ def start_page_stream(
     spark: SparkSession, pages: DataFrame, page_table: str, record_table: str, checkpoint: str
 ) -> StreamingQuery:
     """Keep ``record_table`` at the records of each pair's chosen fetch."""
-    keyed.ensure_keyed_table(spark, page_table, S.CASE_PAGES_SCHEMA)
+    keyed.ensure_keyed_table(spark, page_table, S.CASE_PAGES_SCHEMA, partition_by="extract_date")
     cols = ", ".join(
         ["endpoint string", "extract_date string", "fetch_id bigint", "position bigint"]
         + [f"`{c}` string" for c in S.SOURCE_FIELDS]
@@ -48,7 +49,13 @@ def start_page_stream(
         session = batch.sparkSession
         keyed.upsert_latest(batch, page_table, "page_id", "fetched_at")
         pairs = batch.select("endpoint", "extract_date").distinct()
-        stored = keyed.read_keyed(session, page_table).join(pairs, ["endpoint", "extract_date"], "left_semi")
+        dates = [r[0] for r in pairs.select("extract_date").distinct().collect()]
+        stored = (
+            keyed.read_keyed(session, page_table)
+            .filter(F.col("extract_date").isin(dates))
+            .join(pairs, ["endpoint", "extract_date"], "left_semi")
+            .select(*S.CASE_PAGES_SCHEMA.names)
+        )
         records = chosen_records(stored, S.SOURCE_FIELDS)
         records.select(*session.table(record_table).columns).write.insertInto(record_table, overwrite=True)
         loaded = records.select("endpoint", "extract_date").distinct()

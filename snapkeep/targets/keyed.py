@@ -1,11 +1,15 @@
 """A keyed table of current rows, maintained by upsert.
 
-The table is partitioned by a hash bucket of the key. An upsert reads only
-the buckets its new rows fall in, keeps the latest row per key (an older row
-never replaces a newer one), and overwrites just those buckets with a
-dynamic partition overwrite; untouched buckets are never rewritten. The
-merged rows are checkpointed to the shared folder before the overwrite, so
-the write does not read the partitions it replaces.
+The table is partitioned either by a hash bucket of the key or by a column
+the caller names (one that never changes for a key, such as a date). An
+upsert reads only the partitions its new rows fall in, keeps the latest row
+per key (an older row never replaces a newer one), and overwrites just those
+partitions with a dynamic partition overwrite; untouched partitions are never
+read or rewritten. The merged rows are checkpointed to the shared folder
+before the overwrite, so the write does not read the partitions it replaces.
+
+The touched partition values are collected to the driver to prune the read
+statically: with hash buckets their number is bounded by the bucket count.
 """
 
 from __future__ import annotations
@@ -21,28 +25,47 @@ from snapkeep.workspace import cut_lineage
 
 BUCKET = "key_bucket"
 _BUCKETS_PROPERTY = "snapkeep.key_buckets"
+_PARTITION_PROPERTY = "snapkeep.partition_column"
 
 
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+def _ddl(fields) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
 
 
-def ensure_keyed_table(spark: SparkSession, table: str, schema: T.StructType, buckets: int = 64) -> bool:
-    """Create the keyed table (``schema`` plus a bucket column) if absent."""
+def ensure_keyed_table(
+    spark: SparkSession,
+    table: str,
+    schema: T.StructType,
+    buckets: int = 64,
+    partition_by: str | None = None,
+) -> bool:
+    """Create the keyed table if absent.
+
+    Without ``partition_by`` it gets a ``key_bucket`` column (``buckets``
+    hash buckets of the key) as its partition column; with it, that column
+    of ``schema`` partitions the table. Returns True if created.
+    """
     if spark.catalog.tableExists(table):
         return False
+    if partition_by is None:
+        columns = f"{_ddl(schema.fields)}, `{BUCKET}` int"
+        part, prop = BUCKET, f"'{_BUCKETS_PROPERTY}' = '{int(buckets)}'"
+    else:
+        columns = _ddl(schema.fields)
+        part, prop = partition_by, f"'{_PARTITION_PROPERTY}' = '{partition_by}'"
     spark.sql(
-        f"CREATE TABLE {table} ({_ddl(schema)}, `{BUCKET}` int) USING parquet "
-        f"OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY (`{BUCKET}`) "
-        f"TBLPROPERTIES ('{_BUCKETS_PROPERTY}' = '{int(buckets)}')"
+        f"CREATE TABLE {table} ({columns}) USING parquet "
+        f"OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY (`{part}`) TBLPROPERTIES ({prop})"
     )
     return True
 
 
-def _buckets(spark: SparkSession, table: str) -> int:
-    for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
-        if row[0] == _BUCKETS_PROPERTY:
-            return int(row[1])
+def _layout(spark: SparkSession, table: str) -> tuple[str, int | None]:
+    props = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    if _BUCKETS_PROPERTY in props:
+        return BUCKET, int(props[_BUCKETS_PROPERTY])
+    if _PARTITION_PROPERTY in props:
+        return props[_PARTITION_PROPERTY], None
     raise ValueError(f"{table} is not a keyed table")
 
 
@@ -56,13 +79,22 @@ def upsert_latest(updates: DataFrame, table: str, key: str | Sequence[str], orde
     """
     spark = updates.sparkSession
     keys = [key] if isinstance(key, str) else list(key)
-    columns = [c for c in spark.table(table).columns if c != BUCKET]
-    n = _buckets(spark, table)
-    new = updates.select(*columns).withColumn(BUCKET, bucket_of(keys, n))
-    touched = new.select(BUCKET).distinct()
-    stored = spark.table(table).join(touched, BUCKET, "left_semi")
-    merged = latest_per_key(stored.unionByName(new), keys + [BUCKET], order_by)
-    merged = cut_lineage(merged.select(*columns, BUCKET))
+    part, buckets = _layout(spark, table)
+    columns = spark.table(table).columns
+    data_columns = [c for c in columns if c != BUCKET]
+    new = updates.select(*data_columns)
+    if buckets is not None:
+        new = new.withColumn(BUCKET, bucket_of(keys, buckets))
+    touched = [r[0] for r in new.select(part).distinct().collect()]
+    if not touched:
+        return
+    in_touched = F.col(part).isin([t for t in touched if t is not None])
+    if None in touched:
+        in_touched = in_touched | F.col(part).isNull()
+    spark.catalog.refreshTable(table)
+    stored = spark.table(table).filter(in_touched)
+    merged = latest_per_key(stored.unionByName(new), keys + ([BUCKET] if buckets is not None else []), order_by)
+    merged = cut_lineage(merged.select(*columns))
     merged.write.insertInto(table, overwrite=True)
 
 
