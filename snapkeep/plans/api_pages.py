@@ -59,7 +59,7 @@ def api_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return pages.schema_drift(page_log(spark, folder), S.SOURCE_FIELDS)
 
 
-def _complete_dates(records: DataFrame, log: DataFrame) -> DataFrame:
+def _complete_dates(log: DataFrame) -> DataFrame:
     """Extract dates for which every endpoint that was fetched has a chosen fetch."""
     chosen = pages.chosen_fetches(pages.fetch_outcomes(log))
     return (
@@ -79,14 +79,8 @@ def land_records(spark: SparkSession, log: DataFrame, table: str) -> dict[tuple[
     Each (extract date, endpoint) partition is replaced idempotently; pairs
     without a complete fetch land nothing and are reported as failed.
     """
-    from pyspark.sql import types as T
-
-    schema = T.StructType(
-        [T.StructField(c, T.StringType()) for c in S.SOURCE_FIELDS]
-        + [T.StructField("endpoint", T.StringType()), T.StructField("extract_date", T.StringType())]
-    )
     if not spark.catalog.tableExists(table):
-        cols = ", ".join(f"`{f.name}` string" for f in schema.fields)
+        cols = ", ".join(f"`{c}` string" for c in LANDING_SCHEMA_COLUMNS)
         spark.sql(
             f"CREATE TABLE {table} ({cols}) USING parquet "
             "OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY (extract_date, endpoint)"
@@ -115,7 +109,7 @@ def load_from_api(spark: SparkSession, log: DataFrame, table: str) -> dict[str,
     fetch is reported and loads nothing.
     """
     records = pages.chosen_records(log, S.SOURCE_FIELDS)
-    complete = _complete_dates(records, log)
+    complete = _complete_dates(log)
     landed = records.join(complete, "extract_date", "left_semi").select(*S.SOURCE_FIELDS, "extract_date")
     report = load_extract_dates(spark, landed, table, materialize=True)
     for row in log.select("extract_date").distinct().collect():

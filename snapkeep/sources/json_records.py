@@ -90,6 +90,28 @@ def infer_fields(pages: DataFrame, body: str = "body") -> list[str]:
     return sorted(r["key"] for r in record_keys(pages, body).collect())
 
 
+def read_json_files(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    schema: T.StructType | None = None,
+    multiline: bool = False,
+) -> DataFrame:
+    """Read JSON records from files: JSON Lines, or with ``multiline`` a JSON
+    array (or object) per file.
+
+    With a declared ``schema`` the columns never depend on the data. Without
+    one, the columns are the sorted union of keys found and every value stays
+    text (``primitivesAsString``), so a quoted number or date is not
+    reinterpreted. A malformed record fails the read.
+    """
+    reader = spark.read.option("mode", "FAILFAST").option("multiLine", str(multiline).lower())
+    if schema is not None:
+        reader = reader.schema(schema)
+    else:
+        reader = reader.option("primitivesAsString", "true")
+    return reader.json(path)
+
+
 def read_json_lines(
     spark: SparkSession, path: str | Sequence[str], schema: T.StructType
 ) -> DataFrame:
