@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapkeep.functions.dates import DATE_TEXT_PATTERN, is_calendar_date, validate_date_text
@@ -117,4 +117,43 @@ __all__ = [
     "partition_dates",
     "partition_listing",
     "read_date",
+    "snapshot_changes",
 ]
+
+
+def snapshot_changes(df: DataFrame, key: str = "id_de_caso", column: str = "process_date") -> DataFrame:
+    """Per valid date and the valid date before it: new, gone, changed and unchanged keys.
+
+    A key's content in one snapshot is the set of its distinct rows (all
+    columns but the date). Each row is labelled with the date it is compared
+    with, the next valid date, from a small per-date mapping; one full outer
+    join on (date, key) then compares every key once, with no pairing of rows
+    within a key. Rows with NULL, malformed or last dates are only compared
+    against. The first valid date has no previous one and gives no row.
+    """
+    valid = df.filter(is_calendar_date(column) & F.col(key).isNotNull())
+    content_cols = [c for c in df.columns if c not in (column,)]
+    per_key = valid.groupBy(column, key).agg(
+        F.array_sort(F.collect_set(F.struct(*[F.col(c) for c in content_cols]))).alias("_content")
+    )
+    dates = valid.select(column).distinct()
+    order = Window.orderBy(column)
+    following = dates.select(
+        F.col(column).alias("_from"), F.lead(column).over(order).alias("_to"), F.lag(column).over(order).alias("_prev")
+    )
+    current = per_key.select(F.col(column).alias("_date"), key, F.col("_content").alias("_now"))
+    previous = per_key.join(following, F.col(column) == F.col("_from")).filter(F.col("_to").isNotNull()).select(
+        F.col("_to").alias("_date"), key, F.col("_content").alias("_before")
+    )
+    compared = current.join(previous, ["_date", key], "full_outer")
+    counts = compared.groupBy("_date").agg(
+        F.count_if(F.col("_before").isNull()).alias("n_new"),
+        F.count_if(F.col("_now").isNull()).alias("n_gone"),
+        F.count_if(F.col("_now").isNotNull() & F.col("_before").isNotNull() & (F.col("_now") != F.col("_before"))).alias(
+            "n_changed"
+        ),
+        F.count_if(F.col("_now") == F.col("_before")).alias("n_unchanged"),
+    )
+    return counts.join(following, F.col("_date") == F.col("_from")).filter(F.col("_prev").isNotNull()).select(
+        F.col("_date").alias(column), F.col("_prev").alias("previous_date"), "n_new", "n_gone", "n_changed", "n_unchanged"
+    )

@@ -36,6 +36,11 @@ def unloaded_extract_dates(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.missing_dates(tables.read(spark, folder, "case_reports"), snapshot(spark, folder))
 
 
+def snapshot_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot date: cases new, gone, changed and unchanged since the date before."""
+    return snapshots.snapshot_changes(snapshot(spark, folder))
+
+
 def write_clustered(df: DataFrame, table: str, sort_by: str = "id_de_caso", partition_by: str = S.PROCESS_DATE) -> None:
     """Store ``df`` in a new table partitioned by date, files sorted by ``sort_by``.
 
@@ -114,3 +119,24 @@ def _literal_load_sql() -> str:
 
 
 LITERAL_DAILY_LOAD_SQL = _literal_load_sql()
+
+_CONTENT = ", ".join(c for c in S.SNAPSHOT_COLUMNS if c != "process_date")
+
+SNAPSHOT_DAY_OVER_DAY_SQL = f"""
+WITH v AS (SELECT * FROM case_snapshots WHERE id_de_caso IS NOT NULL
+           AND regexp_full_match(process_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+           AND TRY_CAST(process_date AS DATE) IS NOT NULL),
+k AS (SELECT process_date, id_de_caso,
+             string_agg(DISTINCT md5(CAST(({_CONTENT}) AS VARCHAR)), ',' ORDER BY md5(CAST(({_CONTENT}) AS VARCHAR))) AS content
+      FROM v GROUP BY process_date, id_de_caso),
+d AS (SELECT process_date, lead(process_date) OVER (ORDER BY process_date) AS nxt,
+             lag(process_date) OVER (ORDER BY process_date) AS prv FROM (SELECT DISTINCT process_date FROM v)),
+cur AS (SELECT process_date AS dt, id_de_caso, content AS now FROM k),
+prev AS (SELECT d.nxt AS dt, k.id_de_caso, k.content AS before FROM k JOIN d USING (process_date) WHERE d.nxt IS NOT NULL),
+c AS (SELECT coalesce(cur.dt, prev.dt) AS dt, now, before FROM cur FULL OUTER JOIN prev
+      ON cur.dt = prev.dt AND cur.id_de_caso = prev.id_de_caso)
+SELECT c.dt AS process_date, d.prv AS previous_date,
+       count(*) FILTER (WHERE before IS NULL) AS n_new, count(*) FILTER (WHERE now IS NULL) AS n_gone,
+       count(*) FILTER (WHERE now IS NOT NULL AND before IS NOT NULL AND now <> before) AS n_changed,
+       count(*) FILTER (WHERE now = before) AS n_unchanged
+FROM c JOIN d ON c.dt = d.process_date WHERE d.prv IS NOT NULL GROUP BY c.dt, d.prv"""
