@@ -211,21 +211,61 @@ def load_missing_dates(spark: SparkSession, raw: DataFrame, table: str) -> dict[
     return load_extract_dates(spark, raw, table, dates=missing)
 
 
-def replay_runs(spark: SparkSession, resolved: DataFrame, raw: DataFrame, table: str) -> dict[str, str]:
+def record_outcomes(spark: SparkSession, report: Mapping[str, str], outcomes_table: str) -> None:
+    """Append a per-date load report (one row per date) to ``outcomes_table``."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {outcomes_table} "
+        "(process_date string, outcome string, reason string, recorded_at timestamp) USING parquet"
+    )
+    rows = [
+        (d, "loaded" if r == "loaded" else ("no_extract" if r == "no extract" else "failed"), None if r == "loaded" else r)
+        for d, r in sorted(report.items())
+    ]
+    frame = spark.createDataFrame(rows, "process_date string, outcome string, reason string")
+    frame.withColumn("recorded_at", F.current_timestamp()).write.insertInto(outcomes_table)
+
+
+def replay_runs(
+    spark: SparkSession,
+    resolved: DataFrame,
+    raw: DataFrame,
+    table: str,
+    outcomes_table: str | None = None,
+) -> dict[str, str]:
     """Reload the date of every run with a valid resolved process date.
 
     ``resolved`` comes from ``operators.runs.resolve_process_dates``. Each
     distinct date is loaded once, whatever the number or order of runs; a
     date without an extract, or whose extract fails, keeps its rows.
-    Returns each date's outcome.
+    Returns each date's outcome; with ``outcomes_table`` each run's outcome
+    (loaded, failed, no_extract or invalid_date) is also appended there.
     """
     dates = sorted(
         r[0] for r in resolved.filter(F.col("valid")).select("process_date").distinct().collect()
     )
     ensure_snapshot_table(spark, table)
-    if not dates:
-        return {}
-    return load_extract_dates(spark, raw, table, dates=dates)
+    report = load_extract_dates(spark, raw, table, dates=dates) if dates else {}
+    if outcomes_table is not None:
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {outcomes_table} (dag_run_id bigint, process_date string, "
+            "outcome string, reason string, recorded_at timestamp) USING parquet"
+        )
+        per_date = spark.createDataFrame(
+            [(d, r) for d, r in report.items()] or [("", "")], "_date string, _reason string"
+        )
+        runs = resolved.join(per_date, F.col("process_date") == F.col("_date"), "left").select(
+            "dag_run_id",
+            "process_date",
+            F.when(~F.col("valid"), F.lit("invalid_date"))
+            .when(F.col("_reason") == "loaded", F.lit("loaded"))
+            .when(F.col("_reason") == "no extract", F.lit("no_extract"))
+            .otherwise(F.lit("failed"))
+            .alias("outcome"),
+            F.when(F.col("valid") & (F.col("_reason") != "loaded"), F.col("_reason")).alias("reason"),
+            F.current_timestamp().alias("recorded_at"),
+        )
+        runs.write.insertInto(outcomes_table)
+    return report
 
 
 def reload_with_format(
