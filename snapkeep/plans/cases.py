@@ -23,7 +23,10 @@ from snapkeep.operators.transforms import (
     drop_columns,
     stamp_process_date,
 )
+from snapkeep.operators.snapshots import partition_dates
+from snapkeep.targets import jdbc
 from snapkeep.targets import table as parquet_table
+from snapkeep.workspace import cut_lineage
 
 
 def extract_of(landed: DataFrame, extract_date: str) -> DataFrame:
@@ -133,8 +136,6 @@ def load_extract_dates(
     if dates is not None:
         raw = raw.filter(F.col(date_column).isin(list(dates)))
     if materialize:
-        from snapkeep.workspace import cut_lineage
-
         raw = cut_lineage(raw)
     report: dict[str, str] = {}
     good: dict[str, int] = {}
@@ -200,8 +201,6 @@ def load_missing_dates(spark: SparkSession, raw: DataFrame, table: str) -> dict[
     The held dates come from the table's partition metadata; the landed
     dates from one small aggregate. Dates already present are never touched.
     """
-    from snapkeep.operators.snapshots import partition_dates
-
     ensure_snapshot_table(spark, table)
     held = {d for d in partition_dates(spark, table) if d is not None}
     landed_dates = [r[0] for r in raw.select(S.EXTRACT_DATE).distinct().collect()]
@@ -286,17 +285,15 @@ def reload_with_format(
     return report
 
 
-def ensure_snapshot_jdbc_table(spark: SparkSession, target) -> bool:
+def ensure_snapshot_jdbc_table(spark: SparkSession, target: jdbc.JdbcTarget) -> bool:
     """Create the snapshot table over JDBC (text limits as declared) if absent."""
-    from snapkeep.targets import jdbc
-
     return jdbc.ensure_jdbc_table(spark, target, S.SNAPSHOT_SCHEMA, S.SNAPSHOT_LIMITS)
 
 
 def load_cases_jdbc(
     spark: SparkSession,
     raw: DataFrame,
-    target,
+    target: jdbc.JdbcTarget,
     process_date: str | None = None,
     dedup: bool = True,
     allow_empty: bool = False,
@@ -306,8 +303,6 @@ def load_cases_jdbc(
     Same steps as ``load_cases``; the date is swapped in one transaction, so
     readers never see it half replaced and a failing batch changes nothing.
     """
-    from snapkeep.targets import jdbc
-
     date = resolve_run_date(process_date)
     ensure_snapshot_jdbc_table(spark, target)
     batch = clean_cases(raw, date, dedup=dedup)

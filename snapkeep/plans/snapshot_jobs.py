@@ -12,7 +12,7 @@ from snapkeep import tables
 from snapkeep.operators import snapshots, transforms
 from snapkeep.plans import etl
 from snapkeep.plans.cases import extract_of, load_cases
-from snapkeep.plans.extract_checks import DAILY_DATE
+from snapkeep.plans.extract_checks import CONFORM_DAILY_EXTRACT_SQL, DAILY_DATE
 from snapkeep.targets import table as parquet_table
 from snapkeep.workspace import fresh_database
 
@@ -112,13 +112,8 @@ SELECT DISTINCT task_run_id, dag_run_id, dag_id, task_id, try_number, state, sta
 FROM (SELECT DISTINCT * FROM task_runs)"""
 
 
-def _literal_load_sql() -> str:
-    from snapkeep.plans.extract_checks import CONFORM_DAILY_EXTRACT_SQL
-
-    return CONFORM_DAILY_EXTRACT_SQL
-
-
-LITERAL_DAILY_LOAD_SQL = _literal_load_sql()
+# Without de-duplication the loaded rows are the conformed extract.
+LITERAL_DAILY_LOAD_SQL = CONFORM_DAILY_EXTRACT_SQL
 
 _CONTENT = ", ".join(c for c in S.SNAPSHOT_COLUMNS if c != "process_date")
 
