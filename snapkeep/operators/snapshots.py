@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapkeep.functions.dates import DATE_TEXT_PATTERN, is_calendar_date, validate_date_text
@@ -125,35 +125,51 @@ def snapshot_changes(df: DataFrame, key: str = "id_de_caso", column: str = "proc
     """Per valid date and the valid date before it: new, gone, changed and unchanged keys.
 
     A key's content in one snapshot is the set of its distinct rows (all
-    columns but the date). Each row is labelled with the date it is compared
-    with, the next valid date, from a small per-date mapping; one full outer
-    join on (date, key) then compares every key once, with no pairing of rows
-    within a key. Rows with NULL, malformed or last dates are only compared
-    against. The first valid date has no previous one and gives no row.
+    columns but the date). Every row of a date is also relabelled with the
+    next valid date, through a map of the (few) valid dates; the two sides
+    are unioned and compared with two aggregates, (date, key, content) then
+    (date, key), both with map-side partial steps. No rows of a key are
+    collected or paired, so a key with very many rows or versions stays
+    spread over tasks. The first valid date has no previous one and gives no
+    row; NULL and malformed dates are ignored.
     """
     valid = df.filter(is_calendar_date(column) & F.col(key).isNotNull())
-    content_cols = [c for c in df.columns if c not in (column,)]
-    per_key = valid.groupBy(column, key).agg(
-        F.array_sort(F.collect_set(F.struct(*[F.col(c) for c in content_cols]))).alias("_content")
-    )
-    dates = valid.select(column).distinct()
-    order = Window.orderBy(column)
-    following = dates.select(
-        F.col(column).alias("_from"), F.lead(column).over(order).alias("_to"), F.lag(column).over(order).alias("_prev")
-    )
-    current = per_key.select(F.col(column).alias("_date"), key, F.col("_content").alias("_now"))
-    previous = per_key.join(following, F.col(column) == F.col("_from")).filter(F.col("_to").isNotNull()).select(
-        F.col("_to").alias("_date"), key, F.col("_content").alias("_before")
+    content = [c for c in df.columns if c not in (column, key)]
+    dates = sorted(r[0] for r in valid.select(column).distinct().collect())
+    if len(dates) < 2:
+        return df.sparkSession.createDataFrame(
+            [], f"{column} string, previous_date string, n_new long, n_gone long, n_changed long, n_unchanged long"
+        )
+    following = F.create_map(*[x for a, b in zip(dates, dates[1:]) for x in (F.lit(a), F.lit(b))])
+    now = valid.select(F.col(column).alias("_date"), key, *content, F.lit(1).alias("_now"), F.lit(0).alias("_before"))
+    before = valid.select(
+        following[F.col(column)].alias("_date"), key, *content, F.lit(0).alias("_now"), F.lit(1).alias("_before")
+    ).filter(F.col("_date").isNotNull())
+    per_row = now.unionByName(before).groupBy("_date", key, *content).agg(
+        F.max("_now").alias("_now"), F.max("_before").alias("_before")
     )
-    compared = current.join(previous, ["_date", key], "full_outer")
-    counts = compared.groupBy("_date").agg(
-        F.count_if(F.col("_before").isNull()).alias("n_new"),
-        F.count_if(F.col("_now").isNull()).alias("n_gone"),
-        F.count_if(F.col("_now").isNotNull() & F.col("_before").isNotNull() & (F.col("_now") != F.col("_before"))).alias(
-            "n_changed"
-        ),
-        F.count_if(F.col("_now") == F.col("_before")).alias("n_unchanged"),
+    per_key = per_row.groupBy("_date", key).agg(
+        F.max("_now").alias("_now"),
+        F.max("_before").alias("_before"),
+        F.count_if(F.col("_now") != F.col("_before")).alias("_unmatched"),
     )
-    return counts.join(following, F.col("_date") == F.col("_from")).filter(F.col("_prev").isNotNull()).select(
-        F.col("_date").alias(column), F.col("_prev").alias("previous_date"), "n_new", "n_gone", "n_changed", "n_unchanged"
+    previous = F.create_map(*[x for a, b in zip(dates[1:], dates) for x in (F.lit(a), F.lit(b))])
+    both = (F.col("_now") == 1) & (F.col("_before") == 1)
+    return (
+        per_key.filter(F.col("_date") != F.lit(dates[0]))
+        .groupBy("_date")
+        .agg(
+            F.count_if(F.col("_before") == 0).alias("n_new"),
+            F.count_if(F.col("_now") == 0).alias("n_gone"),
+            F.count_if(both & (F.col("_unmatched") > 0)).alias("n_changed"),
+            F.count_if(both & (F.col("_unmatched") == 0)).alias("n_unchanged"),
+        )
+        .select(
+            F.col("_date").alias(column),
+            previous[F.col("_date")].alias("previous_date"),
+            "n_new",
+            "n_gone",
+            "n_changed",
+            "n_unchanged",
+        )
     )

@@ -69,29 +69,30 @@ def clean_landed(
     """``clean_cases`` for several extracts at once: each row's process date is
     its own extract date (which must be a real YYYY-MM-DD date).
 
-    With ``rows_per_date`` the rows are laid out for writing in the same
-    shuffle that removes repeats: each date is split into about
-    ``rows / rows_per_file`` groups by a hash of the whole row, and the data
-    is hash-partitioned on (date, group). Identical rows share a group, so
-    the de-duplication needs no further exchange, a large date is spread over
-    many tasks, and each task writes about one file of one date.
+    With ``rows_per_date`` the cleaned rows are laid out for writing: each
+    date is split into about ``rows / rows_per_file`` groups by a hash of the
+    row and the rows are hash-partitioned on (date, group), so a large date
+    is spread over many tasks and each task writes about one file of one
+    date. The layout shuffle comes after the de-duplication, whose map-side
+    partial aggregate collapses repeated rows first: even one row repeated a
+    billion times never reaches a single task in full.
     """
-    batch = raw
-    if rows_per_date:
-        groups = {d: max(1, math.ceil(n / rows_per_file)) for d, n in rows_per_date.items()}
-        per_date = F.create_map(*[x for d, k in groups.items() for x in (F.lit(d), F.lit(k))])
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in raw.columns]), F.coalesce(per_date[F.col(date_column)], F.lit(1)))
-        batch = batch.withColumn(_LAYOUT, salt).repartition(sum(groups.values()), F.col(date_column), F.col(_LAYOUT))
-    batch = dedup_rows(batch) if dedup else batch
+    batch = dedup_rows(raw) if dedup else raw
     batch = drop_columns(batch, S.DROPPED_COLUMNS)
     batch = batch.withColumn(
         S.PROCESS_DATE,
         fail_if(~is_calendar_date(date_column), f"{date_column} is not a YYYY-MM-DD date", F.col(date_column)),
     )
-    return conform(batch, S.SNAPSHOT_SCHEMA, S.SNAPSHOT_LIMITS)
-
-
-_LAYOUT = "_layout_group"
+    batch = conform(batch, S.SNAPSHOT_SCHEMA, S.SNAPSHOT_LIMITS)
+    if rows_per_date:
+        groups = {d: max(1, math.ceil(n / rows_per_file)) for d, n in rows_per_date.items()}
+        per_date = F.create_map(*[x for d, k in groups.items() for x in (F.lit(d), F.lit(k))])
+        salt = F.pmod(
+            F.xxhash64(*[F.col(c) for c in batch.columns]),
+            F.coalesce(per_date[F.col(S.PROCESS_DATE)], F.lit(1)),
+        )
+        batch = batch.repartition(sum(groups.values()), F.col(S.PROCESS_DATE), salt)
+    return batch
 
 
 def validate_extracts(raw: DataFrame, date_column: str = S.EXTRACT_DATE) -> DataFrame:

@@ -127,15 +127,22 @@ def schema_drift(pages: DataFrame, expected: Sequence[str]) -> DataFrame:
 
     Over every status-200 page, all fetches. An explicit null counts as a key
     being present. Both lists are sorted by code point, without repeats.
+    Keys are made distinct per endpoint and date before they are gathered,
+    so a group holds at most one entry per distinct key name.
     """
     expected_arr = F.array(*[F.lit(f) for f in sorted(expected)])
     records = ok_pages(pages).select(
         "endpoint", "extract_date", F.explode(record_texts(F.col("body"))).alias("_text")
     )
-    per_record = records.select("endpoint", "extract_date", F.json_object_keys("_text").alias("_keys"))
-    grouped = per_record.groupBy("endpoint", "extract_date").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.array_distinct(F.flatten(F.collect_set("_keys"))).alias("_seen"),
+    counts = records.groupBy("endpoint", "extract_date").agg(F.count(F.lit(1)).alias("n_records"))
+    keys = (
+        records.select("endpoint", "extract_date", F.explode(F.json_object_keys("_text")).alias("_key"))
+        .distinct()
+        .groupBy("endpoint", "extract_date")
+        .agg(F.collect_list("_key").alias("_seen"))
+    )
+    grouped = counts.join(keys, ["endpoint", "extract_date"], "left").withColumn(
+        "_seen", F.coalesce(F.col("_seen"), F.array().cast("array<string>"))
     )
     return grouped.select(
         "endpoint",
