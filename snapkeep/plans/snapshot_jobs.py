@@ -6,6 +6,7 @@ generic job on the task log.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapkeep import schemas as S
 from snapkeep import tables
@@ -44,13 +45,15 @@ def snapshot_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
 def write_clustered(df: DataFrame, table: str, sort_by: str = "id_de_caso", partition_by: str = S.PROCESS_DATE) -> None:
     """Store ``df`` in a new table partitioned by date, files sorted by ``sort_by``.
 
-    A range repartition on (date, key) spreads even one huge date over many
-    tasks by key range, so a date is never a single hot task; each task
-    sorts its rows, so every file is ordered by date then key.
+    A range repartition on (date, key, row hash) spreads even one huge date
+    over many tasks by key range, and the row hash lets a single hot key
+    span several tasks too; each task sorts its rows, so every file is
+    ordered by date then key.
     """
     spark = df.sparkSession
     shuffle_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered = df.repartitionByRange(shuffle_parts, partition_by, sort_by).sortWithinPartitions(
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    clustered = df.repartitionByRange(shuffle_parts, F.col(partition_by), F.col(sort_by), row_hash).sortWithinPartitions(
         partition_by, sort_by
     )
     clustered.write.partitionBy(partition_by).format("parquet").saveAsTable(table)

@@ -62,3 +62,27 @@ def test_snapshot_changes_matches_brute_force_with_a_hot_key(spark):
     df = spark.createDataFrame(rows, "k int, v string, process_date string")
     got = {tuple(r) for r in snapshot_changes(df, key="k").collect()}
     assert got == _brute_force(rows, ["k", "v", "process_date"])
+
+
+def test_clustered_write_spreads_a_hot_key_and_keeps_files_sorted(spark):
+    from snapkeep.plans.snapshot_jobs import write_clustered
+    from snapkeep.workspace import fresh_database
+
+    rows = [(7, f"v{i}", "2023-07-01") for i in range(3000)] + [(i, "x", "2023-07-01") for i in range(1, 400)]
+    rows += [(i, None, None) for i in range(5)]
+    df = spark.createDataFrame(rows, "id_de_caso int, v string, process_date string")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    try:
+        table = f"{fresh_database(spark, 'hot')}.t"
+        write_clustered(df, table)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    back = spark.table(table)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    files = [r[0] for r in back.selectExpr("input_file_name()").distinct().collect()]
+    hot_files = [f for f in files if spark.read.parquet(f).filter("id_de_caso = 7").count() > 0]
+    assert len(hot_files) > 1
+    for f in files:
+        ids = [r[0] for r in spark.read.parquet(f).select("id_de_caso").collect()]
+        assert ids == sorted(ids)
