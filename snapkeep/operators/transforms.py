@@ -114,6 +114,7 @@ def conform(
     schema: T.StructType,
     limits: Mapping[str, int] | None = None,
     timestamp_format: str | None = None,
+    passthrough: Sequence[str] = (),
 ) -> DataFrame:
     """Make ``df`` meet a table's contract: names, order, types and byte limits.
 
@@ -121,6 +122,7 @@ def conform(
     columns the table lacks are left out. Text becomes INT or TIMESTAMP_NTZ by
     the strict casts, and a text value over its limit fails the job. A target
     column missing from the input fails at once, before any row is read.
+    Columns named in ``passthrough`` are kept unchanged after the table's.
     """
     limits = dict(limits or {})
     source_types = {f.name: f.dataType for f in df.schema.fields}
@@ -131,7 +133,8 @@ def conform(
         *[
             _conform_expr(f, source_types[f.name], limits.get(f.name), timestamp_format)
             for f in schema.fields
-        ]
+        ],
+        *passthrough,
     )
 
 

@@ -39,6 +39,7 @@ def clean_cases(
     process_date: str | None = None,
     dedup: bool = True,
     timestamp_format: str | None = None,
+    keep_source_identity: bool = False,
 ) -> DataFrame:
     """Turn raw case records into typed snapshot rows of one process date.
 
@@ -48,12 +49,18 @@ def clean_cases(
     and TIMESTAMP_NTZ casts and the 50-byte text limits. Any malformed value
     fails the job. ``dedup=False`` keeps repeats, as the original load did.
     ``timestamp_format`` reads the timestamps in that datetime pattern.
+    ``keep_source_identity`` keeps the dropped name columns, renamed
+    ``source_<name>``, after the snapshot columns: with them a cleaned row
+    identifies its distinct raw row.
     """
     date = resolve_run_date(process_date)
     batch = dedup_rows(raw) if dedup else raw
+    identity = [f"source_{c}" for c in S.DROPPED_COLUMNS] if keep_source_identity else []
+    if keep_source_identity:
+        batch = batch.withColumns({f"source_{c}": F.col(c) for c in S.DROPPED_COLUMNS if c in batch.columns})
     batch = drop_columns(batch, S.DROPPED_COLUMNS)
     batch = stamp_process_date(batch, date)
-    return conform(batch, S.SNAPSHOT_SCHEMA, S.SNAPSHOT_LIMITS, timestamp_format)
+    return conform(batch, S.SNAPSHOT_SCHEMA, S.SNAPSHOT_LIMITS, timestamp_format, passthrough=identity)
 
 
 ROWS_PER_FILE = 1_000_000
@@ -303,8 +310,16 @@ def load_cases_jdbc(
 
     Same steps as ``load_cases``; the date is swapped in one transaction, so
     readers never see it half replaced and a failing batch changes nothing.
+    A de-duplicated batch is staged with the dropped name columns, so the
+    move from staging can keep one row per distinct raw row: rows that a
+    re-run write task staged twice are dropped, while cleaned rows that are
+    equal only after the drop all stay.
     """
     date = resolve_run_date(process_date)
     ensure_snapshot_jdbc_table(spark, target)
-    batch = clean_cases(raw, date, dedup=dedup)
-    return jdbc.replace_jdbc_date(batch, target, date, S.SNAPSHOT_LIMITS, allow_empty=allow_empty)
+    batch = clean_cases(raw, date, dedup=dedup, keep_source_identity=dedup)
+    identity = [c for c in batch.columns if c not in S.SNAPSHOT_COLUMNS]
+    return jdbc.replace_jdbc_date(
+        batch, target, date, S.SNAPSHOT_LIMITS, allow_empty=allow_empty, distinct_rows=dedup,
+        identity_columns=identity,
+    )

@@ -134,3 +134,12 @@ def test_keyed_upsert_keeps_latest(spark):
     keyed.upsert_latest(spark.createDataFrame([(1, "old", 3), (3, "c", 1), (2, "b2", 2)], schema), table, "k", "at")
     got = sorted(tuple(r) for r in keyed.read_keyed(spark, table).collect())
     assert got == [(1, "new", 5), (2, "b2", 2), (3, "c", 1)]
+
+
+def test_jdbc_distinct_move_drops_rows_staged_twice(spark):
+    target = derby()
+    jdbc.ensure_jdbc_table(spark, target, SCHEMA, LIMITS)
+    once = batch(spark, [1, 2], D1)
+    # the same rows staged twice, as a re-run write task would leave them
+    jdbc.replace_jdbc_date(once.unionByName(once), target, D1, LIMITS, distinct_rows=True)
+    assert state(jdbc.read_jdbc(spark, target)) == {D1: [1, 2]}
