@@ -1,6 +1,6 @@
 """Command line: run the jobs from a scheduler, e.g. with ``spark-submit``.
 
-    spark-submit -m snapkeep load --landed /data/case_reports --table wh.case_snapshots --date 2023-07-23
+    spark-submit snapkeep/__main__.py load --landed /data/case_reports --table wh.case_snapshots --date 2023-07-23
     python -m snapkeep backfill --landed /data/case_reports --table wh.case_snapshots
     python -m snapkeep validate --landed /data/case_reports
     python -m snapkeep api-load --pages /data/case_pages --table wh.case_snapshots
