@@ -50,10 +50,16 @@ def _one_column(spark, values, name="v"):
     return spark.createDataFrame([(v,) for v in values], f"{name} string")
 
 
-def test_parse_int_edge_values(spark):
-    df = _one_column(spark, [v for v, _ in INT_CASES])
-    got = [r[0] for r in df.select(parse_int("v")).collect()]
-    assert got == [e for _, e in INT_CASES]
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_parse_int_edge_values_any_ansi_mode(spark, ansi):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = _one_column(spark, [v for v, _ in INT_CASES])
+        got = [r[0] for r in df.select(parse_int("v")).collect()]
+        assert got == [e for _, e in INT_CASES]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
