@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from snapkeep import schemas as S
 from snapkeep.operators.runs import DEFAULT_THRESHOLD_S, overdue_tasks
 from snapkeep.targets import keyed
+from snapkeep.workspace import cut_lineage
 
 ALERT_COLUMNS = [
     "task_run_id",
@@ -51,7 +52,7 @@ def start_state_stream(
     return log.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).start()
 
 
-def _ensure_alert_tables(spark: SparkSession, alerts: str, alert_log: str) -> None:
+def _ensure_alert_tables(spark: SparkSession, alerts: str, alert_log: str, open_tries: str, clock: str) -> None:
     cols = (
         "task_run_id bigint, dag_run_id bigint, dag_id string, task_id string, try_number int, "
         "state string, start_date timestamp_ntz, end_date timestamp_ntz, elapsed_s double, "
@@ -62,6 +63,15 @@ def _ensure_alert_tables(spark: SparkSession, alerts: str, alert_log: str) -> No
         f"CREATE TABLE IF NOT EXISTS {alert_log} (task_run_id bigint, raised_as_of timestamp_ntz, "
         "elapsed_s double) USING parquet"
     )
+    state_cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in S.TASK_RUNS_SCHEMA.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {open_tries} ({state_cols}, `{keyed.BUCKET}` int) USING parquet "
+        f"OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY (`{keyed.BUCKET}`)"
+    )
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {clock} (as_of timestamp_ntz, batch_id bigint) USING parquet "
+        "OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY (batch_id)"
+    )
 
 
 def start_alert_stream(
@@ -75,28 +85,58 @@ def start_alert_stream(
 ) -> StreamingQuery:
     """Delay alerts over the streaming task log, judged as of the latest change seen.
 
-    Each micro-batch merges its rows into the keyed ``states`` table, then
-    re-judges every try as of the greatest ``updated_at`` seen so far (a try
-    still running grows older as time moves on). ``alerts`` holds the tries
-    overdue now: an alert that later rows contradict disappears from it.
-    ``alert_log`` records each try's first alert once; a replayed batch finds
-    its alerts already logged and adds nothing.
+    Each micro-batch merges its rows into the keyed ``states`` table (only
+    the buckets it touches), rebuilds those buckets of a small table of the
+    tries still running, and advances a clock (the greatest ``updated_at``
+    seen, one idempotent row per batch). It then re-judges only the tries
+    that can have changed: those touched by the batch and those still
+    running, which grow older as the clock moves. An alert of a finished,
+    untouched try stays as it was. ``alerts`` holds the tries overdue now, so
+    an alert that later rows contradict disappears from it; ``alert_log``
+    records each try's first alert once, and a replayed batch finds its
+    alerts already logged. The work per batch grows with the batch and the
+    running tries, not with the whole log.
     """
     keyed.ensure_keyed_table(spark, states, S.TASK_RUNS_SCHEMA)
-    _ensure_alert_tables(spark, alerts, alert_log)
+    open_tries = f"{alerts}_open_tries"
+    clock = f"{alerts}_clock"
+    _ensure_alert_tables(spark, alerts, alert_log, open_tries, clock)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        keyed.upsert_latest(batch, states, "task_run_id", "updated_at")
-        current = keyed.read_keyed(session, states)
-        as_of = current.agg(F.max("updated_at")).first()[0]
-        if as_of is None:
+        merged, touched = keyed.upsert_latest(batch, states, "task_run_id", "updated_at")
+        if merged is None:
             return
-        overdue = overdue_tasks(current, as_of, threshold_s).select(*ALERT_COLUMNS)
-        overdue.write.insertInto(alerts, overwrite=True)
-        raised = session.table(alerts).join(session.table(alert_log).select("task_run_id"), "task_run_id", "left_anti")
-        raised.select("task_run_id", F.lit(as_of).cast("timestamp_ntz").alias("raised_as_of"), "elapsed_s").write.insertInto(
-            alert_log
+        marker = session.createDataFrame([(b,) for b in touched], f"`{keyed.BUCKET}` int")
+        markers = marker.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in S.TASK_RUNS_SCHEMA.fields], keyed.BUCKET
+        )
+        still_open = merged.filter(F.col("end_date").isNull())
+        still_open.unionByName(markers).write.insertInto(open_tries, overwrite=True)
+        batch_max = batch.agg(F.max("updated_at")).first()[0]
+        session.createDataFrame([(batch_max, batch_id)], "as_of timestamp_ntz, batch_id bigint").write.insertInto(
+            clock, overwrite=True
+        )
+        session.catalog.refreshTable(clock)
+        as_of = session.table(clock).agg(F.max("as_of")).first()[0]
+        keys = batch.select("task_run_id").distinct()
+        session.catalog.refreshTable(open_tries)
+        running = session.table(open_tries).filter(F.col("task_run_id").isNotNull())
+        candidates = (
+            merged.join(keys, "task_run_id", "left_semi")
+            .unionByName(running)
+            .drop(keyed.BUCKET)
+            .dropDuplicates(["task_run_id"])
         )
+        judged = overdue_tasks(candidates, as_of, threshold_s).select(*ALERT_COLUMNS)
+        session.catalog.refreshTable(alerts)
+        kept = session.table(alerts).join(candidates.select("task_run_id"), "task_run_id", "left_anti")
+        current = cut_lineage(kept.unionByName(judged))
+        current.write.insertInto(alerts, overwrite=True)
+        session.catalog.refreshTable(alert_log)
+        raised = current.join(session.table(alert_log).select("task_run_id"), "task_run_id", "left_anti")
+        raised.select(
+            "task_run_id", F.lit(as_of).cast("timestamp_ntz").alias("raised_as_of"), "elapsed_s"
+        ).write.insertInto(alert_log)
 
     return log.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint).start()

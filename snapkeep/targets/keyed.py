@@ -73,9 +73,15 @@ def bucket_of(key: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
-def upsert_latest(updates: DataFrame, table: str, key: str | Sequence[str], order_by: str) -> None:
+def upsert_latest(
+    updates: DataFrame, table: str, key: str | Sequence[str], order_by: str
+) -> tuple[DataFrame | None, list]:
     """Merge ``updates`` into the keyed table: per key, the row with the latest
     ``order_by`` wins, whether it was stored or new. New keys are inserted.
+
+    Returns the new content of the touched partitions (checkpointed, with
+    the partition column) and the touched partition values; ``(None, [])``
+    when ``updates`` is empty.
     """
     spark = updates.sparkSession
     keys = [key] if isinstance(key, str) else list(key)
@@ -87,7 +93,7 @@ def upsert_latest(updates: DataFrame, table: str, key: str | Sequence[str], orde
         new = new.withColumn(BUCKET, bucket_of(keys, buckets))
     touched = [r[0] for r in new.select(part).distinct().collect()]
     if not touched:
-        return
+        return None, []
     in_touched = F.col(part).isin([t for t in touched if t is not None])
     if None in touched:
         in_touched = in_touched | F.col(part).isNull()
@@ -96,6 +102,12 @@ def upsert_latest(updates: DataFrame, table: str, key: str | Sequence[str], orde
     merged = latest_per_key(stored.unionByName(new), keys + ([BUCKET] if buckets is not None else []), order_by)
     merged = cut_lineage(merged.select(*columns))
     merged.write.insertInto(table, overwrite=True)
+    return merged, touched
+
+
+def partition_column(spark: SparkSession, table: str) -> str:
+    """The column that partitions a keyed table."""
+    return _layout(spark, table)[0]
 
 
 def read_keyed(spark: SparkSession, table: str) -> DataFrame:
