@@ -118,9 +118,17 @@ def read_json_lines(
     """Read JSON Lines files with a declared schema; a line that is not a JSON
     object fails the job.
 
-    Absent keys are NULL. String fields keep text exactly as written.
+    Absent keys are NULL. String fields keep text exactly as written; a JSON
+    number in a string field is its literal text. Lines are read as text and
+    checked one by one (Spark's JSON reader would turn a line holding an
+    array of objects into several records); blank lines are skipped.
     """
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    lines = spark.read.text(path).filter(F.trim(F.col("value")) != "")
+    line = fail_if(
+        F.json_object_keys(F.col("value")).isNull(), "a JSON Lines line is not a JSON object", F.col("value")
+    )
+    parsed = F.from_json(line, schema, {"mode": "FAILFAST"})
+    return lines.select(parsed.alias("_rec")).select(*[F.col(f"_rec.{f.name}").alias(f.name) for f in schema.fields])
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

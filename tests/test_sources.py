@@ -116,3 +116,19 @@ def test_rest_reader_empty_body_gives_no_rows(spark):
 
     df = rest.read_rest_json(spark, folder, _parse_datatype_string("a string, b string"), 10, 2)
     assert df.count() == 0 and df.columns == ["a", "b"]
+
+
+@pytest.mark.parametrize("bad_line", ['[{"a": "2"}]', '"x"', "not json", "{"])
+def test_json_lines_line_that_is_not_an_object_fails(spark, bad_line):
+    from pyspark.sql.types import _parse_datatype_string
+
+    folder = fresh_folder(spark, "bad_lines")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"a": "1", "b": 7}\n\n' + bad_line + "\n")
+    with pytest.raises(Exception):
+        json_records.read_json_lines(spark, folder, _parse_datatype_string("a string, b string")).collect()
+    with open(os.path.join(folder, "part.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"a": "1", "b": 7}\n\n{"b": "x\\u00e9"}\n')
+    got = json_records.read_json_lines(spark, folder, _parse_datatype_string("a string, b string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([("1", "7"), (None, "xé")], key=str)
