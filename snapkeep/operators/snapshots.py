@@ -116,11 +116,37 @@ __all__ = [
     "missing_dates",
     "partition_dates",
     "partition_listing",
+    "daily_summary",
     "read_date",
     "snapshot_changes",
 ]
 
 
+def daily_summary(df: DataFrame, by: str = "departamento", column: str = "process_date") -> DataFrame:
+    """Per valid snapshot date and ``by``: rows, distinct cases, and cases by outcome.
+
+    Outcomes are compared without regard to case or surrounding blanks
+    (``Fallecido`` and ``fallecido`` are one outcome). One aggregate with a
+    map-side partial step, so a group holding most rows (one large
+    department) is collapsed before the shuffle; the distinct-case count is
+    planned by Spark as a two-step aggregate on (date, group, case).
+    """
+    outcome = F.lower(F.trim(F.col("recuperado")))
+    place = F.lower(F.trim(F.col("ubicacion")))
+    return (
+        df.filter(is_calendar_date(column))
+        .groupBy(column, by)
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_distinct("id_de_caso").alias("n_cases"),
+            F.count_if(outcome == "fallecido").alias("n_deceased"),
+            F.count_if(outcome == "recuperado").alias("n_recovered"),
+            F.count_if(outcome == "activo").alias("n_active"),
+            F.count_if(place == "hospital").alias("n_in_hospital"),
+        )
+    )
+
+
 def snapshot_changes(df: DataFrame, key: str = "id_de_caso", column: str = "process_date") -> DataFrame:
     """Per valid date and the valid date before it: new, gone, changed and unchanged keys.
 

@@ -42,6 +42,11 @@ def snapshot_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.snapshot_changes(snapshot(spark, folder))
 
 
+def department_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot date and department: rows, cases, deaths, recoveries, active and hospital cases."""
+    return snapshots.daily_summary(snapshot(spark, folder))
+
+
 def write_clustered(df: DataFrame, table: str, sort_by: str = "id_de_caso", partition_by: str = S.PROCESS_DATE) -> None:
     """Store ``df`` in a new table partitioned by date, files sorted by ``sort_by``.
 
@@ -138,3 +143,13 @@ SELECT c.dt AS process_date, d.prv AS previous_date,
        count(*) FILTER (WHERE now IS NOT NULL AND before IS NOT NULL AND now <> before) AS n_changed,
        count(*) FILTER (WHERE now = before) AS n_unchanged
 FROM c JOIN d ON c.dt = d.process_date WHERE d.prv IS NOT NULL GROUP BY c.dt, d.prv"""
+
+DEPARTMENT_DAILY_SUMMARY_SQL = """
+SELECT process_date, departamento, count(*) AS n_rows, count(DISTINCT id_de_caso) AS n_cases,
+       count(*) FILTER (WHERE lower(trim(recuperado)) = 'fallecido') AS n_deceased,
+       count(*) FILTER (WHERE lower(trim(recuperado)) = 'recuperado') AS n_recovered,
+       count(*) FILTER (WHERE lower(trim(recuperado)) = 'activo') AS n_active,
+       count(*) FILTER (WHERE lower(trim(ubicacion)) = 'hospital') AS n_in_hospital
+FROM case_snapshots
+WHERE regexp_full_match(process_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(process_date AS DATE) IS NOT NULL
+GROUP BY process_date, departamento"""
