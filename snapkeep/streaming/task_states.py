@@ -52,13 +52,26 @@ def start_state_stream(
     return log.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).start()
 
 
-def _ensure_alert_tables(spark: SparkSession, alerts: str, alert_log: str, open_tries: str, clock: str) -> None:
-    cols = (
-        "task_run_id bigint, dag_run_id bigint, dag_id string, task_id string, try_number int, "
-        "state string, start_date timestamp_ntz, end_date timestamp_ntz, elapsed_s double, "
-        "still_running boolean"
+ALERT_DDL = (
+    "task_run_id bigint, dag_run_id bigint, dag_id string, task_id string, try_number int, "
+    "state string, start_date timestamp_ntz, end_date timestamp_ntz, elapsed_s double, "
+    "still_running boolean"
+)
+
+
+def _ensure_alert_tables(
+    spark: SparkSession, alerts: str, finished: str, running: str, alert_log: str, open_tries: str, clock: str
+) -> None:
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {finished} ({ALERT_DDL}, `{keyed.BUCKET}` int) USING parquet "
+        f"OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY (`{keyed.BUCKET}`)"
+    )
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {running} ({ALERT_DDL}) USING parquet")
+    names = ", ".join(ALERT_COLUMNS)
+    spark.sql(
+        f"CREATE VIEW IF NOT EXISTS {alerts} AS SELECT {names} FROM {finished} WHERE task_run_id IS NOT NULL "
+        f"UNION ALL SELECT {names} FROM {running}"
     )
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {alerts} ({cols}) USING parquet")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {alert_log} (task_run_id bigint, raised_as_of timestamp_ntz, "
         "elapsed_s double) USING parquet"
@@ -74,6 +87,12 @@ def _ensure_alert_tables(spark: SparkSession, alerts: str, alert_log: str, open_
     )
 
 
+def _bucket_markers(session: SparkSession, buckets: list, fields) -> DataFrame:
+    """One all-NULL row per bucket, so an overwrite empties a bucket that has no rows left."""
+    marker = session.createDataFrame([(b,) for b in buckets], f"`{keyed.BUCKET}` int")
+    return marker.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields], keyed.BUCKET)
+
+
 def start_alert_stream(
     spark: SparkSession,
     log: DataFrame,
@@ -88,31 +107,36 @@ def start_alert_stream(
     Each micro-batch merges its rows into the keyed ``states`` table (only
     the buckets it touches), rebuilds those buckets of a small table of the
     tries still running, and advances a clock (the greatest ``updated_at``
-    seen, one idempotent row per batch). It then re-judges only the tries
-    that can have changed: those touched by the batch and those still
-    running, which grow older as the clock moves. An alert of a finished,
-    untouched try stays as it was. ``alerts`` holds the tries overdue now, so
-    an alert that later rows contradict disappears from it; ``alert_log``
-    records each try's first alert once, and a replayed batch finds its
-    alerts already logged. The work per batch grows with the batch and the
-    running tries, not with the whole log.
+    seen, one idempotent row per batch). An alert of a finished try is final
+    until a newer row of that try arrives, so finished alerts live in
+    ``{alerts}_finished``, partitioned by key bucket, and a batch rewrites
+    only the buckets it touched. Running tries grow older as the clock moves,
+    so all of them are re-judged each batch into ``{alerts}_running``, a
+    table as small as the set of running tries. ``alerts`` is a view of both:
+    the tries overdue now, so an alert that later rows contradict
+    disappears from it. ``alert_log`` records each try's first alert once,
+    and a replayed batch finds its alerts already logged. The work per batch
+    grows with the batch and the running tries, not with the whole log or
+    with the alerts raised so far.
     """
     keyed.ensure_keyed_table(spark, states, S.TASK_RUNS_SCHEMA)
+    finished = f"{alerts}_finished"
+    running_alerts = f"{alerts}_running"
     open_tries = f"{alerts}_open_tries"
     clock = f"{alerts}_clock"
-    _ensure_alert_tables(spark, alerts, alert_log, open_tries, clock)
+    _ensure_alert_tables(spark, alerts, finished, running_alerts, alert_log, open_tries, clock)
+    alert_fields = [f for f in spark.table(finished).schema.fields if f.name != keyed.BUCKET]
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         merged, touched = keyed.upsert_latest(batch, states, "task_run_id", "updated_at")
         if merged is None:
             return
-        marker = session.createDataFrame([(b,) for b in touched], f"`{keyed.BUCKET}` int")
-        markers = marker.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in S.TASK_RUNS_SCHEMA.fields], keyed.BUCKET
-        )
+        buckets = keyed.bucket_count(session, states)
         still_open = merged.filter(F.col("end_date").isNull())
-        still_open.unionByName(markers).write.insertInto(open_tries, overwrite=True)
+        still_open.unionByName(_bucket_markers(session, touched, S.TASK_RUNS_SCHEMA.fields)).write.insertInto(
+            open_tries, overwrite=True
+        )
         batch_max = batch.agg(F.max("updated_at")).first()[0]
         session.createDataFrame([(batch_max, batch_id)], "as_of timestamp_ntz, batch_id bigint").write.insertInto(
             clock, overwrite=True
@@ -120,21 +144,33 @@ def start_alert_stream(
         session.catalog.refreshTable(clock)
         as_of = session.table(clock).agg(F.max("as_of")).first()[0]
         keys = batch.select("task_run_id").distinct()
-        session.catalog.refreshTable(open_tries)
-        running = session.table(open_tries).filter(F.col("task_run_id").isNotNull())
-        candidates = (
-            merged.join(keys, "task_run_id", "left_semi")
-            .unionByName(running)
-            .drop(keyed.BUCKET)
-            .dropDuplicates(["task_run_id"])
+
+        ended = merged.join(keys, "task_run_id", "left_semi").filter(F.col("end_date").isNotNull())
+        judged_ended = cut_lineage(
+            overdue_tasks(ended.drop(keyed.BUCKET), as_of, threshold_s)
+            .select(*ALERT_COLUMNS)
+            .withColumn(keyed.BUCKET, keyed.bucket_of(["task_run_id"], buckets))
+        )
+        session.catalog.refreshTable(finished)
+        kept = (
+            session.table(finished)
+            .filter(F.col(keyed.BUCKET).isin(touched) & F.col("task_run_id").isNotNull())
+            .join(keys, "task_run_id", "left_anti")
         )
-        judged = overdue_tasks(candidates, as_of, threshold_s).select(*ALERT_COLUMNS)
-        session.catalog.refreshTable(alerts)
-        kept = session.table(alerts).join(candidates.select("task_run_id"), "task_run_id", "left_anti")
-        current = cut_lineage(kept.unionByName(judged))
-        current.write.insertInto(alerts, overwrite=True)
+        rebuilt = kept.unionByName(judged_ended).unionByName(_bucket_markers(session, touched, alert_fields))
+        cut_lineage(rebuilt).write.insertInto(finished, overwrite=True)
+
+        session.catalog.refreshTable(open_tries)
+        running = session.table(open_tries).filter(F.col("task_run_id").isNotNull()).drop(keyed.BUCKET)
+        judged_running = cut_lineage(overdue_tasks(running, as_of, threshold_s).select(*ALERT_COLUMNS))
+        judged_running.write.insertInto(running_alerts, overwrite=True)
+
         session.catalog.refreshTable(alert_log)
-        raised = current.join(session.table(alert_log).select("task_run_id"), "task_run_id", "left_anti")
+        raised = (
+            judged_ended.drop(keyed.BUCKET)
+            .unionByName(judged_running)
+            .join(session.table(alert_log).select("task_run_id"), "task_run_id", "left_anti")
+        )
         raised.select(
             "task_run_id", F.lit(as_of).cast("timestamp_ntz").alias("raised_as_of"), "elapsed_s"
         ).write.insertInto(alert_log)

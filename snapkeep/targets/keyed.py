@@ -105,6 +105,11 @@ def upsert_latest(
     return merged, touched
 
 
+def bucket_count(spark: SparkSession, table: str) -> int | None:
+    """The number of key buckets of a bucketed keyed table (None if it is partitioned by a column)."""
+    return _layout(spark, table)[1]
+
+
 def partition_column(spark: SparkSession, table: str) -> str:
     """The column that partitions a keyed table."""
     return _layout(spark, table)[0]
