@@ -46,7 +46,6 @@ def start_state_stream(
     keyed.ensure_keyed_table(spark, table, S.TASK_RUNS_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         keyed.upsert_latest(batch, table, "task_run_id", "updated_at")
 
     return log.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).start()
