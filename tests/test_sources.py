@@ -132,3 +132,31 @@ def test_json_lines_line_that_is_not_an_object_fails(spark, bad_line):
         fh.write('{"a": "1", "b": 7}\n\n{"b": "x\\u00e9"}\n')
     got = json_records.read_json_lines(spark, folder, _parse_datatype_string("a string, b string")).collect()
     assert sorted(map(tuple, got), key=str) == sorted([("1", "7"), (None, "xé")], key=str)
+
+
+def test_api_load_needs_every_endpoint_complete(spark):
+    from snapkeep.plans import api_pages
+    from snapkeep.workspace import fresh_database
+
+    other = "https://api.invalid/other.json"
+    one = '[{"id_de_caso": "1"}]'
+
+    def other_page(page_id, fetch_id, offset, status, body, date):
+        return (page_id, fetch_id, other, date, 1, offset, 2, status, T0, body)
+
+    rows = [
+        # 2023-07-23: both endpoints read completely
+        page(1, 1, 0, 200, one), page(2, 1, 2, 200, "[]"),
+        other_page(3, 2, 0, 200, one, "2023-07-23"), other_page(4, 2, 2, 200, "[]", "2023-07-23"),
+        # 2023-07-24: the first endpoint is complete, the other's only fetch fails
+        page(5, 3, 0, 200, one, date="2023-07-24"), page(6, 3, 2, 200, "[]", date="2023-07-24"),
+        other_page(7, 4, 0, 503, None, "2023-07-24"),
+    ]
+    log = spark.createDataFrame(rows, CASE_PAGES_SCHEMA)
+    assert sorted(r.extract_date for r in api_pages._complete_dates(log).collect()) == ["2023-07-23"]
+    table = f"{fresh_database(spark, 'api_rule')}.case_snapshots"
+    report = api_pages.load_from_api(spark, log, table)
+    assert report == {"2023-07-23": "loaded", "2023-07-24": "an endpoint has no complete fetch"}
+    # the same case read from both endpoints is one row after de-duplication
+    counts = {str(r[0]): r[1] for r in spark.table(table).groupBy("process_date").count().collect()}
+    assert counts == {"2023-07-23": 1}
