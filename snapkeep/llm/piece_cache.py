@@ -9,6 +9,7 @@ are split by the pattern and encoded.
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Callable, Iterable
 
 import regex
@@ -19,6 +20,18 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SINGLE_BLANK = re.compile(r"(?<! ) (?! )")
 
 
+class _Memory(dict):
+    """Notes in ``new`` each key that is asked for before it is known."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, key: str) -> bytes:
+        self.new.append(key)
+        self[key] = b""
+        return b""
+
+
 class PieceCache:
     """Ids of texts as little-endian unsigned 32-bit integers.
 
@@ -30,21 +43,22 @@ class PieceCache:
     def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], limit: int = 500_000):
         self.encode_pieces, self.limit = encode_pieces, limit
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.stretches: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.stretches, self.pieces = _Memory(), _Memory()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         for memory in (self.stretches, self.pieces):
+            memory.new.clear()
             if len(memory) > self.limit:
                 memory.clear()
+        stretch, piece = self.stretches.__getitem__, self.pieces.__getitem__
         cut = [_SINGLE_BLANK.split(t) if "  " in t else t.split(" ") for t in texts]
-        heads = [c[0] for c in cut]
-        new = set().union(*cut) - self.stretches.keys()
-        split = {s: self.split(" " + s) for s in new}
-        first = [self.split(h) for h in heads]
-        unknown = list(set().union(*split.values(), *first) - self.pieces.keys())
-        self.pieces.update(zip(unknown, self.encode_pieces(unknown)))
-        piece, stretch = self.pieces.__getitem__, self.stretches.__getitem__
-        self.stretches.update({s: b"".join(map(piece, p)) for s, p in split.items()})
-        return [b"".join([*map(piece, f), *map(stretch, c[1:])]) for f, c in zip(first, cut)]
+        first = [self.split(c.pop(0)) for c in cut]
+        for c in cut:
+            deque(map(stretch, c), 0)
+        split = [self.split(" " + s) for s in self.stretches.new]
+        for parts in (*first, *split):
+            deque(map(piece, parts), 0)
+        self.pieces.update(zip(self.pieces.new, self.encode_pieces(self.pieces.new)))
+        self.stretches.update(zip(self.stretches.new, [b"".join(map(piece, p)) for p in split]))
+        return [b"".join([*map(piece, f), *map(stretch, c)]) for f, c in zip(first, cut)]

@@ -33,18 +33,19 @@ def pack(ids: np.ndarray) -> np.ndarray:
     n = len(ids)
     ids = ids.astype(np.uint64)
     choice = np.full(n, 15, np.uint8)
-    top = int(ids.max(initial=0))
+    # widest[p][i]: the bits that the widest of the p ids from i on needs, for powers of two p.
+    widest = {1: np.frexp(ids.astype(np.float64))[1].astype(np.uint8)}
     for k in range(14, -1, -1):
-        count, width = int(COUNTS[k]), int(WIDTHS[k])
+        count = int(COUNTS[k])
         if count > n:
             break
-        if top >> width:
-            wide = np.flatnonzero(ids >> np.uint64(width))
-            ends = np.append(wide, n)
-            room = np.repeat(ends, np.diff(ends, prepend=-1))[:n] - np.arange(n)
-        else:
-            room = n - np.arange(n)
-        choice[room >= count] = k
+        power = 1 << (count.bit_length() - 1)
+        while power not in widest:
+            p = max(widest)
+            widest[2 * p] = np.maximum(widest[p][: n - 2 * p + 1], widest[p][p:])
+        part = widest[power]
+        need = np.maximum(part[: n - count + 1], part[count - power : n - power + 1])
+        choice[: len(need)][need <= WIDTHS[k]] = k
     steps, at, starts = COUNTS[choice].tolist(), 0, []
     while at < n:
         starts.append(at)
@@ -83,12 +84,32 @@ def _library_cache(vocabulary: str) -> PieceCache:
     if (key := hash(vocabulary)) not in _CACHES:
         tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.encode_special_tokens = True  # the text of a special token is ordinary text
-        encode = lambda pieces: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        # Byte-level tokens are spelt with one character for each byte.
+        size = np.zeros(tokenizer.get_vocab_size(), np.int64)
+        for token, number in tokenizer.get_vocab().items():
+            size[number] = len(token)
         _CACHES.clear()
-        _CACHES[key] = PieceCache(encode)
+        _CACHES[key] = PieceCache(lambda pieces: _encode_pieces(tokenizer, size, pieces))
     return _CACHES[key]
 
 
+def _encode_pieces(tokenizer, size: np.ndarray, pieces: list[str], together: int = 500) -> list[bytes]:
+    """Ids of each piece. Words with a blank before them are encoded many at a time, since the blank parts them."""
+    joined = [k for k, p in enumerate(pieces) if len(p) > 1 and p[0] == " " and not p[1].isspace()]
+    others = sorted(set(range(len(pieces))).difference(joined))
+    groups = [joined[k : k + together] for k in range(0, len(joined), together)] + [[k] for k in others]
+    out = [b""] * len(pieces)
+    for group in groups:
+        text = "".join([pieces[k] for k in group])
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.cumsum([len(pieces[k].encode()) for k in group])
+        stops = (4 * (np.searchsorted(np.cumsum(size[ids]), ends) + 1)).tolist()
+        data, start = ids.tobytes(), 0
+        for k, stop in zip(group, stops):
+            out[k], start = data[start:stop], stop
+    return out
+
+
 def write_token_files(
     documents: DataFrame, vocabulary_file: str, path: str, end_id: int = 0, doc_id: str = "doc_id", text: str = "text"
 ) -> None:
