@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapkeep.llm.arrow_text import Words, mixed, text_blocks
+from snapkeep.llm.arrow_text import Words, mixed, slices, text_blocks
 from snapkeep.llm.components import connected_components, stored
 from snapkeep.tables import read
 
@@ -150,7 +150,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, shared, threshold: float) -> Dat
     """The pairs (a, b) whose texts are similar enough."""
 
     def check(batches):
-        for batch in batches:
+        for batch in slices(batches):
             a, b = batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()
             good = np.array([similarity(x, y, shared.value) >= threshold for x, y in zip(a, b)], bool)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(good))

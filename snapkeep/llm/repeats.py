@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapkeep.llm.arrow_text import prefix_hashes, stretch_hashes, text_blocks
+from snapkeep.llm.arrow_text import prefix_hashes, slices, stretch_hashes, text_blocks
 from snapkeep.llm.components import stored
 from snapkeep.llm.suffix_array import common_prefixes, suffix_array
 from snapkeep.tables import read
@@ -82,7 +82,7 @@ def _stretches(length: int, gram: int):
 
 def _pieces(length: int):
     def take(batches):
-        for batch in batches:
+        for batch in slices(batches):
             for row in batch.to_pylist():
                 text = row["text"].encode()
                 parts = row["parts"]
@@ -135,7 +135,7 @@ def _in_shard(length: int):
 
 def _single_strings(length: int):
     def strings(batches):
-        for batch in batches:
+        for batch in slices(batches):
             for row in batch.to_pylist():
                 data = np.frombuffer(row["piece"], np.uint8)
                 at = np.arange(len(data) - length + 1)
@@ -214,7 +214,7 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     source = documents.select(F.col(doc_id).cast("long").alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
 
     def remove(batches):
-        for batch in batches:
+        for batch in slices(batches):
             keys, texts, cuts = (batch.column(k).to_pylist() for k in ("key", "text", "spans"))
             texts = [t.encode() for t in texts]
             kept = [kept_bytes(t, [(x["first"], x["last"] + length - 1) for x in c or []]) for t, c in zip(texts, cuts)]
