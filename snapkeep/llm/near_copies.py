@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapkeep.llm.arrow_text import Words, mixed, slices, text_blocks
-from snapkeep.llm.components import connected_components, stored
+from snapkeep.llm.components import connected_components, local_roots, stored
 from snapkeep.tables import read
 
 SHINGLE = 5
@@ -159,19 +159,46 @@ def _verify(pairs: DataFrame, texts: DataFrame, shared, threshold: float) -> Dat
     return one.join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
-def _between_groups(table: pa.Table) -> pa.Table:
-    """Pairs of one bucket that lie in different groups and agree on enough samples."""
-    side = table.column("left").to_numpy()
-    ids, group = table.column("rep").to_numpy(), table.column("component").to_numpy()
-    codes = np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint8).reshape(len(ids), -1)
-    left, right = np.flatnonzero(side), np.flatnonzero(~side)
-    a, b = [], []
-    for i in left:
-        near = right[(codes[right] == codes[i]).sum(axis=1) >= LEAST_AGREEING]
-        near = near[(group[near] != group[i]) & (ids[near] < ids[i])]
-        a.append(np.full(len(near), ids[i]))
-        b.append(ids[near])
-    return pa.table({"a": np.concatenate([*a, np.empty(0, np.int64)]), "b": np.concatenate([*b, np.empty(0, np.int64)])})
+def _between_groups(shared, threshold: float):
+    """Links between different groups within one block of a bucket.
+
+    Every pair that agrees on enough samples is compared in full; what is returned
+    joins all texts that the links connect, with no more than one link for each.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        side = table.column("left").to_numpy()
+        ids, group = table.column("rep").to_numpy(), table.column("component").to_numpy()
+        codes = np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint8).reshape(len(ids), -1)
+        texts = [t.encode() for t in table.column("text").to_pylist()]
+        bounds = np.cumsum([0, *map(len, texts)])
+        text, hashes, weights, _ = weighted_shingles(np.frombuffer(b"".join(texts), np.uint8), bounds, shared.value)
+        first = np.searchsorted(text, np.arange(len(ids) + 1))
+        total = np.add.reduceat(weights.astype(float), first[:-1])
+        left, right = np.flatnonzero(side), np.flatnonzero(~side)
+        a, b = [], []
+        for i in left:
+            near = right[(group[right] != group[i]) & ((codes[right] == codes[i]).sum(axis=1) >= LEAST_AGREEING)]
+            if not len(near):
+                continue
+            own, own_weights = hashes[first[i] : first[i + 1]], weights[first[i] : first[i + 1]]
+            size = first[near + 1] - first[near]
+            begin = np.cumsum(size) - size
+            at = np.repeat(first[near] - begin, size) + np.arange(int(size.sum()))
+            place = np.minimum(np.searchsorted(own, hashes[at]), len(own) - 1)
+            common = np.where(own[place] == hashes[at], np.minimum(own_weights[place], weights[at]), 0.0)
+            both = np.add.reduceat(common, begin)
+            near = near[both >= threshold * (total[i] + total[near] - both)]
+            a.append(np.full(len(near), i))
+            b.append(near)
+        a, b = np.concatenate([*a, np.empty(0, np.int64)]), np.concatenate([*b, np.empty(0, np.int64)])
+        order = np.argsort(ids, kind="stable")
+        same = np.searchsorted(ids[order], ids)  # a text may stand on both sides
+        root = local_roots(same[a], same[b], len(ids))[same]
+        linked = np.unique(np.concatenate([a, b]))
+        return pa.table({"a": ids[linked], "b": ids[order][root[linked]]})
+
+    return compare
 
 
 def group_near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -202,13 +229,14 @@ def group_near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str =
         F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")
     )
     rest = several.join(open_buckets.filter("low != high").select("bucket", "blocks"), "bucket").join(distinct.select("rep", "x.codes"), "rep")
+    rest = rest.join(texts.toDF("rep", "text"), "rep")
     own, every = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
     rest = stored(rest, "open-buckets")
     left = rest.withColumns({"row": own, "left": F.lit(True)}).withColumn("column", F.explode(every))
     right = rest.withColumns({"column": own, "left": F.lit(False)}).withColumn("row", F.explode(every))
     blocks = left.unionByName(right).groupBy("bucket", "row", "column")
-    more = stored(blocks.applyInArrow(_between_groups, "a long, b long").distinct().join(pairs, ["a", "b"], "left_anti"), "pairs")
-    links = links.unionByName(_verify(more, texts, shared, threshold))
+    more = stored(blocks.applyInArrow(_between_groups(shared, threshold), "a long, b long"), "copies")
+    links = links.unionByName(more)
     groups = connected_components(links).withColumnRenamed("node", "rep")
     classes = distinct.select("same", "rep").join(groups, "rep", "left").select("same", F.coalesce("component", "rep").alias("class_id"))
     placed = sketches.select("key", "same").join(classes, "same").select("key", "class_id")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapkeep.llm.components import connected_components, stored
+from snapkeep.llm.components import connected_components, local_roots, stored
 from snapkeep.tables import read
 
 THRESHOLD = 0.98
@@ -55,20 +55,6 @@ def _place(pivots, threshold: float):
     return place
 
 
-def _local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """The smallest number reachable from each of n nodes over the links a-b."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        new = new[new]
-        if np.array_equal(new, root):
-            return root
-        root = new
-
-
 def _compare(threshold: float):
     def compare(table: pa.Table) -> pa.Table:
         side = table.column("left").to_numpy()
@@ -81,7 +67,7 @@ def _compare(threshold: float):
         links = np.bincount(a, weights=copies[b], minlength=len(ids)).astype(np.int64)
         order = np.argsort(ids, kind="stable")
         same = np.searchsorted(ids[order], ids)  # a vector may stand on both sides
-        root = _local_roots(same[a], same[b], len(ids))
+        root = local_roots(same[a], same[b], len(ids))
         keep = left[links[left] > 0]
         return pa.table({"rep": ids[keep], "links": links[keep], "near": ids[order][root[same[keep]]]})
 

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from snapkeep.llm import near_copies
 from tests.llm.rows import ODD_TEXTS, collected, documents
@@ -43,13 +44,15 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {r["class_id"] for r in found.values()}
 
 
-def test_groups_that_share_a_bucket_meet_again(spark):
-    """Two similar texts hidden behind a dissimilar one with a smaller id."""
-    import pyarrow as pa
-
-    codes = [bytes(60), bytes([1] * 60), bytes([1] * 50 + [2] * 10)]
-    rows = [{"rep": k, "component": k, "codes": c, "left": side} for side in (True, False) for k, c in enumerate(codes)]
-    assert near_copies._between_groups(pa.Table.from_pylist(rows)).to_pylist() == [{"a": 2, "b": 1}]
+def test_groups_that_share_a_bucket_meet_again():
+    """Two similar texts behind a dissimilar one with a smaller id."""
+    draw = random.Random(3)
+    text = make_text(draw, 80)
+    texts = [make_text(draw, 80), text, text + " more"]
+    rows = [{"rep": k, "component": k, "codes": bytes(60), "text": t, "left": side} for side in (True, False) for k, t in enumerate(texts)]
+    weights = type("Shared", (), {"value": np.ones(1 << near_copies.WORD_BITS, np.float32)})
+    found = near_copies._between_groups(weights, 0.8)(pa.Table.from_pylist(rows)).to_pylist()
+    assert {(r["a"], r["b"]) for r in found} == {(1, 1), (2, 1)}
 
 
 def test_samples_agree_as_often_as_sets_do():
