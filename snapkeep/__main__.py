@@ -55,6 +55,12 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def print_rows(df) -> None:
+    """Every row as one JSON line, fetched one partition at a time."""
+    for row in df.toLocalIterator():
+        print(json.dumps(row.asDict(), default=str, ensure_ascii=False))
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     builder = SparkSession.builder.appName(f"snapkeep {args.command}")
@@ -90,14 +96,14 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps(report, sort_keys=True))
         return 0 if all(v == "loaded" for v in report.values()) else 1
     if args.command == "validate":
-        cases.validate_extracts(spark.read.parquet(args.landed)).orderBy("extract_date").show(1000, truncate=False)
+        print_rows(cases.validate_extracts(spark.read.parquet(args.landed)).orderBy("extract_date"))
         return 0
     if args.command == "api-load":
         report = api_pages.load_from_api(spark, spark.read.parquet(args.pages), args.table)
         print(json.dumps(report, sort_keys=True))
         return 0 if all(v == "loaded" for v in report.values()) else 1
     if args.command == "overdue":
-        overdue_tasks(spark.read.parquet(args.task_log), args.as_of, args.threshold_s).show(1000, truncate=False)
+        print_rows(overdue_tasks(spark.read.parquet(args.task_log), args.as_of, args.threshold_s))
         return 0
     return 2
 

@@ -2,19 +2,18 @@
 
 Python functions that run in tasks (the pandas batch transform, the paged
 REST reader) are imported by the workers. On a cluster where the package is
-not installed on every node, ``ship_to_executors`` zips it into the shared
-scratch folder and adds it with ``SparkContext.addPyFile``.
+not installed on every node, ``ship_to_executors`` zips it and adds it with
+``SparkContext.addPyFile``.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
 
-from snapkeep.workspace import fresh_folder
-
 _SHIPPED: set[str] = set()
 
 
@@ -24,11 +23,8 @@ def ship_to_executors(spark: SparkSession) -> str | None:
     if app in _SHIPPED:
         return None
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = fresh_folder(spark, "package")
-    if folder.startswith("file:"):
-        folder = folder[len("file:"):]
-    os.makedirs(folder)
-    archive = os.path.join(folder, "snapkeep.zip")
+    # The driver serves the file to the executors, so its own disk will do.
+    archive = os.path.join(tempfile.mkdtemp(prefix="snapkeep-"), "snapkeep.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:

@@ -10,16 +10,18 @@ off and in any session time zone.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional surrounding blanks, optional sign, decimal digits.
-INT_TEXT_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
+INT_TEXT_PATTERN = r"^\s*[+-]?[0-9]+\s*\z"
 
 # YYYY-MM-DD, optionally followed by a space or T and HH:MM:SS with an
 # optional fraction of a second; no zone.
 TIMESTAMP_TEXT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 )
 
 
@@ -45,6 +47,23 @@ def parse_timestamp(c: str | Column) -> Column:
     return F.when(c.rlike(TIMESTAMP_TEXT_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def format_text_pattern(fmt: str) -> str:
+    """A regular expression for text in a datetime pattern: a single letter stands
+    for one or two digits (a year for any number), repeated letters for exactly as many.
+    """
+    out = []
+    for part in re.finditer(r"'[^']*'|([a-zA-Z])\1*|.", fmt, re.DOTALL):
+        text, letter = part[0], part[1]
+        if letter is None:
+            out.append(re.escape(text.strip("'") or "'"))
+        elif letter in "dMHhkKmsyuS" and not (letter == "M" and len(text) > 2):
+            size = "{%d}" % len(text) if len(text) > 1 else "+" if letter in "yu" else "{1,2}"
+            out.append("[0-9]" + size)
+        else:
+            out.append(".+?")
+    return "^" + "".join(out) + r"\z"
+
+
 def parse_timestamp_with_format(c: str | Column, fmt: str) -> Column:
     """Zone-less timestamp from text in a datetime pattern, or NULL.
 
@@ -53,7 +72,7 @@ def parse_timestamp_with_format(c: str | Column, fmt: str) -> Column:
     the session time zone cannot shift it.
     """
     c = _col(c)
-    matches = F.try_to_timestamp(c, F.lit(fmt)).isNotNull()
+    matches = c.rlike(format_text_pattern(fmt)) & F.try_to_timestamp(c, F.lit(fmt)).isNotNull()
     return F.when(matches, F.to_timestamp_ntz(c, F.lit(fmt)))
 
 

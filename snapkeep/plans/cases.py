@@ -49,15 +49,14 @@ def clean_cases(
     and TIMESTAMP_NTZ casts and the 50-byte text limits. Any malformed value
     fails the job. ``dedup=False`` keeps repeats, as the original load did.
     ``timestamp_format`` reads the timestamps in that datetime pattern.
-    ``keep_source_identity`` keeps the dropped name columns, renamed
-    ``source_<name>``, after the snapshot columns: with them a cleaned row
-    identifies its distinct raw row.
+    ``keep_source_identity`` adds ``source_row`` after the snapshot columns, a
+    digest of the raw row that the cleaned row comes from.
     """
     date = resolve_run_date(process_date)
     batch = dedup_rows(raw) if dedup else raw
-    identity = [f"source_{c}" for c in S.DROPPED_COLUMNS] if keep_source_identity else []
+    identity = ["source_row"] if keep_source_identity else []
     if keep_source_identity:
-        batch = batch.withColumns({f"source_{c}": F.col(c) for c in S.DROPPED_COLUMNS if c in batch.columns})
+        batch = batch.withColumn("source_row", F.sha2(F.to_json(F.struct(*batch.columns)), 256))
     batch = drop_columns(batch, S.DROPPED_COLUMNS)
     batch = stamp_process_date(batch, date)
     return conform(batch, S.SNAPSHOT_SCHEMA, S.SNAPSHOT_LIMITS, timestamp_format, passthrough=identity)
@@ -310,10 +309,10 @@ def load_cases_jdbc(
 
     Same steps as ``load_cases``; the date is swapped in one transaction, so
     readers never see it half replaced and a failing batch changes nothing.
-    A de-duplicated batch is staged with the dropped name columns, so the
+    A de-duplicated batch is staged with a digest of each raw row, so the
     move from staging can keep one row per distinct raw row: rows that a
     re-run write task staged twice are dropped, while cleaned rows that are
-    equal only after the drop all stay.
+    equal only after the drop and the casts all stay.
     """
     date = resolve_run_date(process_date)
     ensure_snapshot_jdbc_table(spark, target)

@@ -8,6 +8,7 @@ original daily job was pinned to.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -102,10 +103,12 @@ def _pandas_timestamp(s: pd.Series, name: str) -> pd.Series:
     if not (text.isna() | text.str.fullmatch(_TS_TEXT).fillna(False)).all():
         raise ValueError(f"value of column {name} is not a timestamp")
     try:
-        parsed = pd.to_datetime(text.str.replace("T", " ", regex=False), format="ISO8601")
-    except (ValueError, OverflowError) as exc:
+        # Microseconds, because nanoseconds reach only from 1677 to 2262.
+        micros = text.str.replace(r"(\.[0-9]{6})[0-9]+", r"\1", regex=True)
+        parsed = np.array(micros.fillna("NaT"), dtype="datetime64[us]")
+    except ValueError as exc:
         raise ValueError(f"value of column {name} is not a calendar date") from exc
-    return parsed.dt.floor("us")
+    return pd.Series(parsed, index=s.index)
 
 
 def drop_and_cast_pandas(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapkeep.functions.casts import fail_if
+from snapkeep.functions.json_text import is_json_array, is_json_object
 
 _RECORD_TEXTS = T.ArrayType(T.StringType())
 
@@ -54,7 +55,7 @@ def explode_records(
     """
     texts = record_texts(F.col(body))
     if strict:
-        texts = fail_if(texts.isNull(), "a page body is not a JSON array", texts)
+        texts = fail_if(~is_json_array(F.col(body)), "a page body is not a JSON array", texts)
     exploded = pages.select(*keep, *( [position_offset.alias("_offset")] if position_offset is not None else []),
                             F.posexplode(texts).alias("_pos", "_text"))
     is_object = F.json_object_keys(F.col("_text")).isNotNull()
@@ -125,7 +126,7 @@ def read_json_lines(
     """
     lines = spark.read.text(path).filter(F.trim(F.col("value")) != "")
     line = fail_if(
-        F.json_object_keys(F.col("value")).isNull(), "a JSON Lines line is not a JSON object", F.col("value")
+        ~is_json_object(F.col("value")), "a JSON Lines line is not a JSON object", F.col("value")
     )
     parsed = F.from_json(line, schema, {"mode": "FAILFAST"})
     return lines.select(parsed.alias("_rec")).select(*[F.col(f"_rec.{f.name}").alias(f.name) for f in schema.fields])

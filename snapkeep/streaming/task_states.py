@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapkeep import schemas as S
-from snapkeep.operators.runs import DEFAULT_THRESHOLD_S, overdue_tasks
+from snapkeep.operators.runs import DEFAULT_THRESHOLD_S, overdue_tasks, zoneless
 from snapkeep.targets import keyed
 from snapkeep.workspace import cut_lineage
 
@@ -171,7 +171,7 @@ def start_alert_stream(
             .join(session.table(alert_log).select("task_run_id"), "task_run_id", "left_anti")
         )
         raised.select(
-            "task_run_id", F.lit(as_of).cast("timestamp_ntz").alias("raised_as_of"), "elapsed_s"
+            "task_run_id", zoneless(as_of).alias("raised_as_of"), "elapsed_s"
         ).write.insertInto(alert_log)
 
     return log.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint).start()
