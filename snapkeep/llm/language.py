@@ -60,13 +60,13 @@ class Machine:
 
 def fit_machine(x: np.ndarray, positive: np.ndarray, yes: str, no: str | None = None, penalty: float = 1e-3) -> Machine:
     """A linear support vector machine with squared hinge loss; both classes weigh alike."""
-    spread = np.sqrt(x.mean(axis=0) + 1e-6)
-    scaled = np.hstack([x / spread, np.ones((len(x), 1))])
+    spread = np.sqrt(x.mean(axis=0) + 1e-6, dtype=np.float32)
+    scaled = np.hstack([x / spread, np.ones((len(x), 1), np.float32)])
     y = np.where(positive, 1.0, -1.0)
     share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))
-    scaled, y = scaled * np.sqrt(share)[:, None], y
-    margin = lambda w: np.sqrt(share) - y * (scaled @ w)
-    slope = lambda w: penalty * w - scaled.T @ (y * np.maximum(0, margin(w)))
+    scaled *= np.sqrt(share, dtype=np.float32)[:, None]
+    margin = lambda w: np.sqrt(share) - y * (scaled @ w.astype(np.float32))
+    slope = lambda w: penalty * w - scaled.T @ (y * np.maximum(0, margin(w))).astype(np.float32)
     w = minimise(slope, scaled.shape[1], penalty + largest_eigenvalue(scaled))
     return Machine(yes, no, (w[:-1] / spread).astype(np.float32), float(w[-1]))
 
@@ -84,7 +84,7 @@ class LanguageModel:
             data = np.frombuffer(text.encode(), np.uint8)
             middle = max(0, len(data) // 2 - 30)
             for part in (data, data[middle : middle + 60]):  # a short passage too, for short texts
-                rows.append(np.bincount(letter_groups(part).ravel(), minlength=DIMENSIONS) / (2 * max(1, len(part))))
+                rows.append(np.bincount(letter_groups(part).ravel(), minlength=DIMENSIONS).astype(np.float32) / (2 * max(1, len(part))))
                 of.append(code)
         x, of = np.array(rows), np.array(of)
         home = np.array([family_of.get(c, c) for c in of])

@@ -21,7 +21,7 @@ def minimise(gradient: Callable[[np.ndarray], np.ndarray], size: int, smoothness
 
 def largest_eigenvalue(x: np.ndarray, turns: int = 20) -> float:
     """Of x'x, by power iteration; a little too large rather than too small."""
-    v = np.ones(x.shape[1])
+    v = np.ones(x.shape[1], x.dtype)
     for _ in range(turns):
         v = x.T @ (x @ (v / np.linalg.norm(v)))
     return 1.1 * float(np.linalg.norm(v)) + 1e-12
