@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked on in blocks of about so many bytes; a longer text is a block of its own.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 250_000
 
 _MIX = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, size=256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)

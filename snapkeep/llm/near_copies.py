@@ -170,9 +170,12 @@ def _between_groups(shared, threshold: float):
         side = table.column("left").to_numpy()
         ids, group = table.column("rep").to_numpy(), table.column("component").to_numpy()
         codes = np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint8).reshape(len(ids), -1)
-        texts = [t.encode() for t in table.column("text").to_pylist()]
-        bounds = np.cumsum([0, *map(len, texts)])
-        text, hashes, weights, _ = weighted_shingles(np.frombuffer(b"".join(texts), np.uint8), bounds, shared.value)
+        found, done = [], 0
+        for part, data, bounds in text_blocks(table.select(["text"]).to_batches(), "text"):
+            number, *values, _ = weighted_shingles(data, bounds, shared.value)
+            found.append((number + done, *values))
+            done += len(part)
+        text, hashes, weights = map(np.concatenate, zip(*found))
         first = np.searchsorted(text, np.arange(len(ids) + 1))
         total = np.add.reduceat(weights.astype(float), first[:-1])
         left, right = np.flatnonzero(side), np.flatnonzero(~side)
