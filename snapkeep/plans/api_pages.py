@@ -49,12 +49,11 @@ def page_records_declared(spark: SparkSession, folder: str) -> DataFrame:
 def page_records_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Records of every status-200 page; the columns are the keys found, sorted.
 
-    Like Spark's own inferring JSON read, it is permissive: a body that is not
-    a JSON array of objects gives no rows rather than failing the scan.
+    A body that is not a JSON array of objects, NULL included, fails the scan.
     """
     ok = pages.ok_pages(page_log(spark, folder))
     fields = json_records.infer_fields(ok)
-    return json_records.explode_records(ok, fields, keep=("page_id",), strict=False).withColumn(
+    return json_records.explode_records(ok, fields, keep=("page_id",)).withColumn(
         "position", F.col("position").cast("int")
     )
 

@@ -182,7 +182,7 @@ def extract_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 # ---- reference SQL (DuckDB) stating what the jobs above return ----
 
 
-def _snapshot_select(date_sql: str) -> str:
+def snapshot_select(date_sql: str) -> str:
     parts = []
     for f in S.SNAPSHOT_SCHEMA.fields:
         if f.name == S.PROCESS_DATE:
@@ -263,14 +263,14 @@ def _null_profile_sql() -> str:
 _KEPT = ", ".join(c for c in S.LANDED_SCHEMA.names if c not in S.DROPPED_COLUMNS)
 
 CLEAN_DAILY_EXTRACT_SQL = (
-    f"SELECT {_snapshot_select(repr(DAILY_DATE))} FROM "
+    f"SELECT {snapshot_select(repr(DAILY_DATE))} FROM "
     f"(SELECT DISTINCT * FROM case_reports WHERE extract_date = '{DAILY_DATE}')"
 )
 DEDUP_EXTRACTS_SQL = "SELECT DISTINCT * FROM case_reports"
 DROP_NAME_COLUMNS_SQL = f"SELECT {_KEPT} FROM case_reports"
 STAMP_DAILY_DATE_SQL = f"SELECT *, '{DAILY_DATE}' AS process_date FROM case_reports"
 CONFORM_DAILY_EXTRACT_SQL = (
-    f"SELECT {_snapshot_select(repr(DAILY_DATE))} FROM case_reports WHERE extract_date = '{DAILY_DATE}'"
+    f"SELECT {snapshot_select(repr(DAILY_DATE))} FROM case_reports WHERE extract_date = '{DAILY_DATE}'"
 )
 CAST_DAILY_INTS_SQL = (
     f"SELECT {_cast_columns_select(S.INT_COLUMNS, [])} FROM case_reports WHERE extract_date = '{DAILY_DATE}'"
@@ -295,14 +295,14 @@ EXTRACT_NULL_PROFILE_SQL = _null_profile_sql()
 def clean_extract_sql(date: str) -> str:
     """Reference SQL (DuckDB) of the cleaned batch of one extract date."""
     return (
-        f"SELECT {_snapshot_select(repr(date))} FROM "
+        f"SELECT {snapshot_select(repr(date))} FROM "
         f"(SELECT DISTINCT * FROM case_reports WHERE extract_date = '{date}')"
     )
 
 
 def clean_all_extracts_sql() -> str:
     """Reference SQL (DuckDB) of every extract cleaned under its own date."""
-    return f"SELECT {_snapshot_select('extract_date')} FROM (SELECT DISTINCT * FROM case_reports)"
+    return f"SELECT {snapshot_select('extract_date')} FROM (SELECT DISTINCT * FROM case_reports)"
 
 
 def _dayfirst_select() -> str:

@@ -13,6 +13,7 @@ from snapkeep.functions.dates import is_calendar_date
 from snapkeep.operators import snapshots
 from snapkeep.operators.validation import batch_errors
 from snapkeep.plans.cases import clean_landed
+from snapkeep.plans.extract_checks import EXTRACT_SUMMARY_SQL, snapshot_select
 from snapkeep.plans.snapshot_jobs import snapshot
 from snapkeep.plans.sql_rules import calendar_date
 from snapkeep.workspace import fresh_database
@@ -145,6 +146,25 @@ SELECT {_CONTENT}, min(process_date) AS valid_from, max(process_date) AS valid_t
        max(process_date) = (SELECT max(process_date) FROM v) AS is_current
 FROM r GROUP BY {_CONTENT}, run"""
 
+_ALL = ", ".join(S.SNAPSHOT_COLUMNS)
+
+SNAPSHOT_RECONCILIATION_SQL = f"""
+WITH j AS (SELECT extract_date AS d, loads AND {calendar_date('extract_date')} AS cleans FROM ({EXTRACT_SUMMARY_SQL})),
+e AS (SELECT {snapshot_select('extract_date')} FROM
+      (SELECT DISTINCT * FROM case_reports WHERE extract_date IN (SELECT d FROM j WHERE cleans))),
+s AS (SELECT {_ALL} FROM case_snapshots),
+c AS (SELECT process_date AS d, 1 AS e, 0 AS s, 0 AS m, 0 AS x FROM e UNION ALL SELECT process_date, 0, 1, 0, 0 FROM s
+      UNION ALL SELECT process_date, 0, 0, 1, 0 FROM (SELECT {_ALL} FROM e EXCEPT ALL SELECT {_ALL} FROM s)
+      UNION ALL SELECT process_date, 0, 0, 0, 1 FROM (SELECT {_ALL} FROM s EXCEPT ALL SELECT {_ALL} FROM e)
+      UNION ALL SELECT d, 0, 0, 0, 0 FROM j),
+t AS (SELECT d, sum(e)::BIGINT AS e, sum(s)::BIGINT AS s, sum(m)::BIGINT AS m, sum(x)::BIGINT AS x FROM c GROUP BY d)
+SELECT t.d AS process_date,
+       CASE WHEN cleans IS NULL THEN 'no_extract' WHEN NOT cleans THEN 'batch_failed' WHEN s = 0 THEN 'not_loaded'
+            WHEN m + x = 0 THEN 'equal' ELSE 'differs' END AS status,
+       CASE WHEN coalesce(cleans, true) THEN e END AS n_expected, s AS n_stored,
+       CASE WHEN coalesce(cleans, true) THEN m END AS n_missing, CASE WHEN coalesce(cleans, true) THEN x END AS n_surplus
+FROM t LEFT JOIN j ON t.d = j.d"""
+
 MUNICIPALITY_CASE_CURVE_SQL = f"""
 WITH v AS (SELECT * FROM case_snapshots WHERE {calendar_date('process_date')}),
 d AS (SELECT ciudad_municipio, CAST(fecha_reporte_web AS DATE) AS report_day, count(DISTINCT id_de_caso) AS new_cases

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapkeep.functions.casts import fail_if
-from snapkeep.functions.json_text import is_json_array, is_json_object
+from snapkeep.functions.json_text import is_json_array, is_json_object, numbers_as_text
 
 _RECORD_TEXTS = T.ArrayType(T.StringType())
 
@@ -25,7 +25,7 @@ _RECORD_TEXTS = T.ArrayType(T.StringType())
 def record_texts(body: Column) -> Column:
     """The JSON text of each element of a JSON array body; NULL if not an array."""
     is_array = F.coalesce(body.rlike(r"^\s*\["), F.lit(False))
-    return F.when(is_array, F.from_json(body, _RECORD_TEXTS))
+    return F.when(is_array, F.from_json(numbers_as_text(body), _RECORD_TEXTS))
 
 
 def record_count(body: Column) -> Column:
@@ -128,6 +128,8 @@ def read_json_lines(
     line = fail_if(
         ~is_json_object(F.col("value")), "a JSON Lines line is not a JSON object", F.col("value")
     )
+    if all(isinstance(f.dataType, T.StringType) for f in schema.fields):
+        line = numbers_as_text(line)
     parsed = F.from_json(line, schema, {"mode": "FAILFAST"})
     return lines.select(parsed.alias("_rec")).select(*[F.col(f"_rec.{f.name}").alias(f.name) for f in schema.fields])
 

@@ -94,3 +94,12 @@ def test_a_lost_recorded_page_fails_the_read(tmp_path):
     assert pages.get("", 50, 10, {}) == (200, "[]")
     with pytest.raises(FetchError):
         pages.get("", 10, 10, {})
+
+
+def test_numbers_in_pages_keep_their_text(spark):
+    from snapkeep.sources.json_records import explode_records
+
+    # a made-up page with numbers, and strings that look like them
+    body = r'[{"a": 2.50, "b": "x: 1, \"2\" \\", "c": -1e2}, {"a":7,"b":"3","c":null}]'
+    got = explode_records(spark.createDataFrame([(body,)], "body string"), ["a", "b", "c"]).drop("position").collect()
+    assert [tuple(r) for r in got] == [("2.50", 'x: 1, "2" \\', "-1e2"), ("7", "3", None)]

@@ -75,6 +75,7 @@ def test_reconciliation_names_each_kind_of_date(spark):
     "job, sql",
     [
         (snapshot_reports.case_history, snapshot_reports.CASE_HISTORY_SQL),
+        (snapshot_reports.snapshot_reconciliation, snapshot_reports.SNAPSHOT_RECONCILIATION_SQL),
         (snapshot_reports.municipality_case_curve, snapshot_reports.MUNICIPALITY_CASE_CURVE_SQL),
     ],
 )
