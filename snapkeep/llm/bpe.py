@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapkeep.llm.arrow_text import text_blocks
-from snapkeep.llm.piece_cache import PieceCache
+from snapkeep.llm.piece_cache import TOGETHER_BYTES, PieceCache
 from snapkeep.tables import read
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -136,7 +136,7 @@ def encode_texts(documents: DataFrame, rank_file: str, doc_id: str = "doc_id", t
 
     def encode(batches):
         replay, cache = _codec(shared.value, name)
-        for batch, data, bounds in text_blocks(batches, "text"):
+        for batch, data, bounds in text_blocks(batches, "text", TOGETHER_BYTES):
             ids = cache.encode([data[a:b].tobytes().decode() for a, b in zip(bounds[:-1], bounds[1:])])
             columns = [batch.column("key"), pa.array(ids, pa.binary()), pa.array(map(replay.decode, ids), pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["key", "ids", "decoded"])

@@ -17,6 +17,9 @@ import regex
 #: The pattern by which the byte-level vocabularies split a text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Bytes of text encoded together; the new words of all of them are worked at once.
+TOGETHER_BYTES = 1_000_000
+
 _SINGLE_BLANK = re.compile(r"(?<! ) (?! )")
 
 

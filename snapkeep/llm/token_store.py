@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapkeep.llm.arrow_text import text_blocks
-from snapkeep.llm.piece_cache import PieceCache
+from snapkeep.llm.piece_cache import TOGETHER_BYTES, PieceCache
 from snapkeep.tables import read
 from snapkeep.workspace import fresh_folder
 
@@ -125,7 +125,7 @@ def write_token_files(
 
     def encode(batches):
         cache, part, before = _library_cache(shared.value), TaskContext.get().partitionId(), 0
-        for batch, data, bounds in text_blocks(batches, "text"):
+        for batch, data, bounds in text_blocks(batches, "text", TOGETHER_BYTES):
             ids = [x + closing for x in cache.encode([data[a:b].tobytes().decode() for a, b in zip(bounds[:-1], bounds[1:])])]
             lengths = [len(x) // 4 for x in ids]
             words = pack(np.frombuffer(b"".join(ids), "<u4"))
