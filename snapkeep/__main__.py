@@ -92,7 +92,7 @@ def main(argv: list[str] | None = None) -> int:
         else:
             report = cases.load_extract_dates(spark, raw, args.table)
         if args.outcomes_table:
-            cases.record_outcomes(spark, report, args.outcomes_table)
+            cases.record_outcomes(spark, report, args.table, args.outcomes_table)
         print(json.dumps(report, sort_keys=True))
         return 0 if all(v == "loaded" for v in report.values()) else 1
     if args.command == "validate":

@@ -217,18 +217,51 @@ def load_missing_dates(spark: SparkSession, raw: DataFrame, table: str) -> dict[
     return load_extract_dates(spark, raw, table, dates=missing)
 
 
-def record_outcomes(spark: SparkSession, report: Mapping[str, str], outcomes_table: str) -> None:
-    """Append a per-date load report (one row per date) to ``outcomes_table``."""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {outcomes_table} "
-        "(process_date string, outcome string, reason string, recorded_at timestamp) USING parquet"
+OUTCOME_SCHEMA = (
+    "job string, dag_run_id bigint, process_date string, outcome string, n_rows bigint, error string, recorded_at timestamp"
+)
+
+
+def _record(runs: DataFrame, report: Mapping[str, str], table: str, outcomes_table: str, job: str) -> None:
+    """Append one outcome for each row of ``runs`` (dag_run_id, process_date, valid).
+
+    Rows are counted in the snapshot table, where a loaded date holds just its batch.
+    """
+    spark = runs.sparkSession
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {outcomes_table} ({OUTCOME_SCHEMA}) USING parquet")
+    loaded = [d for d, r in report.items() if r == "loaded"]
+    held = spark.table(table).filter(F.col(S.PROCESS_DATE).isin(loaded)).groupBy(F.col(S.PROCESS_DATE).alias("_date"))
+    reasons = spark.createDataFrame(list(report.items()), "_date string, _reason string")
+    per_date = reasons.join(held.agg(F.count("*").alias("_rows")), "_date", "left")
+    reason = F.col("_reason")
+    outcome = (
+        F.when(~F.col("valid"), "invalid_date")
+        .when(reason == "loaded", "loaded")
+        .when(reason == "no extract", "no_extract")
+        .otherwise("batch_failed")
     )
-    rows = [
-        (d, "loaded" if r == "loaded" else ("no_extract" if r == "no extract" else "failed"), None if r == "loaded" else r)
-        for d, r in sorted(report.items())
-    ]
-    frame = spark.createDataFrame(rows, "process_date string, outcome string, reason string")
-    frame.withColumn("recorded_at", F.current_timestamp()).write.insertInto(outcomes_table)
+    runs.join(per_date, F.col("process_date") == F.col("_date"), "left").select(
+        F.lit(job).alias("job"),
+        "dag_run_id",
+        "process_date",
+        outcome.alias("outcome"),
+        # A loaded date without rows held an empty batch.
+        F.when(outcome == "loaded", F.coalesce("_rows", F.lit(0))).alias("n_rows"),
+        F.when(~F.col("valid"), "the requested process date is not a valid date").when(reason != "loaded", reason).alias("error"),
+        F.current_timestamp().alias("recorded_at"),
+    ).write.insertInto(outcomes_table)
+
+
+def record_outcomes(spark: SparkSession, report: Mapping[str, str], table: str, outcomes_table: str) -> None:
+    """Append the per-date report of a backfill into ``table`` to ``outcomes_table``."""
+    dates = spark.createDataFrame([(None, d, True) for d in sorted(report)], "dag_run_id bigint, process_date string, valid boolean")
+    _record(dates, report, table, outcomes_table, "backfill")
+
+
+def latest_outcomes(outcomes: DataFrame) -> DataFrame:
+    """The last recorded outcome of each job, run and date."""
+    last = F.max_by(F.struct("outcome", "n_rows", "error"), "recorded_at").alias("last")
+    return outcomes.groupBy("job", "dag_run_id", "process_date").agg(last).select("job", "dag_run_id", "process_date", "last.*")
 
 
 def replay_runs(
@@ -244,7 +277,7 @@ def replay_runs(
     distinct date is loaded once, whatever the number or order of runs; a
     date without an extract, or whose extract fails, keeps its rows.
     Returns each date's outcome; with ``outcomes_table`` each run's outcome
-    (loaded, failed, no_extract or invalid_date) is also appended there.
+    (loaded, batch_failed, no_extract or invalid_date) is also appended there.
     """
     dates = sorted(
         r[0] for r in resolved.filter(F.col("valid")).select("process_date").distinct().collect()
@@ -252,25 +285,7 @@ def replay_runs(
     ensure_snapshot_table(spark, table)
     report = load_extract_dates(spark, raw, table, dates=dates) if dates else {}
     if outcomes_table is not None:
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {outcomes_table} (dag_run_id bigint, process_date string, "
-            "outcome string, reason string, recorded_at timestamp) USING parquet"
-        )
-        per_date = spark.createDataFrame(
-            [(d, r) for d, r in report.items()] or [("", "")], "_date string, _reason string"
-        )
-        runs = resolved.join(per_date, F.col("process_date") == F.col("_date"), "left").select(
-            "dag_run_id",
-            "process_date",
-            F.when(~F.col("valid"), F.lit("invalid_date"))
-            .when(F.col("_reason") == "loaded", F.lit("loaded"))
-            .when(F.col("_reason") == "no extract", F.lit("no_extract"))
-            .otherwise(F.lit("failed"))
-            .alias("outcome"),
-            F.when(F.col("valid") & (F.col("_reason") != "loaded"), F.col("_reason")).alias("reason"),
-            F.current_timestamp().alias("recorded_at"),
-        )
-        runs.write.insertInto(outcomes_table)
+        _record(resolved, report, table, outcomes_table, "replay")
     return report
 
 
