@@ -97,9 +97,9 @@ def draw_samples(hashes: np.ndarray, weights: np.ndarray, first: np.ndarray) ->
     for k, seed in enumerate(_SEEDS):
         x = (hashes ^ seed) * np.uint64(0x9E3779B97F4A7C15)
         x ^= x >> np.uint64(32)
-        scale, shift = _SCALE[x & low], _SHIFT[(x >> np.uint64(16)) & low]
+        scale, shift = _SCALE.take((x & low).view(np.int64)), _SHIFT.take(((x >> np.uint64(16)) & low).view(np.int64))
         level = np.floor(log_weight / scale + shift)
-        cost = _COST[(x >> np.uint64(48))] - scale * (level - shift + 1)
+        cost = _COST.take((x >> np.uint64(48)).view(np.int64)) - scale * (level - shift + 1)
         best = np.minimum.reduceat(cost, first)
         hit = np.flatnonzero(cost == best[of])
         hit = hit[np.append(True, of[hit][1:] != of[hit][:-1])]
