@@ -85,6 +85,15 @@ def length_violations(
     )
 
 
+def columns_at_fault(
+    int_columns: Sequence[str], timestamp_columns: Sequence[str], text_columns: Sequence[str], limit_bytes: int
+) -> Column:
+    """The names of a row's columns that break a strict cast or the byte limit, sorted."""
+    checks = {c: int_cast_fails(c) for c in int_columns} | {c: timestamp_cast_fails(c) for c in timestamp_columns}
+    checks |= {c: F.coalesce(utf8_bytes(c) > limit_bytes, F.lit(False)) for c in text_columns}
+    return F.array_compact(F.array(*[F.when(checks[c], F.lit(c)) for c in sorted(checks)]))
+
+
 def batch_summary(
     df: DataFrame,
     int_columns: Sequence[str],

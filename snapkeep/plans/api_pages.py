@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from snapkeep import schemas as S
 from snapkeep import tables
-from snapkeep.plans.cases import load_extract_dates
+from snapkeep.plans.cases import load_extract_dates, record_outcomes
 from snapkeep.plans.extract_checks import EXTRACT_SUMMARY_SQL, clean_all_extracts_sql
 from snapkeep.sources import json_records, pages
 from snapkeep.targets import table as parquet_table
+from snapkeep.targets.jdbc import JdbcTarget
 from snapkeep.workspace import fresh_database
 
 
@@ -77,11 +78,17 @@ def _complete_dates(log: DataFrame) -> DataFrame:
 LANDING_SCHEMA_COLUMNS = S.SOURCE_FIELDS + ["endpoint", "extract_date"]
 
 
+def _literal(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def land_records(spark: SparkSession, log: DataFrame, table: str) -> dict[tuple[str, str], str]:
     """Land the chosen records in a raw table partitioned by extract date and endpoint.
 
-    Each (extract date, endpoint) partition is replaced idempotently; pairs
-    without a complete fetch land nothing and are reported as failed.
+    Each (extract date, endpoint) partition is replaced idempotently; a
+    complete fetch without records leaves none. Pairs without a complete fetch
+    keep what they held and are reported as failed.
     """
     if not spark.catalog.tableExists(table):
         cols = ", ".join(f"`{c}` string" for c in LANDING_SCHEMA_COLUMNS)
@@ -92,10 +99,16 @@ def land_records(spark: SparkSession, log: DataFrame, table: str) -> dict[tuple[
     records = pages.chosen_records(log, S.SOURCE_FIELDS)
     records.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     report = {}
-    for row in pages.chosen_fetches(pages.fetch_outcomes(log)).collect():
-        report[(row["extract_date"], row["endpoint"])] = (
-            "landed" if row["chosen_fetch_id"] is not None else "no complete fetch"
-        )
+    outcomes = pages.fetch_outcomes(log)
+    sizes = outcomes.select(F.col("fetch_id").alias("chosen_fetch_id"), "n_records")
+    for row in pages.chosen_fetches(outcomes).join(sizes, "chosen_fetch_id", "left").collect():
+        pair = (row["extract_date"], row["endpoint"])
+        report[pair] = "landed" if row["chosen_fetch_id"] is not None else "no complete fetch"
+        if row["n_records"] == 0:
+            spark.sql(
+                f"ALTER TABLE {table} DROP IF EXISTS PARTITION (extract_date = {_literal(pair[0])}, "
+                f"endpoint = {_literal(pair[1])})"
+            )
     return report
 
 
@@ -106,7 +119,7 @@ def land_api_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table).select(*LANDING_SCHEMA_COLUMNS)
 
 
-def load_from_api(spark: SparkSession, log: DataFrame, table: str) -> dict[str, str]:
+def load_from_api(spark: SparkSession, log: DataFrame, table: str | JdbcTarget) -> dict[str, str]:
     """Clean and load every extract date that every endpoint read completely.
 
     Returns each date's outcome; a date with an endpoint lacking a complete
@@ -116,15 +129,17 @@ def load_from_api(spark: SparkSession, log: DataFrame, table: str) -> dict[str,
     complete = _complete_dates(log)
     landed = records.join(complete, "extract_date", "left_semi").select(*S.SOURCE_FIELDS, "extract_date")
     report = load_extract_dates(spark, landed, table, materialize=True)
-    for row in log.select("extract_date").distinct().collect():
-        report.setdefault(row[0], "an endpoint has no complete fetch")
+    fetched = log.select("extract_date").distinct().join(complete.withColumn("complete", F.lit(True)), "extract_date", "left")
+    for row in fetched.collect():
+        report.setdefault(row[0], "empty extract" if row["complete"] else "an endpoint has no complete fetch")
     return report
 
 
 def case_api_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the API's complete reads into a fresh snapshot table and read it back."""
     table = f"{fresh_database(spark, 'api_load')}.case_snapshots"
-    load_from_api(spark, page_log(spark, folder), table)
+    report = load_from_api(spark, page_log(spark, folder), table)
+    record_outcomes(spark, report, table, f"{table}_outcomes", job="api load")
     return parquet_table.read_table(spark, table)
 
 

@@ -8,7 +8,8 @@ code. ``load_cases`` wraps it in the idempotent per-date replace.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from snapkeep.operators.transforms import (
 from snapkeep.operators.snapshots import partition_dates
 from snapkeep.targets import jdbc
 from snapkeep.targets import table as parquet_table
+from snapkeep.targets.table import EmptyBatchError
 from snapkeep.workspace import cut_lineage
 
 
@@ -122,7 +124,7 @@ def _failure_reason(row) -> str:
 def load_extract_dates(
     spark: SparkSession,
     raw: DataFrame,
-    table: str,
+    table: str | jdbc.JdbcTarget,
     dates: list[str] | None = None,
     date_column: str = S.EXTRACT_DATE,
     materialize: bool = False,
@@ -138,8 +140,12 @@ def load_extract_dates(
     counted rows. ``materialize`` checkpoints an expensive input (such as
     parsed JSON) to the shared folder so it is computed once. Rerunning gives
     the same table. Returns each date's outcome: ``loaded`` or the reason.
+
+    In a JDBC table each date is swapped in a transaction of its own.
     """
-    ensure_snapshot_table(spark, table)
+    to_database = isinstance(table, jdbc.JdbcTarget)
+    if not to_database:
+        ensure_snapshot_table(spark, table)
     if dates is not None:
         raw = raw.filter(F.col(date_column).isin(list(dates)))
     if materialize:
@@ -163,7 +169,11 @@ def load_extract_dates(
             report[date] = _failure_reason(row)
     for date in dates or []:
         report.setdefault(date, "no extract")
-    if good:
+    if to_database:
+        for date in good:
+            extract = raw.filter(F.col(date_column) == date)
+            report[date] = outcome_of(lambda rows=extract, d=date: load_cases_jdbc(spark, rows, table, d))
+    elif good:
         batch = clean_landed(
             raw.filter(F.col(date_column).isin(list(good))),
             date_column=date_column,
@@ -202,14 +212,40 @@ def load_cases(
     )
 
 
-def load_missing_dates(spark: SparkSession, raw: DataFrame, table: str) -> dict[str, str]:
+_DATA_ERROR = re.compile(r"\[USER_RAISED_EXCEPTION\] ([^\n]*)|FetchError: ([^\n]*)")
+
+
+def outcome_of(load: Callable[[], int]) -> str:
+    """Run a load: ``loaded``, or the reason when its data or its source failed.
+
+    Errors of another kind, such as a lost cluster or a full disk, say nothing
+    about the date and are raised.
+    """
+    try:
+        load()
+    except EmptyBatchError:
+        return "empty extract"
+    except Exception as exc:
+        found = _DATA_ERROR.search(str(exc))
+        if found is None:
+            raise
+        return (found[1] or found[2]).removesuffix(" SQLSTATE: P0001")
+    return "loaded"
+
+
+def load_missing_dates(spark: SparkSession, raw: DataFrame, table: str | jdbc.JdbcTarget) -> dict[str, str]:
     """Load only the landed extract dates the table does not hold yet.
 
-    The held dates come from the table's partition metadata; the landed
-    dates from one small aggregate. Dates already present are never touched.
+    The held dates come from the table's partition metadata (from its rows, in
+    a database); the landed dates from one small aggregate. Dates already
+    present are never touched.
     """
-    ensure_snapshot_table(spark, table)
-    held = {d for d in partition_dates(spark, table) if d is not None}
+    if isinstance(table, jdbc.JdbcTarget):
+        ensure_snapshot_jdbc_table(spark, table)
+        held = {r[0] for r in jdbc.read_jdbc(spark, table).select(S.PROCESS_DATE).distinct().collect()}
+    else:
+        ensure_snapshot_table(spark, table)
+        held = {d for d in partition_dates(spark, table) if d is not None}
     landed_dates = [r[0] for r in raw.select(S.EXTRACT_DATE).distinct().collect()]
     missing = sorted(d for d in landed_dates if d not in held)
     if not missing:
@@ -222,7 +258,9 @@ OUTCOME_SCHEMA = (
 )
 
 
-def _record(runs: DataFrame, report: Mapping[str, str], table: str, outcomes_table: str, job: str) -> None:
+def _record(
+    runs: DataFrame, report: Mapping[str, str], table: str | jdbc.JdbcTarget, outcomes_table: str, job: str
+) -> None:
     """Append one outcome for each row of ``runs`` (dag_run_id, process_date, valid).
 
     Rows are counted in the snapshot table, where a loaded date holds just its batch.
@@ -230,7 +268,8 @@ def _record(runs: DataFrame, report: Mapping[str, str], table: str, outcomes_tab
     spark = runs.sparkSession
     spark.sql(f"CREATE TABLE IF NOT EXISTS {outcomes_table} ({OUTCOME_SCHEMA}) USING parquet")
     loaded = [d for d, r in report.items() if r == "loaded"]
-    held = spark.table(table).filter(F.col(S.PROCESS_DATE).isin(loaded)).groupBy(F.col(S.PROCESS_DATE).alias("_date"))
+    stored = jdbc.read_jdbc(spark, table) if isinstance(table, jdbc.JdbcTarget) else spark.table(table)
+    held = stored.filter(F.col(S.PROCESS_DATE).isin(loaded)).groupBy(F.col(S.PROCESS_DATE).alias("_date"))
     reasons = spark.createDataFrame(list(report.items()), "_date string, _reason string")
     per_date = reasons.join(held.agg(F.count("*").alias("_rows")), "_date", "left")
     reason = F.col("_reason")
@@ -252,10 +291,16 @@ def _record(runs: DataFrame, report: Mapping[str, str], table: str, outcomes_tab
     ).write.insertInto(outcomes_table)
 
 
-def record_outcomes(spark: SparkSession, report: Mapping[str, str], table: str, outcomes_table: str) -> None:
-    """Append the per-date report of a backfill into ``table`` to ``outcomes_table``."""
+def record_outcomes(
+    spark: SparkSession,
+    report: Mapping[str, str],
+    table: str | jdbc.JdbcTarget,
+    outcomes_table: str,
+    job: str = "backfill",
+) -> None:
+    """Append the per-date report of a load into ``table`` to ``outcomes_table``."""
     dates = spark.createDataFrame([(None, d, True) for d in sorted(report)], "dag_run_id bigint, process_date string, valid boolean")
-    _record(dates, report, table, outcomes_table, "backfill")
+    _record(dates, report, table, outcomes_table, job)
 
 
 def latest_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -294,16 +339,14 @@ def reload_with_format(
 ) -> dict[str, str]:
     """Reload extracts whose timestamps need an explicit datetime pattern.
 
-    One idempotent replace per date; a date that still fails keeps its rows
-    and is reported with the error.
+    One idempotent replace per date; a date whose data still fails keeps its
+    rows and is reported with the reason. Any other error is raised.
     """
     report = {}
     for date in dates:
-        try:
-            load_cases(spark, extract_of(raw, date), table, date, timestamp_format=timestamp_format)
-            report[date] = "loaded"
-        except Exception as exc:  # the Spark job failed: report it, keep the date
-            report[date] = str(exc).splitlines()[0]
+        report[date] = outcome_of(
+            lambda d=date: load_cases(spark, extract_of(raw, d), table, d, timestamp_format=timestamp_format)
+        )
     return report
 
 
@@ -319,6 +362,7 @@ def load_cases_jdbc(
     process_date: str | None = None,
     dedup: bool = True,
     allow_empty: bool = False,
+    timestamp_format: str | None = None,
 ) -> int:
     """The daily job with the snapshot table in a JDBC database.
 
@@ -331,9 +375,17 @@ def load_cases_jdbc(
     """
     date = resolve_run_date(process_date)
     ensure_snapshot_jdbc_table(spark, target)
-    batch = clean_cases(raw, date, dedup=dedup, keep_source_identity=dedup)
+    batch = clean_cases(raw, date, dedup=dedup, timestamp_format=timestamp_format, keep_source_identity=dedup)
     identity = [c for c in batch.columns if c not in S.SNAPSHOT_COLUMNS]
     return jdbc.replace_jdbc_date(
         batch, target, date, S.SNAPSHOT_LIMITS, allow_empty=allow_empty, distinct_rows=dedup,
         identity_columns=identity,
     )
+
+
+def load_cases_into(
+    spark: SparkSession, raw: DataFrame, target: str | jdbc.JdbcTarget, process_date: str | None = None, **options
+) -> int:
+    """The daily job into either kind of target: a catalog table's name or a JDBC table."""
+    load = load_cases_jdbc if isinstance(target, jdbc.JdbcTarget) else load_cases
+    return load(spark, raw, target, process_date, **options)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapkeep.functions.dates import resolve_run_date
 from snapkeep.operators.transforms import stamp_process_date
+from snapkeep.targets import jdbc
 from snapkeep.targets import table as parquet_table
 
 Step = Callable[[DataFrame], DataFrame]
@@ -32,7 +33,7 @@ def run_etl(
     spark: SparkSession,
     source: DataFrame,
     steps: Sequence[Step],
-    table: str,
+    table: str | jdbc.JdbcTarget,
     process_date: str | None = None,
     allow_empty: bool = False,
     column: str = "process_date",
@@ -40,9 +41,13 @@ def run_etl(
     """Run source, steps and a per-date replace of ``table`` as one job.
 
     The date (``None`` means today in UTC) is validated once and stamped on
-    every row after the steps. Returns the number of rows written.
+    every row after the steps. ``table`` is a catalog table's name or a table in
+    a JDBC database. Returns the number of rows written.
     """
     date = resolve_run_date(process_date)
     batch = stamp_process_date(build(source, steps), date, column)
+    if isinstance(table, jdbc.JdbcTarget):
+        jdbc.ensure_jdbc_table(spark, table, batch.schema)
+        return jdbc.replace_jdbc_date(batch, table, date, allow_empty=allow_empty, column=column)
     parquet_table.ensure_table(spark, table, batch.schema, column)
     return parquet_table.replace_snapshot(batch, table, date, allow_empty=allow_empty, column=column)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["case_reports", "case_pages", "case_snapshots", "dag_runs", "task_runs"]
+TABLES = ["case_reports", "case_pages", "api_responses", "case_snapshots", "dag_runs", "task_runs"]
 
 
 def data_dir(scale: str) -> str:
