@@ -17,11 +17,12 @@ MOST_SYMBOLS = 256
 def _runs(base: np.ndarray, run_start: np.ndarray) -> np.ndarray:
     """``base`` followed by its predecessors within the same run of equal symbols, nearest first."""
     room = base - run_start[base]
-    if not room.any():
+    inside = np.flatnonzero(room)
+    if not len(inside):
         return base
-    steps = np.repeat(np.arange(len(base)), room + 1)
-    back = np.arange(len(steps)) - np.repeat(np.cumsum(room + 1) - room - 1, room + 1)
-    return (base[steps] - back)[np.argsort(back, kind="stable")]
+    room = room[inside]
+    back = np.arange(1, room.sum() + 1) - np.repeat(np.cumsum(room) - room, room)
+    return np.concatenate([base, (np.repeat(base[inside], room) - back)[np.argsort(back, kind="stable")]])
 
 
 def _induce(s: np.ndarray, size: int, lms: np.ndarray, run_start: np.ndarray) -> np.ndarray:
@@ -31,7 +32,7 @@ def _induce(s: np.ndarray, size: int, lms: np.ndarray, run_start: np.ndarray) ->
     lms, edges = lms[order], np.searchsorted(symbols[order], np.arange(size + 1))
     sizes = np.bincount(s, minlength=size)
     start = np.cumsum(sizes) - sizes
-    box = np.empty(len(s), np.int64)  # what each bucket has been sent so far
+    box = np.empty(len(s), run_start.dtype)  # what each bucket has been sent so far
 
     def send(entries: np.ndarray, symbol: int, upwards: bool) -> None:
         before = entries[entries > 0] - 1
@@ -40,11 +41,9 @@ def _induce(s: np.ndarray, size: int, lms: np.ndarray, run_start: np.ndarray) ->
         before, to = before[keep], to[keep]
         if len(to):
             order = np.argsort(to, kind="stable")
-            to, before = to[order], before[order]
-            first = np.append(0, np.flatnonzero(to[1:] != to[:-1]) + 1)
-            counts = np.diff(first, append=len(to))
-            box[np.arange(len(to)) + np.repeat(filled[to[first]] - first, counts)] = before
-            filled[to[first]] += counts
+            counts = np.bincount(to, minlength=size)
+            box[np.arange(len(to)) + (filled - np.cumsum(counts) + counts)[to[order]]] = before[order]
+            filled[:] += counts
 
     present = np.flatnonzero(sizes).tolist()
     larger: dict[int, np.ndarray] = {}
@@ -76,6 +75,8 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
     after = np.append(s, 0)[run_end + 1]
     is_s = (after > s) & (run_end < n - 1)
     lms = np.flatnonzero(is_s[1:] & ~is_s[:-1]) + 1
+    place = np.int32 if n < 2**31 else np.int64
+    lms, run_start = lms.astype(place), run_start.astype(place)
     if len(lms) > 1:
         order = _induce(s, size, lms, run_start)
         number = np.full(n, -1)
