@@ -25,7 +25,7 @@ LENGTH = 200
 #: The anchor is the smallest hash of this share of a string.
 GRAM_SHARE = 4
 #: Text of about so many bytes goes into one suffix array.
-SHARD_BYTES = 1_000_000
+SHARD_BYTES = 500_000
 #: An anchor with more distinct stretches than this is compared string by string instead.
 MOST_VARIANTS = 1000
 #: Ends a stretch inside a shard; no UTF-8 text holds this byte.
