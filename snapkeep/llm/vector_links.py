@@ -4,7 +4,7 @@ Unit vectors with cosine c lie sqrt(2 - 2c) apart. Every vector belongs to the
 cell of its nearest pivot and is also copied to each other cell whose border
 lies within that distance, so all links of a vector are found in its own cell.
 Equal vectors are worked once. A cell is compared in blocks of bounded size, and
-a block returns counts and one link per vector instead of all pairs.
+a block returns counts and one link per vector, on either side, instead of all pairs.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ def _compare(threshold: float):
         order = np.argsort(ids, kind="stable")
         same = np.searchsorted(ids[order], ids)  # a vector may stand on both sides
         root = local_roots(same[a], same[b], len(ids))
-        keep = left[links[left] > 0]
+        keep = np.unique(np.concatenate([a, b]))  # those on the right count no links here, but join the component
         return pa.table({"rep": ids[keep], "links": links[keep], "near": ids[order][root[same[keep]]]})
 
     return compare
@@ -124,12 +124,16 @@ def link_vectors(
     )
 
 
+def choose_pivots(distinct: DataFrame) -> np.ndarray:
+    """Some of the vectors, as rows of unit length."""
+    wanted = min(MOST_PIVOTS, max(1, math.isqrt(distinct.count()) // 4))
+    chosen = distinct.orderBy(F.xxhash64("rep")).limit(wanted).select("vector").toArrow().column("vector").combine_chunks()
+    return np.unique(unit_rows(chosen), axis=0)
+
+
 def _links_of_width(spark: SparkSession, distinct: DataFrame, threshold: float) -> DataFrame:
     """Links between distinct vectors of one length: partial counts and one neighbour each."""
-    n = distinct.count()
-    wanted = min(MOST_PIVOTS, max(1, math.isqrt(n) // 4))
-    chosen = distinct.orderBy(F.xxhash64("rep")).limit(wanted).select("vector").toArrow().column("vector").combine_chunks()
-    pivots = spark.sparkContext.broadcast(np.unique(unit_rows(chosen), axis=0))
+    pivots = spark.sparkContext.broadcast(choose_pivots(distinct))
     rows = distinct.select("rep", "copies", "label", "vector")
     schema = f"rep long, copies long, label {rows.schema['label'].dataType.simpleString()}, vector array<double>, cell int, home boolean"
     placed = stored(rows.mapInArrow(_place(pivots, threshold), schema), "cells")

@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 
 from snapkeep.llm import url_rules, vector_links
@@ -44,6 +46,14 @@ def test_vector_links_equal_those_of_all_pairs(spark, monkeypatch):
         assert (found[k]["n_links"], found[k]["component_id"], found[k]["kept"]) == (sum(i == k for i, _ in links), want[k], want[k] == k)
 
 
+def test_vector_chain_across_two_cells(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "choose_pivots", lambda distinct: np.eye(2))
+    # Vectors 10 degrees apart link; the border between the cells lies at 45 degrees.
+    rows = [(k, [math.cos(math.radians(x)), math.sin(math.radians(x))], 0) for k, x in ((1, 27), (3, 37), (2, 47))]
+    found = collected(vector_links.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")), "vec_id")
+    assert {k: (r["n_links"], r["component_id"], r["kept"]) for k, r in found.items()} == {1: (1, 1, True), 2: (1, 1, False), 3: (2, 1, False)}
+
+
 def test_pages_take_their_rule_or_that_of_an_alias(spark):
     canonical = '<html><LINK href="http://example.org/es/a" rel=canonical></html>'
     refresh = '<meta http-equiv="refresh" content="0; url=http://x.com/fr/b">'
