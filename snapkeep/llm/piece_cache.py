@@ -1,9 +1,10 @@
 """Encode texts with byte-level vocabularies, working each distinct word once.
 
-A text is cut at its single blanks: what follows such a blank is encoded alike
-wherever it stands, because the split pattern joins a blank only to what comes
-after it. Each task keeps the ids of the stretches it has met, so only new ones
-are split by the pattern and encoded.
+A text is cut before its blanks, except those with white space of any kind on
+both sides: the split pattern keeps a run of white space whole up to its last
+character, so only its ends are borders. What follows a cut is encoded alike
+wherever it stands. Each task keeps the ids of the stretches it has met, so only
+new ones are split by the pattern and encoded.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Bytes of text encoded together; the new words of all of them are worked at once.
 TOGETHER_BYTES = 1_000_000
 
-_SINGLE_BLANK = re.compile(r"(?<! ) (?! )")
+_INNER_BLANK = re.compile(r" (?=\s)(?<=\s )")
+_BORDER_BLANK = re.compile(r" (?:(?!\s)|(?<!\s ))")
 
 
 class _Memory(dict):
@@ -55,7 +57,7 @@ class PieceCache:
             if len(memory) > self.limit:
                 memory.clear()
         stretch, piece = self.stretches.__getitem__, self.pieces.__getitem__
-        cut = [_SINGLE_BLANK.split(t) if "  " in t else t.split(" ") for t in texts]
+        cut = [_BORDER_BLANK.split(t) if _INNER_BLANK.search(t) else t.split(" ") for t in texts]
         first = [self.split(c.pop(0)) for c in cut]
         for c in cut:
             deque(map(stretch, c), 0)

@@ -16,7 +16,8 @@ RANKS = os.path.join(FOLDER, bpe.RANK_FILE)
 def many_texts():
     draw = random.Random(1)
     parts = ["the", " ", "  ", "\n", "\t", "é", "ß", "'s", "'ll", "12", ".", "!!", "日本", "aaaa", "tion", " ", "🙂", "Wörter", "<|endoftext|>"]
-    return [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randint(1, 40))) for _ in range(600))]
+    mixed = ["a \u00a0 \u00a0 b", *("".join(draw.choices(["a", ".", " ", " ", "\u00a0", "\n"], k=20)) for _ in range(200))]
+    return [*ODD_TEXTS, *mixed, *("".join(draw.choices(parts, k=draw.randint(1, 40))) for _ in range(600))]
 
 
 def test_merge_replay_equals_the_library(spark):
