@@ -2,12 +2,18 @@
 
 Pages that redirect to each other, name the same canonical address or differ
 only in scheme, fragment, tracking parameters or a closing slash are aliases.
+Addresses named in a page's HTML may be relative to its own.
 Aliases form connected components; a page that no rule fits takes the decision
 of its component, in which an explicit allow outweighs a block.
 """
 
 from __future__ import annotations
 
+import re
+from html import unescape
+from html.entities import html5
+from urllib.parse import urljoin, urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +33,20 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"^(?s:.*?)://([^/?#]*)([^?#]*)"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+#: As in any attribute, ``&copy=`` and ``&copy2`` are text, not entities.
+_ENTITY = re.compile(r"&(#?\w++(?:;|(?!=)))")
+
+
+def named_address(page: str | None, target: str | None) -> str | None:
+    """The full address that a link's attribute names on a page; None without one."""
+    if not target:
+        return None
+    plain = _ENTITY.sub(lambda m: unescape(m[0]) if m[1][0] == "#" else html5.get(m[1], m[0]), target)
+    try:
+        full = urljoin(page or "", plain)
+        return full if urlsplit(full).scheme else None
+    except ValueError:  # no valid address, such as an open bracket in the host
+        return None
 
 
 def host_of(url: Column) -> Column:
@@ -67,9 +87,11 @@ def judge_pages(
     unique integer; other columns are ignored.
     """
     address = F.col("url")
-    named = lambda pattern: F.regexp_extract("html", pattern, 1)
-    claims = F.array(address, named(_CANONICAL), named(_REFRESH))
+    full = F.udf(named_address, "string", useArrow=True)
+    named = lambda pattern: full("url", F.regexp_extract("html", pattern, 1))
+    claims = F.array(address, "canonical", "refresh")
     source = pages.select(F.col(page_id).cast("long").alias("id"), F.col(url).alias("url"), F.col(html).alias("html"))
+    source = source.select("id", "url", named(_CANONICAL).alias("canonical"), named(_REFRESH).alias("refresh"))
     known = stored(
         source.select(
             "id",

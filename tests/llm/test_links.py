@@ -79,3 +79,22 @@ def test_pages_take_their_rule_or_that_of_an_alias(spark):
     alone = [r for r in rows if r[0] != 7]
     found = collected(url_rules.judge_pages(spark.createDataFrame(alone, "page_id long, url string, html string, host string"), url_rules.RULES), "page_id")
     assert [found[k]["verdict"] for k in (4, 5, 6)] == ["block"] * 3
+
+
+def test_pages_name_relative_and_escaped_addresses(spark):
+    canonical, refresh = '<link rel="canonical" href="%s">', '<meta http-equiv="refresh" content="0; url=%s">'
+    pages = [
+        ("http://a.com/x", canonical % "/de/a", "block"),
+        ("http://b.net/x", canonical % "//a.com/de/a", "block"),
+        ("http://a.com/de/sub/y", None, "block"),
+        ("http://a.com/z/1", refresh % "../de/b", "block"),
+        ("http://c.net/x", canonical % "/p?a=1&amp;b=2&copy=3", "block"),
+        ("http://c.net/p?b=2&copy=3&a=1", refresh % "http&#58;//a.com/de/c", "block"),
+        ("http://d.net/x", canonical % "/r?to=http://a.com/de/a", "allow"),
+        (None, canonical % "/r?to=http://a.com/de/a", "allow"),
+        ("http://e.net/x", canonical % "http://[a.com/de/a", "allow"),
+    ]
+    rows = [(k, *p[:2]) for k, p in enumerate(pages)]
+    found = collected(url_rules.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), url_rules.RULES), "page_id")
+    assert [found[k]["verdict"] for k in range(len(pages))] == [p[2] for p in pages]
+    assert found[0]["component"] == found[1]["component"] and found[4]["component"] == found[5]["component"]
