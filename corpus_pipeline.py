@@ -17,7 +17,7 @@ from snapkeep.tables import read
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents whose language can be told; the others have no letters."""
+    """Keep the documents that have letters, and predict the language where none is given."""
     return language.keep_known_language(docs)
 
 

@@ -190,16 +190,23 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def keep_known_language(documents: DataFrame) -> DataFrame:
-    """The documents, with all columns, whose predicted language is not ``und``.
+    """The documents that have a letter, with all columns; a NULL ``lang`` becomes the predicted one.
 
-    The model learns from the documents' own ``text`` and ``lang``. Every text that has
-    a letter stays, also where no language is labelled.
+    The model learns from the documents' own ``text`` and ``lang``. Where no language is
+    labelled, ``lang`` stays NULL. Rows are judged one by one, with or without an id.
     """
+    kept = documents.filter(has_letter(F.col("text")))
     model = fit_language_model(documents.filter(~held_out()))
     if model is None:
-        return documents.filter(has_letter(F.col("text")))
-    unknown = predict_language(documents, model).filter(F.col("lang_pred") == UNKNOWN).select("doc_id")
-    return documents.join(unknown, "doc_id", "left_anti").select(documents.columns)
+        return kept
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("string")
+    def predicted(texts: pa.Array) -> pa.Array:
+        blocks = text_blocks([pa.RecordBatch.from_arrays([texts], names=["text"])], "text")
+        return pa.array([code for _, data, bounds in blocks for code in shared.value.predict(data, bounds)[0]], pa.string())
+
+    return kept.withColumn("lang", F.coalesce("lang", predicted("text")))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

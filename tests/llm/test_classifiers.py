@@ -70,3 +70,12 @@ def test_missing_labels_give_no_model(spark):
     labels = spark.createDataFrame([(0, 1), (1, None), (2, 0), (None, 1)], "doc_id long, toxic int")
     assert toxicity.fit_toxicity_model(docs, labels) is None
     assert {r.score for r in toxicity.score_toxicity(docs, None).collect()} == {0.0}
+
+
+def test_missing_language_is_filled_with_the_prediction(spark):
+    english, german = "the house and the water of this morning ", "das Haus und der Fluss an diesem Morgen "
+    rows = [(k, (english, german)[k % 2] * 3, ("en", "de")[k % 2]) for k in range(60)]
+    rows += [(100, english, None), (101, german, None), (None, german, None), (102, german, "xx"), (None, "12 ...", None)]
+    found = language.keep_known_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    rest = [(r.doc_id, r.lang) for r in found.collect() if r.doc_id is None or r.doc_id >= 100]
+    assert sorted(rest, key=str) == [(100, "en"), (101, "de"), (102, "xx"), (None, "de")]
