@@ -127,8 +127,9 @@ def _encoded_spans(text: str) -> list[tuple[str, int, int]]:
         (_HEX_RUN, bytes.fromhex, lambda size: 2 * size),
     ):
         for run in runs.finditer(text):
-            places = [m.start() for m in _SYMBOL.finditer(run[0]) if m[1]]
-            data = decode("".join([run[0][k] for k in places]))
+            raw = run[0]
+            places = [m.start() for m in _SYMBOL.finditer(raw) if m[1]]
+            data = decode("".join([raw[k] for k in places]))
             if size := private_key_bytes(data):
                 end = run.start() + places[symbols_of(size) - 1] + 1
                 while text[end : end + 1] == "=":
