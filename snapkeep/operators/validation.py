@@ -94,6 +94,19 @@ def columns_at_fault(
     return F.array_compact(F.array(*[F.when(checks[c], F.lit(c)) for c in sorted(checks)]))
 
 
+#: What ``row_fault`` adds up.
+CAST_FAULT, LENGTH_FAULT = 1, 2
+
+
+def row_fault(
+    int_columns: Sequence[str], timestamp_columns: Sequence[str], text_columns: Sequence[str], limit_bytes: int
+) -> Column:
+    """0 for a row that loads; 1 where a strict cast fails, plus 2 where a text is over the limit."""
+    cast_bad = _any([int_cast_fails(c) for c in int_columns] + [timestamp_cast_fails(c) for c in timestamp_columns])
+    length_bad = _any([F.coalesce(utf8_bytes(c) > limit_bytes, F.lit(False)) for c in text_columns])
+    return F.when(cast_bad, CAST_FAULT).otherwise(0) + F.when(length_bad, LENGTH_FAULT).otherwise(0)
+
+
 def batch_summary(
     df: DataFrame,
     int_columns: Sequence[str],

@@ -17,7 +17,7 @@ from snapkeep.plans.extract_checks import EXTRACT_SUMMARY_SQL, clean_all_extract
 from snapkeep.sources import json_records, pages
 from snapkeep.targets import table as parquet_table
 from snapkeep.targets.jdbc import JdbcTarget
-from snapkeep.workspace import fresh_database
+from snapkeep.workspace import cut_lineage, fresh_database
 
 
 def page_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +128,9 @@ def load_from_api(spark: SparkSession, log: DataFrame, table: str | JdbcTarget)
     records = pages.chosen_records(log, S.SOURCE_FIELDS)
     complete = _complete_dates(log)
     landed = records.join(complete, "extract_date", "left_semi").select(*S.SOURCE_FIELDS, "extract_date")
-    report = load_extract_dates(spark, landed, table, materialize=True)
+    if isinstance(table, JdbcTarget):
+        landed = cut_lineage(landed)  # read again for each date
+    report = load_extract_dates(spark, landed, table)
     fetched = log.select("extract_date").distinct().join(complete.withColumn("complete", F.lit(True)), "extract_date", "left")
     for row in fetched.collect():
         report.setdefault(row[0], "empty extract" if row["complete"] else "an endpoint has no complete fetch")

@@ -7,7 +7,6 @@ code. ``load_cases`` wraps it in the idempotent per-date replace.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Callable, Mapping
 
@@ -25,10 +24,9 @@ from snapkeep.operators.transforms import (
     stamp_process_date,
 )
 from snapkeep.operators.snapshots import partition_dates
-from snapkeep.targets import jdbc
+from snapkeep.targets import jdbc, versions
 from snapkeep.targets import table as parquet_table
 from snapkeep.targets.table import EmptyBatchError
-from snapkeep.workspace import cut_lineage
 
 
 def extract_of(landed: DataFrame, extract_date: str) -> DataFrame:
@@ -64,26 +62,9 @@ def clean_cases(
     return conform(batch, S.SNAPSHOT_SCHEMA, S.SNAPSHOT_LIMITS, timestamp_format, passthrough=identity)
 
 
-ROWS_PER_FILE = 1_000_000
-
-
-def clean_landed(
-    raw: DataFrame,
-    dedup: bool = True,
-    date_column: str = S.EXTRACT_DATE,
-    rows_per_date: Mapping[str, int] | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
-) -> DataFrame:
+def clean_landed(raw: DataFrame, dedup: bool = True, date_column: str = S.EXTRACT_DATE) -> DataFrame:
     """``clean_cases`` for several extracts at once: each row's process date is
     its own extract date (which must be a real YYYY-MM-DD date).
-
-    With ``rows_per_date`` the cleaned rows are laid out for writing: each
-    date is split into about ``rows / rows_per_file`` groups by a hash of the
-    row and the rows are hash-partitioned on (date, group), so a large date
-    is spread over many tasks and each task writes about one file of one
-    date. The layout shuffle comes after the de-duplication, whose map-side
-    partial aggregate collapses repeated rows first: even one row repeated a
-    billion times never reaches a single task in full.
     """
     batch = dedup_rows(raw) if dedup else raw
     batch = drop_columns(batch, S.DROPPED_COLUMNS)
@@ -91,16 +72,16 @@ def clean_landed(
         S.PROCESS_DATE,
         fail_if(~is_calendar_date(date_column), f"{date_column} is not a YYYY-MM-DD date", F.col(date_column)),
     )
-    batch = conform(batch, S.SNAPSHOT_SCHEMA, S.SNAPSHOT_LIMITS)
-    if rows_per_date:
-        groups = {d: max(1, math.ceil(n / rows_per_file)) for d, n in rows_per_date.items()}
-        per_date = F.create_map(*[x for d, k in groups.items() for x in (F.lit(d), F.lit(k))])
-        salt = F.pmod(
-            F.xxhash64(*[F.col(c) for c in batch.columns]),
-            F.coalesce(per_date[F.col(S.PROCESS_DATE)], F.lit(1)),
-        )
-        batch = batch.repartition(sum(groups.values()), F.col(S.PROCESS_DATE), salt)
-    return batch
+    return conform(batch, S.SNAPSHOT_SCHEMA, S.SNAPSHOT_LIMITS)
+
+
+def gathered_by_date(batch: DataFrame) -> DataFrame:
+    """The rows laid out for writing: each date's together, so that it fills few files.
+
+    Adaptive execution sizes the tasks from what was shuffled: it splits a large date
+    over several and lets small ones share one. Repeated rows must be removed before.
+    """
+    return batch.hint("rebalance", S.PROCESS_DATE)
 
 
 def validate_extracts(raw: DataFrame, date_column: str = S.EXTRACT_DATE) -> DataFrame:
@@ -110,77 +91,85 @@ def validate_extracts(raw: DataFrame, date_column: str = S.EXTRACT_DATE) -> Data
     )
 
 
-def _failure_reason(row) -> str:
-    if row["n_rows"] == 0:
+def _failure_reason(n_rows: int, n_cast_errors: int, n_length_errors: int) -> str:
+    if n_rows == 0:
         return "empty extract"
     parts = []
-    if row["n_cast_errors"]:
-        parts.append(f"{row['n_cast_errors']} rows with values the strict casts reject")
-    if row["n_length_errors"]:
-        parts.append(f"{row['n_length_errors']} rows with text over {S.TEXT_LIMIT_BYTES} bytes")
+    if n_cast_errors:
+        parts.append(f"{n_cast_errors} rows with values the strict casts reject")
+    if n_length_errors:
+        parts.append(f"{n_length_errors} rows with text over {S.TEXT_LIMIT_BYTES} bytes")
     return "; ".join(parts)
 
 
+_CHECKED = (S.INT_COLUMNS, S.TIMESTAMP_COLUMNS, S.TEXT_COLUMNS, S.TEXT_LIMIT_BYTES)
+_FAULT = "_fault"
+
+
+def _invalid(date: str | None) -> str | None:
+    try:
+        validate_date_text(date)
+    except ValueError as exc:
+        return str(exc)
+    return None
+
+
 def load_extract_dates(
     spark: SparkSession,
     raw: DataFrame,
     table: str | jdbc.JdbcTarget,
     dates: list[str] | None = None,
     date_column: str = S.EXTRACT_DATE,
-    materialize: bool = False,
-    rows_per_file: int = ROWS_PER_FILE,
 ) -> dict[str, str]:
-    """Load several landed extracts, each under its own date, in one write.
-
-    First one pass counts, per date, rows and rows with errors (map-side
-    partial aggregates only; one row per date reaches the driver). The dates
-    that clean are then cleaned and written together by a dynamic partition
-    overwrite, which replaces exactly those dates; a failed date keeps its
-    old rows. The write shuffles once, on (date, layout group), sized from the
-    counted rows. ``materialize`` checkpoints an expensive input (such as
-    parsed JSON) to the shared folder so it is computed once. Rerunning gives
-    the same table. Returns each date's outcome: ``loaded`` or the reason.
-
-    In a JDBC table each date is swapped in a transaction of its own.
+    """Load several landed extracts, each under its own date, reading them once.
+
+    All rows are cleaned and written aside in one pass, those at fault in folders of
+    their own and without their values. The number of rows in each folder then shows
+    which dates clean; these are published, and a failed date keeps its old rows.
+    Rerunning gives the same table. Returns each date's outcome: ``loaded`` or the
+    reason, in which rows that repeat count once.
+
+    In a JDBC table each date is checked, then swapped in a transaction of its own.
     """
-    to_database = isinstance(table, jdbc.JdbcTarget)
-    if not to_database:
-        ensure_snapshot_table(spark, table)
     if dates is not None:
         raw = raw.filter(F.col(date_column).isin(list(dates)))
-    if materialize:
-        raw = cut_lineage(raw)
-    report: dict[str, str] = {}
-    good: dict[str, int] = {}
-    checks = validation.batch_errors(
-        raw, S.INT_COLUMNS, S.TIMESTAMP_COLUMNS, S.TEXT_COLUMNS, S.TEXT_LIMIT_BYTES, group_by=date_column
-    )
-    for row in checks.collect():
-        date = row[date_column]
-        try:
-            validate_date_text(date)
-        except ValueError as exc:
-            report[str(date)] = str(exc)
-            continue
-        if row["loads"]:
-            good[date] = row["n_rows"]
-            report[date] = "loaded"
-        else:
-            report[date] = _failure_reason(row)
+    load = _load_dates_jdbc if isinstance(table, jdbc.JdbcTarget) else _load_dates
+    report = load(spark, raw, table, date_column)
     for date in dates or []:
         report.setdefault(date, "no extract")
-    if to_database:
-        for date in good:
-            extract = raw.filter(F.col(date_column) == date)
-            report[date] = outcome_of(lambda rows=extract, d=date: load_cases_jdbc(spark, rows, table, d))
-    elif good:
-        batch = clean_landed(
-            raw.filter(F.col(date_column).isin(list(good))),
-            date_column=date_column,
-            rows_per_date=good,
-            rows_per_file=rows_per_file,
-        )
-        parquet_table.overwrite_dates(batch, table, sort_by=(S.PROCESS_DATE, "id_de_caso"))
+    return report
+
+
+def _load_dates(spark: SparkSession, raw: DataFrame, table: str, date_column: str) -> dict[str, str]:
+    ensure_snapshot_table(spark, table)
+    fault = F.when(is_calendar_date(date_column), validation.row_fault(*_CHECKED)).otherwise(-1)
+    judged = drop_columns(dedup_rows(raw).withColumn(_FAULT, fault), S.DROPPED_COLUMNS)
+    values = [F.when(F.col(_FAULT) == 0, F.col(c)).alias(c) for c in S.SNAPSHOT_COLUMNS if c != S.PROCESS_DATE]
+    date = F.nullif(F.col(date_column), F.lit("")).alias(S.PROCESS_DATE)
+    batch = conform(judged.select(*values, date, _FAULT), S.SNAPSHOT_SCHEMA, passthrough=[_FAULT])
+    batch = gathered_by_date(batch).sortWithinPartitions(S.PROCESS_DATE, _FAULT, "id_de_caso")
+    folder = versions.write_version(batch, table, and_by=_FAULT)
+
+    counts: dict[str | None, dict[int, int]] = {}
+    for (day, kind), rows in versions.written_rows(spark, table, folder, and_by=_FAULT).items():
+        counts.setdefault(day, {})[kind] = rows
+    report, clean = {}, {}
+    for day, rows in counts.items():
+        wrong = {flag: sum(n for kind, n in rows.items() if kind & flag) for flag in (validation.CAST_FAULT, validation.LENGTH_FAULT)}
+        report[str(day)] = _invalid(day) or _failure_reason(sum(rows.values()), *wrong.values()) or "loaded"
+        if report[str(day)] == "loaded":
+            clean[day] = f"{folder}/{versions.partition_folder(S.PROCESS_DATE, day)}/{_FAULT}=0"
+    versions.publish(spark, table, clean)
+    return report
+
+
+def _load_dates_jdbc(spark: SparkSession, raw: DataFrame, target: jdbc.JdbcTarget, date_column: str) -> dict[str, str]:
+    report = {}
+    for row in validation.batch_errors(raw, *_CHECKED, group_by=date_column).collect():
+        day = row[date_column]
+        reason = _invalid(day) or _failure_reason(row["n_rows"], row["n_cast_errors"], row["n_length_errors"])
+        extract = raw.filter(F.col(date_column) == day)
+        report[str(day)] = reason or outcome_of(lambda: load_cases_jdbc(spark, extract, target, day))
     return report
 
 

@@ -37,23 +37,14 @@ def salvage_extracts(spark: SparkSession, raw: DataFrame, table: str, quarantine
     is_bad = F.size(faults) > 0
     landed = raw.select(*S.LANDED_SCHEMA.names)
     counts = landed.filter(is_calendar_date(S.EXTRACT_DATE)).groupBy(S.EXTRACT_DATE)
-    counts = counts.agg(F.count_if(~is_bad).alias("good"), F.count_if(is_bad).alias("bad")).filter("bad > 0")
     held = set(partition_dates(spark, table))
-    failed = {r[S.EXTRACT_DATE]: r["good"] for r in counts.collect() if r[S.EXTRACT_DATE] not in held}
+    failed = [r[0] for r in counts.agg(F.max(is_bad).alias("bad")).filter("bad").collect() if r[0] not in held]
     if not failed:
         return {}
 
-    of_failed = landed.filter(F.col(S.EXTRACT_DATE).isin(list(failed)))
+    of_failed = landed.filter(F.col(S.EXTRACT_DATE).isin(failed))
     bad = dedup_rows(of_failed.filter(is_bad)).withColumn(FAULTS, faults)
-    parquet_table.overwrite_dates(bad, quarantine)
-    with_good = {date: n for date, n in failed.items() if n}
-    if with_good:
-        good = cases.clean_landed(of_failed.filter(~is_bad), rows_per_date=with_good)
-        parquet_table.overwrite_dates(good, table, sort_by=(S.PROCESS_DATE, "id_de_caso"))
-
-    report = {date: {"good": 0, "bad": 0} for date in failed}
-    for kind, name, column in (("good", table, S.PROCESS_DATE), ("bad", quarantine, S.EXTRACT_DATE)):
-        stored = parquet_table.read_table(spark, name).filter(F.col(column).isin(list(failed)))
-        for date, n in stored.groupBy(column).count().collect():
-            report[date][kind] = n
-    return report
+    set_aside = parquet_table.overwrite_dates(bad, quarantine)
+    good = cases.gathered_by_date(cases.clean_landed(of_failed.filter(~is_bad)))
+    loaded = parquet_table.overwrite_dates(good, table, sort_by=(S.PROCESS_DATE, "id_de_caso"))
+    return {date: {"good": loaded.get(date, 0), "bad": set_aside[date]} for date in failed}

@@ -1,11 +1,10 @@
 """The snapshot table as a Parquet catalog table partitioned by date.
 
-The table is created with the write option ``partitionOverwriteMode=dynamic``
-stored in its definition, so ``INSERT OVERWRITE`` replaces only the
-partitions present in the new rows, whatever the session's default. Spark
-writes the new files to a staging folder and swaps each partition at commit:
-a job that fails midway leaves the old partition in place. (A static
-partition overwrite would delete the old files before the job runs.)
+A reload writes its rows aside and then points the date's partition at them (see
+``targets.versions``), so a job that fails midway leaves the old rows in place and
+readers never see a mix. The table also carries the write option
+``partitionOverwriteMode=dynamic`` in its definition, so that a plain
+``INSERT OVERWRITE`` by other jobs replaces only the dates present in its rows.
 
 ``ALTER TABLE ... DROP PARTITION`` on a managed table removes the date's
 files as well as its catalog entry.
@@ -21,6 +20,7 @@ from pyspark.sql import types as T
 
 from snapkeep.functions.dates import validate_date_text
 from snapkeep.operators.transforms import require_value
+from snapkeep.targets import versions
 
 
 class EmptyBatchError(ValueError):
@@ -61,28 +61,23 @@ def delete_snapshot(
 ) -> None:
     """Remove one date's rows and files; other dates and NULL dates stay.
 
-    Deleting an absent date changes nothing.
+    Deleting an absent date changes nothing. The date's earlier loads can't be undone
+    afterwards; files of versions before the current one are left for you to remove
+    (see ``versions.unused_folders``).
     """
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_partition_spec(column, process_date)})")
+    versions.forget_loads(spark, table, process_date)
 
 
 def _table_columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
 
-def _check_dynamic(spark: SparkSession, table: str) -> None:
-    text = spark.sql(f"SHOW CREATE TABLE {table}").first()[0]
-    if "'partitionOverwriteMode' = 'dynamic'" not in text:
-        raise ValueError(
-            f"{table} was not created for per-date replacement; an overwrite "
-            "would replace every date. Create it with ensure_table."
-        )
-
-
 def append(df: DataFrame, table: str) -> None:
     """Append rows, matching the table's columns by name. Not idempotent."""
     spark = df.sparkSession
-    df.select(*_table_columns(spark, table)).write.insertInto(table)
+    rows = versions.no_empty_text(df, versions.partition_column(spark, table))
+    rows.select(*_table_columns(spark, table)).write.insertInto(table)
 
 
 def replace_snapshot(
@@ -95,42 +90,40 @@ def replace_snapshot(
 ) -> int:
     """Make ``process_date`` hold exactly ``df``'s rows; other dates are unchanged.
 
-    The new files are written before the old ones disappear, and a failing
+    The new rows are complete before the date is pointed at them, and a failing
     batch (a bad value, or a row of another date) leaves the date as it was.
     An empty batch raises ``EmptyBatchError`` and keeps the old rows, unless
     ``allow_empty`` is set, in which case the date is removed. Rows are counted
     with an observation during the write, not by a second pass. Returns the
-    number of rows written.
+    number of rows written. ``versions.undo_load`` brings the old rows back.
     """
     spark = df.sparkSession
     validate_date_text(process_date)
-    _check_dynamic(spark, table)
-    batch = require_value(df, column, process_date).select(*_table_columns(spark, table))
+    batch = require_value(df, column, process_date)
     if sort_by:
         batch = batch.sortWithinPartitions(*sort_by)
     seen = Observation(f"replace_{column}")
-    batch = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
-    batch.write.insertInto(table, overwrite=True)
+    folder = versions.write_version(batch.observe(seen, F.count(F.lit(1)).alias("rows")), table)
     rows = seen.get["rows"]
-    if rows == 0:
-        if not allow_empty:
-            raise EmptyBatchError(f"batch for {process_date} is empty; {table} unchanged")
-        delete_snapshot(spark, table, process_date, column)
+    if rows == 0 and not allow_empty:
+        raise EmptyBatchError(f"batch for {process_date} is empty; {table} unchanged")
+    versions.publish(spark, table, {process_date: f"{folder}/{versions.partition_folder(column, process_date)}" if rows else None})
     return rows
 
 
-def overwrite_dates(df: DataFrame, table: str, sort_by: Sequence[str] = ()) -> None:
-    """Replace every date present in ``df`` with its rows, in one dynamic overwrite.
+def overwrite_dates(df: DataFrame, table: str, sort_by: Sequence[str] = ()) -> dict[str | None, int]:
+    """Replace every date present in ``df`` with its rows, all written in one pass.
 
-    Dates absent from ``df`` are untouched. Each date is swapped in at
-    commit; a failing job leaves every date as it was.
+    Dates absent from ``df`` are untouched. Each date is swapped in by itself once all
+    rows are written; a failing job leaves every date as it was. Returns the number of
+    rows by date.
     """
     spark = df.sparkSession
-    _check_dynamic(spark, table)
-    batch = df.select(*_table_columns(spark, table))
-    if sort_by:
-        batch = batch.sortWithinPartitions(*sort_by)
-    batch.write.insertInto(table, overwrite=True)
+    column = versions.partition_column(spark, table)
+    folder = versions.write_version(df.sortWithinPartitions(*sort_by) if sort_by else df, table)
+    rows = versions.written_rows(spark, table, folder)
+    versions.publish(spark, table, {v: f"{folder}/{versions.partition_folder(column, v)}" for v in rows})
+    return rows
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:

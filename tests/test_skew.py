@@ -6,7 +6,7 @@ import random
 import pandas as pd
 
 from snapkeep.operators.snapshots import snapshot_changes
-from snapkeep.plans.cases import clean_landed
+from snapkeep.plans.cases import clean_landed, gathered_by_date
 from snapkeep.schemas import LANDED_SCHEMA
 
 
@@ -20,7 +20,7 @@ def test_hot_copies_collapse_before_the_layout_shuffle(spark):
     hot = _landed_row("1", "2023-07-20", sexo="F")
     rows = [hot] * 5000 + [_landed_row(str(i), "2023-07-21") for i in range(2, 50)]
     raw = spark.createDataFrame(rows, LANDED_SCHEMA).repartition(4)
-    cleaned = clean_landed(raw, rows_per_date={"2023-07-20": 5000, "2023-07-21": 48}, rows_per_file=10)
+    cleaned = gathered_by_date(clean_landed(raw))
     assert cleaned.count() == 49
     plan = cleaned._jdf.queryExecution().executedPlan().toString().splitlines()
     first_dedup_exchange = max(i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line)

@@ -77,12 +77,13 @@ def test_parquet_delete_keeps_null_and_malformed_dates(spark):
         parquet_table.delete_snapshot(spark, table, "2023-7-3")
 
 
-def test_replace_refuses_table_without_dynamic_option(spark):
-    db = fresh_database(spark, "plain")
-    spark.sql(f"CREATE TABLE {db}.t (id_de_caso int, sexo string, process_date string) USING parquet "
+def test_replace_works_on_any_table_partitioned_by_date(spark):
+    table = f"{fresh_database(spark, 'plain')}.t"
+    spark.sql(f"CREATE TABLE {table} (id_de_caso int, sexo string, process_date string) USING parquet "
               "PARTITIONED BY (process_date)")
-    with pytest.raises(ValueError):
-        parquet_table.replace_snapshot(batch(spark, [1], D1), f"{db}.t", D1)
+    parquet_table.append(batch(spark, [1], D1).unionByName(batch(spark, [2], D2)), table)
+    parquet_table.replace_snapshot(batch(spark, [3], D1), table, D1)
+    assert state(parquet_table.read_table(spark, table)) == {D1: [3], D2: [2]}
 
 
 def derby():
