@@ -1,12 +1,11 @@
 """Ingesting the case API's page log as a stream.
 
-Page rows arrive in any order, some twice. Each micro-batch merges its rows
-into a keyed page table (one row per page_id, so a copy counts once and a
-replay adds nothing; it is partitioned by extract date, so a merge and the
-recomputation read only the dates a batch touches), then recomputes the chosen complete fetch of every
-(endpoint, extract date) it touched from all pages stored so far, and
-replaces those pairs' records. A fetch counts only once complete, and a
-later complete fetch replaces the records of an earlier one.
+Page rows arrive in any order, some twice. Each micro-batch appends its rows to a
+page table partitioned by extract date, where rows of one page_id count once, so a
+replay changes nothing. It then chooses anew the complete fetch of every (endpoint,
+extract date) it touched, from all pages stored so far, and replaces those pairs'
+records. A fetch counts only once complete, and a later complete fetch replaces the
+records of an earlier one.
 """
 
 from __future__ import annotations
@@ -17,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapkeep import schemas as S
 from snapkeep.sources.pages import chosen_records
-from snapkeep.targets import keyed
+from snapkeep.targets import table as parquet_table
+from snapkeep.targets.versions import sql_text
 
 RECORD_COLUMNS = ["endpoint", "extract_date", "fetch_id", "position"] + S.SOURCE_FIELDS
 
@@ -27,15 +27,11 @@ def page_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> D
     return spark.readStream.schema(S.CASE_PAGES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def start_page_stream(
     spark: SparkSession, pages: DataFrame, page_table: str, record_table: str, checkpoint: str
 ) -> StreamingQuery:
     """Keep ``record_table`` at the records of each pair's chosen fetch."""
-    keyed.ensure_keyed_table(spark, page_table, S.CASE_PAGES_SCHEMA, partition_by="extract_date")
+    parquet_table.ensure_table(spark, page_table, S.CASE_PAGES_SCHEMA, "extract_date")
     cols = ", ".join(
         ["endpoint string", "extract_date string", "fetch_id bigint", "position bigint"]
         + [f"`{c}` string" for c in S.SOURCE_FIELDS]
@@ -47,11 +43,11 @@ def start_page_stream(
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        keyed.upsert_latest(batch, page_table, "page_id", "fetched_at")
+        parquet_table.append(batch, page_table)
         pairs = batch.select("endpoint", "extract_date").distinct()
         dates = [r[0] for r in pairs.select("extract_date").distinct().collect()]
         stored = (
-            keyed.read_keyed(session, page_table)
+            parquet_table.read_table(session, page_table)
             .filter(F.col("extract_date").isin(dates))
             .join(pairs, ["endpoint", "extract_date"], "left_semi")
             .select(*S.CASE_PAGES_SCHEMA.names)
@@ -62,7 +58,7 @@ def start_page_stream(
         for row in pairs.join(loaded, ["endpoint", "extract_date"], "left_anti").collect():
             session.sql(
                 f"ALTER TABLE {record_table} DROP IF EXISTS PARTITION "
-                f"(extract_date = {_sql_text(row['extract_date'])}, endpoint = {_sql_text(row['endpoint'])})"
+                f"(extract_date = {sql_text(row['extract_date'])}, endpoint = {sql_text(row['endpoint'])})"
             )
 
     return pages.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint).start()

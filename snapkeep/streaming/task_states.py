@@ -1,12 +1,14 @@
 """Current task states and the delay alert, maintained as the task log streams in.
 
-State lives in the keyed table itself (one row per task try, bucketed by
-key); each micro-batch merges its rows with ``keyed.upsert_latest``, so a
-late row never overwrites a newer one and a replayed batch changes nothing.
+The states are a keyed table: each micro-batch is appended to it and merged when the
+table is read, so a late row never overwrites a newer one and a replayed batch
+changes nothing. Run ``keyed.compact`` on it from time to time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,20 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from snapkeep import schemas as S
 from snapkeep.operators.runs import DEFAULT_THRESHOLD_S, overdue_tasks, zoneless
 from snapkeep.targets import keyed
-from snapkeep.workspace import cut_lineage
-
-ALERT_COLUMNS = [
-    "task_run_id",
-    "dag_run_id",
-    "dag_id",
-    "task_id",
-    "try_number",
-    "state",
-    "start_date",
-    "end_date",
-    "elapsed_s",
-    "still_running",
-]
 
 
 def task_log_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -39,139 +27,79 @@ def task_log_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
     )
 
 
+def ensure_state_table(spark: SparkSession, table: str) -> bool:
+    """Create the table of task states, keyed by try, if it is absent."""
+    return keyed.ensure_keyed_table(spark, table, S.TASK_RUNS_SCHEMA, "task_run_id", "updated_at")
+
+
 def start_state_stream(
     spark: SparkSession, log: DataFrame, table: str, checkpoint: str
 ) -> StreamingQuery:
     """Keep ``table`` (a keyed table, created if absent) at each try's latest row."""
-    keyed.ensure_keyed_table(spark, table, S.TASK_RUNS_SCHEMA)
+    ensure_state_table(spark, table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert_latest(batch, table, "task_run_id", "updated_at")
+        keyed.upsert(batch, table)
 
     return log.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).start()
 
 
-ALERT_DDL = (
-    "task_run_id bigint, dag_run_id bigint, dag_id string, task_id string, try_number int, "
-    "state string, start_date timestamp_ntz, end_date timestamp_ntz, elapsed_s double, "
-    "still_running boolean"
-)
-
-
-def _ensure_alert_tables(
-    spark: SparkSession, alerts: str, finished: str, running: str, alert_log: str, open_tries: str, clock: str
-) -> None:
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {finished} ({ALERT_DDL}, `{keyed.BUCKET}` int) USING parquet "
-        f"OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY (`{keyed.BUCKET}`)"
-    )
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {running} ({ALERT_DDL}) USING parquet")
-    names = ", ".join(ALERT_COLUMNS)
-    spark.sql(
-        f"CREATE VIEW IF NOT EXISTS {alerts} AS SELECT {names} FROM {finished} WHERE task_run_id IS NOT NULL "
-        f"UNION ALL SELECT {names} FROM {running}"
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {alert_log} (task_run_id bigint, raised_as_of timestamp_ntz, "
-        "elapsed_s double) USING parquet"
-    )
-    state_cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in S.TASK_RUNS_SCHEMA.fields)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {open_tries} ({state_cols}, `{keyed.BUCKET}` int) USING parquet "
-        f"OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY (`{keyed.BUCKET}`)"
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {clock} (as_of timestamp_ntz, batch_id bigint) USING parquet "
-        "OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY (batch_id)"
-    )
-
-
-def _bucket_markers(session: SparkSession, buckets: list, fields) -> DataFrame:
-    """One all-NULL row per bucket, so an overwrite empties a bucket that has no rows left."""
-    marker = session.createDataFrame([(b,) for b in buckets], f"`{keyed.BUCKET}` int")
-    return marker.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields], keyed.BUCKET)
+def current_alerts(spark: SparkSession, states: str, threshold_s: float = DEFAULT_THRESHOLD_S) -> DataFrame:
+    """The tries overdue as of the latest change in ``states``; an alert that later rows contradict is gone."""
+    as_of = keyed.read_log(spark, states).agg(F.max("updated_at")).first()[0]
+    return overdue_tasks(keyed.read_keyed(spark, states), as_of or dt.datetime.min, threshold_s)
 
 
 def start_alert_stream(
     spark: SparkSession,
     log: DataFrame,
     states: str,
-    alerts: str,
     alert_log: str,
     checkpoint: str,
     threshold_s: float = DEFAULT_THRESHOLD_S,
 ) -> StreamingQuery:
-    """Delay alerts over the streaming task log, judged as of the latest change seen.
-
-    Each micro-batch merges its rows into the keyed ``states`` table (only
-    the buckets it touches), rebuilds those buckets of a small table of the
-    tries still running, and advances a clock (the greatest ``updated_at``
-    seen, one idempotent row per batch). An alert of a finished try is final
-    until a newer row of that try arrives, so finished alerts live in
-    ``{alerts}_finished``, partitioned by key bucket, and a batch rewrites
-    only the buckets it touched. Running tries grow older as the clock moves,
-    so all of them are re-judged each batch into ``{alerts}_running``, a
-    table as small as the set of running tries. ``alerts`` is a view of both:
-    the tries overdue now, so an alert that later rows contradict
-    disappears from it. ``alert_log`` records each try's first alert once,
-    and a replayed batch finds its alerts already logged. The work per batch
-    grows with the batch and the running tries, not with the whole log or
-    with the alerts raised so far.
+    """Raise each try's delay alert once, in ``alert_log``, judged as of the latest change seen.
+
+    A micro-batch appends its rows to ``states`` and moves a clock, the greatest
+    ``updated_at`` so far. Only two kinds of tries can have become overdue by that:
+    those that started when a row of the batch says, and those whose time ran out
+    between the old clock and the new one. Both are ranges of start dates, so the scan
+    of ``states`` skips whatever lies outside them. All rows of a try that name its
+    start must name the same one. ``current_alerts`` gives the tries overdue now.
     """
-    keyed.ensure_keyed_table(spark, states, S.TASK_RUNS_SCHEMA)
-    finished = f"{alerts}_finished"
-    running_alerts = f"{alerts}_running"
-    open_tries = f"{alerts}_open_tries"
-    clock = f"{alerts}_clock"
-    _ensure_alert_tables(spark, alerts, finished, running_alerts, alert_log, open_tries, clock)
-    alert_fields = [f for f in spark.table(finished).schema.fields if f.name != keyed.BUCKET]
+    clock = f"{alert_log}_clock"
+    ensure_state_table(spark, states)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {alert_log} (task_run_id bigint, raised_as_of timestamp_ntz, "
+        "elapsed_s double) USING parquet"
+    )
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {clock} (as_of timestamp_ntz, batch_id bigint) USING parquet "
+        "OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY (batch_id)"
+    )
+    allowed = dt.timedelta(seconds=threshold_s)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        merged, touched = keyed.upsert_latest(batch, states, "task_run_id", "updated_at")
-        if merged is None:
+        latest, first_start, last_start = batch.agg(F.max("updated_at"), F.min("start_date"), F.max("start_date")).first()
+        if latest is None:
             return
-        buckets = keyed.bucket_count(session, states)
-        still_open = merged.filter(F.col("end_date").isNull())
-        still_open.unionByName(_bucket_markers(session, touched, S.TASK_RUNS_SCHEMA.fields)).write.insertInto(
-            open_tries, overwrite=True
-        )
-        batch_max = batch.agg(F.max("updated_at")).first()[0]
-        session.createDataFrame([(batch_max, batch_id)], "as_of timestamp_ntz, batch_id bigint").write.insertInto(
-            clock, overwrite=True
-        )
+        keyed.upsert(batch, states)
         session.catalog.refreshTable(clock)
-        as_of = session.table(clock).agg(F.max("as_of")).first()[0]
-        keys = batch.select("task_run_id").distinct()
-
-        ended = merged.join(keys, "task_run_id", "left_semi").filter(F.col("end_date").isNotNull())
-        judged_ended = cut_lineage(
-            overdue_tasks(ended.drop(keyed.BUCKET), as_of, threshold_s)
-            .select(*ALERT_COLUMNS)
-            .withColumn(keyed.BUCKET, keyed.bucket_of(["task_run_id"], buckets))
-        )
-        session.catalog.refreshTable(finished)
-        kept = (
-            session.table(finished)
-            .filter(F.col(keyed.BUCKET).isin(touched) & F.col("task_run_id").isNotNull())
-            .join(keys, "task_run_id", "left_anti")
-        )
-        rebuilt = kept.unionByName(judged_ended).unionByName(_bucket_markers(session, touched, alert_fields))
-        cut_lineage(rebuilt).write.insertInto(finished, overwrite=True)
-
-        session.catalog.refreshTable(open_tries)
-        running = session.table(open_tries).filter(F.col("task_run_id").isNotNull()).drop(keyed.BUCKET)
-        judged_running = cut_lineage(overdue_tasks(running, as_of, threshold_s).select(*ALERT_COLUMNS))
-        judged_running.write.insertInto(running_alerts, overwrite=True)
-
+        before = session.table(clock).filter(F.col("batch_id") < batch_id).agg(F.max("as_of")).first()[0]
+        as_of = max(latest, before or latest)
+        now = session.createDataFrame([(as_of, batch_id)], "as_of timestamp_ntz, batch_id bigint")
+        now.write.insertInto(clock, overwrite=True)
+
+        started = F.col("start_date")
+        at_risk = started <= zoneless(as_of - allowed)
+        if before is not None:
+            at_risk = at_risk & (started >= zoneless(before - allowed))
+        if first_start is not None:
+            at_risk = at_risk | started.between(zoneless(first_start), zoneless(last_start))
+        overdue = overdue_tasks(keyed.read_log(session, states).filter(at_risk), as_of, threshold_s)
         session.catalog.refreshTable(alert_log)
-        raised = (
-            judged_ended.drop(keyed.BUCKET)
-            .unionByName(judged_running)
-            .join(session.table(alert_log).select("task_run_id"), "task_run_id", "left_anti")
-        )
-        raised.select(
-            "task_run_id", zoneless(as_of).alias("raised_as_of"), "elapsed_s"
-        ).write.insertInto(alert_log)
+        raised = overdue.join(session.table(alert_log), "task_run_id", "left_anti")
+        raised.select("task_run_id", zoneless(as_of).alias("raised_as_of"), "elapsed_s").write.insertInto(alert_log)
 
     return log.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint).start()

@@ -1,19 +1,14 @@
-"""A keyed table of current rows, maintained by upsert.
-
-The table is partitioned either by a hash bucket of the key or by a column
-the caller names (one that never changes for a key, such as a date). An
-upsert reads only the partitions its new rows fall in, keeps the latest row
-per key (an older row never replaces a newer one), and overwrites just those
-partitions with a dynamic partition overwrite; untouched partitions are never
-read or rewritten. The merged rows are checkpointed to the shared folder
-before the overwrite, so the write does not read the partitions it replaces.
-
-The touched partition values are collected to the driver to prune the read
-statically: with hash buckets their number is bounded by the bucket count.
+"""A keyed table of current rows, kept as a log that is merged when read.
+
+New rows are appended as a part of their own, so a small batch writes about its own
+size and never reads what is stored. ``read_keyed`` gives the latest row per key: an
+older row never replaces a newer one, and rows that arrive twice count once.
+``compact`` is a separate job that merges the parts, so that reads stay fast.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,101 +16,70 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapkeep.operators.runs import latest_per_key
-from snapkeep.workspace import cut_lineage
-
-BUCKET = "key_bucket"
-_BUCKETS_PROPERTY = "snapkeep.key_buckets"
-_PARTITION_PROPERTY = "snapkeep.partition_column"
-
 
-def _ddl(fields) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+PART = "log_part"
+_MERGED = "merged"
 
 
-def ensure_keyed_table(
-    spark: SparkSession,
-    table: str,
-    schema: T.StructType,
-    buckets: int = 64,
-    partition_by: str | None = None,
-) -> bool:
-    """Create the keyed table if absent.
-
-    Without ``partition_by`` it gets a ``key_bucket`` column (``buckets``
-    hash buckets of the key) as its partition column; with it, that column
-    of ``schema`` partitions the table. Returns True if created.
-    """
+def ensure_keyed_table(spark: SparkSession, table: str, schema: T.StructType, key: str | Sequence[str], order_by: str) -> bool:
+    """Create the table if absent. Per ``key`` the row with the latest ``order_by`` counts. Returns True if created."""
     if spark.catalog.tableExists(table):
         return False
-    if partition_by is None:
-        columns = f"{_ddl(schema.fields)}, `{BUCKET}` int"
-        part, prop = BUCKET, f"'{_BUCKETS_PROPERTY}' = '{int(buckets)}'"
-    else:
-        columns = _ddl(schema.fields)
-        part, prop = partition_by, f"'{_PARTITION_PROPERTY}' = '{partition_by}'"
+    keys = [key] if isinstance(key, str) else list(key)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(
-        f"CREATE TABLE {table} ({columns}) USING parquet "
-        f"OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY (`{part}`) TBLPROPERTIES ({prop})"
+        f"CREATE TABLE {table} ({columns}, `{PART}` string) USING parquet PARTITIONED BY (`{PART}`) "
+        f"TBLPROPERTIES ('snapkeep.key' = '{','.join(keys)}', 'snapkeep.order_by' = '{order_by}')"
     )
     return True
 
 
-def _layout(spark: SparkSession, table: str) -> tuple[str, int | None]:
-    props = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    if _BUCKETS_PROPERTY in props:
-        return BUCKET, int(props[_BUCKETS_PROPERTY])
-    if _PARTITION_PROPERTY in props:
-        return props[_PARTITION_PROPERTY], None
-    raise ValueError(f"{table} is not a keyed table")
+def _parts(spark: SparkSession, table: str) -> list[str]:
+    spark.catalog.refreshTable(table)
+    return [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
 
 
-def bucket_of(key: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+def _append(rows: DataFrame, table: str, kind: str) -> None:
+    rows = rows.withColumn(PART, F.lit(f"{kind}-{uuid.uuid4().hex}"))
+    rows.select(*rows.sparkSession.table(table).columns).write.insertInto(table)
 
 
-def upsert_latest(
-    updates: DataFrame, table: str, key: str | Sequence[str], order_by: str
-) -> tuple[DataFrame | None, list]:
-    """Merge ``updates`` into the keyed table: per key, the row with the latest
-    ``order_by`` wins, whether it was stored or new. New keys are inserted.
-
-    Returns the new content of the touched partitions (checkpointed, with
-    the partition column) and the touched partition values; ``(None, [])``
-    when ``updates`` is empty.
-    """
-    spark = updates.sparkSession
-    keys = [key] if isinstance(key, str) else list(key)
-    part, buckets = _layout(spark, table)
-    columns = spark.table(table).columns
-    data_columns = [c for c in columns if c != BUCKET]
-    new = updates.select(*data_columns)
-    if buckets is not None:
-        new = new.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = [r[0] for r in new.select(part).distinct().collect()]
-    if not touched:
-        return None, []
-    in_touched = F.col(part).isin([t for t in touched if t is not None])
-    if None in touched:
-        in_touched = in_touched | F.col(part).isNull()
-    spark.catalog.refreshTable(table)
-    stored = spark.table(table).filter(in_touched)
-    merged = latest_per_key(stored.unionByName(new), keys + ([BUCKET] if buckets is not None else []), order_by)
-    merged = cut_lineage(merged.select(*columns))
-    merged.write.insertInto(table, overwrite=True)
-    return merged, touched
+def upsert(rows: DataFrame, table: str) -> None:
+    """Merge rows into the table, matched by column name. Merging the same rows again changes nothing."""
+    _append(rows, table, "added")
 
 
-def bucket_count(spark: SparkSession, table: str) -> int | None:
-    """The number of key buckets of a bucketed keyed table (None if it is partitioned by a column)."""
-    return _layout(spark, table)[1]
+def _latest(spark: SparkSession, table: str, parts: list[str]) -> DataFrame:
+    settings = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    rows = spark.table(table).filter(F.col(PART).isin(parts)).drop(PART)
+    if len(parts) == 1 and parts[0].startswith(_MERGED):
+        return rows
+    return latest_per_key(rows, settings["snapkeep.key"].split(","), settings["snapkeep.order_by"])
 
 
-def partition_column(spark: SparkSession, table: str) -> str:
-    """The column that partitions a keyed table."""
-    return _layout(spark, table)[0]
+def read_keyed(spark: SparkSession, table: str) -> DataFrame:
+    """The latest row of each key, as of now."""
+    return _latest(spark, table, _parts(spark, table))
 
 
-def read_keyed(spark: SparkSession, table: str) -> DataFrame:
-    """The table's current rows, without the bucket column."""
+def read_log(spark: SparkSession, table: str) -> DataFrame:
+    """The stored rows, of which several may belong to one key."""
     spark.catalog.refreshTable(table)
-    return spark.table(table).drop(BUCKET)
+    return spark.table(table).drop(PART)
+
+
+def compact(spark: SparkSession, table: str, whole: bool = True) -> int:
+    """Merge the table's parts into one with a single row per key; returns how many were merged.
+
+    ``whole=False`` merges only what was added since the last time and leaves the large
+    merged parts alone. The new part is complete before the old ones are dropped, so a
+    stop at any point costs nothing but space, and rows may be merged in meanwhile. A
+    query that began before may fail on the dropped files and then has to be repeated.
+    """
+    parts = [p for p in _parts(spark, table) if whole or not p.startswith(_MERGED)]
+    if len(parts) < 2:
+        return 0
+    _append(_latest(spark, table, parts), table, _MERGED)
+    old = ", ".join(f"PARTITION (`{PART}` = '{p}')" for p in parts)
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {old}")
+    return len(parts)

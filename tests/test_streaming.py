@@ -66,11 +66,11 @@ def test_state_and_alert_streams_with_late_rows_and_a_restart(spark):
     _run_pieces(
         spark, pieces, S.TASK_RUNS_SCHEMA, landing2,
         lambda: task_states.start_alert_stream(
-            spark, task_states.task_log_stream(spark, landing2), f"{db}.a_states", f"{db}.alerts",
-            f"{db}.alert_log", f"{landing2}-checkpoint",
+            spark, task_states.task_log_stream(spark, landing2), f"{db}.a_states", f"{db}.alert_log",
+            f"{landing2}-checkpoint",
         ),
     )
-    alerts = {r.task_run_id: (r.elapsed_s, r.still_running) for r in parquet_table.read_table(spark, f"{db}.alerts").collect()}
+    alerts = {r.task_run_id: (r.elapsed_s, r.still_running) for r in task_states.current_alerts(spark, f"{db}.a_states").collect()}
     assert alerts == {1: (1200.0, False)}
     logged = [r.task_run_id for r in parquet_table.read_table(spark, f"{db}.alert_log").collect()]
     assert sorted(logged) == [1, 2]

@@ -126,15 +126,28 @@ def test_jdbc_date_is_bound_not_pasted(spark):
     assert jdbc.read_jdbc(spark, target).count() == 1
 
 
-def test_keyed_upsert_keeps_latest(spark):
+def test_keyed_upsert_keeps_latest_and_writes_only_the_batch(spark):
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType()),
                            T.StructField("at", T.LongType())])
     table = f"{fresh_database(spark, 'keyed')}.t"
-    keyed.ensure_keyed_table(spark, table, schema, buckets=4)
-    keyed.upsert_latest(spark.createDataFrame([(1, "new", 5), (2, "b", 1)], schema), table, "k", "at")
-    keyed.upsert_latest(spark.createDataFrame([(1, "old", 3), (3, "c", 1), (2, "b2", 2)], schema), table, "k", "at")
-    got = sorted(tuple(r) for r in keyed.read_keyed(spark, table).collect())
-    assert got == [(1, "new", 5), (2, "b2", 2), (3, "c", 1)]
+    keyed.ensure_keyed_table(spark, table, schema, "k", "at")
+    read = lambda: sorted(tuple(r) for r in keyed.read_keyed(spark, table).collect())
+    late = spark.createDataFrame([(1, "old", 3), (3, "c", 1), (2, "b2", 2)], schema)
+    keyed.upsert(spark.createDataFrame([(1, "new", 5), (2, "b", 1)] + [(k, "x", 0) for k in range(10, 1000)], schema), table)
+    keyed.upsert(late, table)
+    keyed.upsert(late.select("at", "k", "v"), table)
+    expected = [(1, "new", 5), (2, "b2", 2), (3, "c", 1)] + [(k, "x", 0) for k in range(10, 1000)]
+    assert read() == expected
+    sizes = [r[0] for r in spark.table(table).groupBy(keyed.PART).count().select("count").collect()]
+    assert sorted(sizes) == [3, 3, 992]
+
+    assert keyed.compact(spark, table, whole=False) == 3 and read() == expected
+    assert keyed.read_log(spark, table).count() == 993
+    keyed.upsert(spark.createDataFrame([(3, "d", 9)], schema), table)
+    keyed.upsert(spark.createDataFrame([(1, "older", 4)], schema), table)
+    expected[2] = (3, "d", 9)
+    assert keyed.compact(spark, table, whole=False) == 2 and read() == expected
+    assert keyed.compact(spark, table) == 2 and keyed.compact(spark, table) == 0 and read() == expected
 
 
 def test_jdbc_distinct_move_drops_rows_staged_twice(spark):
