@@ -24,19 +24,28 @@ _RECORD_TEXTS = T.ArrayType(T.StringType())
 
 def record_texts(body: Column) -> Column:
     """The JSON text of each element of a JSON array body; NULL if not an array."""
-    is_array = F.coalesce(body.rlike(r"^\s*\["), F.lit(False))
-    return F.when(is_array, F.from_json(numbers_as_text(body), _RECORD_TEXTS))
+    return F.when(is_json_array(body), F.from_json(numbers_as_text(body), _RECORD_TEXTS))
+
+
+def holds_records(body: Column) -> Column:
+    """True for a JSON array of which every element is an object, not text that reads like one."""
+    objects = F.try_variant_get(F.try_parse_json(body), "$", "array<map<string,variant>>")
+    return is_json_array(body) & F.coalesce(F.forall(objects, lambda record: record.isNotNull()), F.lit(False))
 
 
 def record_count(body: Column) -> Column:
     """Number of elements of a JSON array body; NULL when it is not an array."""
-    return F.when(F.coalesce(body.rlike(r"^\s*\["), F.lit(False)), F.json_array_length(body))
+    return F.when(is_json_array(body), F.json_array_length(body))
 
 
 def string_fields(record: Column, fields: Sequence[str]) -> Column:
-    """A struct of ``fields`` read as text from one JSON object's text."""
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    return F.from_json(record, schema)
+    """A struct of ``fields`` read as text from one JSON object's text.
+
+    Names that differ only in case can't stand in one struct; they give a map.
+    """
+    if len({f.lower() for f in fields}) < len(fields):
+        return F.from_json(record, T.MapType(T.StringType(), T.StringType()))
+    return F.from_json(record, T.StructType([T.StructField(f, T.StringType()) for f in fields]))
 
 
 def explode_records(
@@ -55,23 +64,14 @@ def explode_records(
     """
     texts = record_texts(F.col(body))
     if strict:
-        texts = fail_if(~is_json_array(F.col(body)), "a page body is not a JSON array", texts)
-    exploded = pages.select(*keep, *( [position_offset.alias("_offset")] if position_offset is not None else []),
-                            F.posexplode(texts).alias("_pos", "_text"))
-    is_object = F.json_object_keys(F.col("_text")).isNotNull()
-    text = F.col("_text")
-    if strict:
-        text = fail_if(~is_object, "a page element is not a JSON object", text)
-    else:
-        exploded = exploded.filter(is_object)
-    position = F.col("_pos").cast("long")
-    if position_offset is not None:
-        position = position + F.col("_offset")
-    return exploded.select(
-        *keep,
-        position.alias("position"),
-        string_fields(text, fields).alias("_rec"),
-    ).select(*keep, "position", *[F.col(f"_rec.{f}").alias(f) for f in fields])
+        texts = fail_if(~holds_records(F.col(body)), "a page body is not a JSON array of objects", texts)
+    offset = F.lit(0) if position_offset is None else position_offset
+    records = pages.select(*keep, offset.alias("_offset"), F.posexplode(texts).alias("_pos", "_text"))
+    if not strict:
+        records = records.filter(F.json_object_keys("_text").isNotNull())
+    return records.select(
+        *keep, (F.col("_pos").cast("long") + F.col("_offset")).alias("position"), string_fields(F.col("_text"), fields).alias("_rec")
+    ).select(*keep, "position", *[F.col("_rec")[f].alias(f) for f in fields])
 
 
 def record_keys(pages: DataFrame, body: str = "body") -> DataFrame:

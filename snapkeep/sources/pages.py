@@ -6,20 +6,38 @@ pages have status 200, their offsets are 0, L, 2L, ... with no gap or repeat
 (L the page limit), and only the last page's body is the empty array.
 
 Page rows may be logged twice (identical rows), so each ``page_id`` counts
-once. Completeness is decided on narrow per-page rows (no bodies are
-shuffled); bodies are read again only for the chosen fetches.
+once. Copies are found, and completeness is decided, on narrow per-page rows, so no
+bodies are shuffled; they are read again only for the chosen fetches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapkeep.sources.json_records import explode_records, record_count, record_texts
 
 
+def each_page_once(pages: DataFrame) -> DataFrame:
+    """The rows without copies of a page.
+
+    Rows straight from Parquet files are told apart by their place in these: one narrow
+    pass finds the first place of each ``page_id`` that is there more than once, and the
+    rows at other places are left out. Other rows are compared by shuffling them whole.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    try:
+        placed = pages.withColumn("_place", place)
+    except AnalysisException:
+        return pages.dropDuplicates(["page_id"])
+    copied = placed.groupBy(F.col("page_id").alias("_copied")).agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
+    later_copy = F.col("page_id").eqNullSafe(F.col("_copied")) & (F.col("_place") != F.col("_first"))
+    return placed.join(copied.filter("_n > 1"), later_copy, "left_anti").drop("_place")
+
+
 def page_facts(pages: DataFrame) -> DataFrame:
     """One narrow row per distinct page: ids, status, offset, limit, time, records."""
     return pages.select(
@@ -106,9 +124,9 @@ def chosen_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     index in the page). Pairs without a complete fetch give no rows.
     """
     chosen = chosen_fetches(fetch_outcomes(pages)).filter(F.col("chosen_fetch_id").isNotNull())
-    picked = pages.join(
+    picked = each_page_once(pages).join(
         chosen.select(F.col("chosen_fetch_id").alias("fetch_id")), "fetch_id", "left_semi"
-    ).dropDuplicates(["page_id"])
+    )
     return explode_records(
         picked,
         fields,
@@ -119,7 +137,7 @@ def chosen_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def ok_pages(pages: DataFrame) -> DataFrame:
     """Status-200 pages, each page_id once."""
-    return pages.filter(F.col("status") == 200).dropDuplicates(["page_id"])
+    return each_page_once(pages.filter(F.col("status") == 200))
 
 
 def schema_drift(pages: DataFrame, expected: Sequence[str]) -> DataFrame:

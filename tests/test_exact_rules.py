@@ -10,7 +10,7 @@ from snapkeep import schemas as S
 from snapkeep.functions.casts import parse_timestamp, parse_timestamp_with_format
 from snapkeep.functions.dates import is_calendar_date
 from snapkeep.functions.json_text import is_json_array, is_json_object
-from snapkeep.operators.runs import overdue_tasks
+from snapkeep.operators.runs import overdue_tasks, resolve_process_dates
 from snapkeep.plans.cases import load_cases_jdbc
 from snapkeep.plans.extract_checks import _pandas_timestamp
 from snapkeep.sources.rest import FetchError, FolderTransport
@@ -103,3 +103,12 @@ def test_numbers_in_pages_keep_their_text(spark):
     body = r'[{"a": 2.50, "b": "x: 1, \"2\" \\", "c": -1e2}, {"a":7,"b":"3","c":null}]'
     got = explode_records(spark.createDataFrame([(body,)], "body string"), ["a", "b", "c"]).drop("position").collect()
     assert [tuple(r) for r in got] == [("2.50", 'x: 1, "2" \\', "-1e2"), ("7", "3", None)]
+
+
+def test_a_number_asked_for_as_date_keeps_its_text(spark):
+    asked = ["2.50", "1e2", "20230722", '"2023-07-22"', "-0", '"2.50"', "true"]
+    runs = spark.createDataFrame([(k, f'{{"process_date": {v}}}', dt.datetime(2023, 7, 1)) for k, v in enumerate(asked)],
+                                 "dag_run_id int, conf string, start_date timestamp_ntz")
+    found = resolve_process_dates(runs).orderBy("dag_run_id").collect()
+    assert [r.requested for r in found] == [v.strip('"') for v in asked]
+    assert [r.valid for r in found] == [v == '"2023-07-22"' for v in asked]

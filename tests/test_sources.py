@@ -160,3 +160,44 @@ def test_api_load_needs_every_endpoint_complete(spark):
     # the same case read from both endpoints is one row after de-duplication
     counts = {str(r[0]): r[1] for r in spark.table(table).groupBy("process_date").count().collect()}
     assert counts == {"2023-07-23": 1}
+
+
+def test_only_the_fetch_with_a_malformed_last_page_is_incomplete(spark):
+    rows = []
+    for fetch, last in enumerate(["[]", "[] x", "[{'a':1}]", " [ ] "]):
+        rows += [page(10 * fetch, fetch, 0, 200, '[{"a": "1"}]', date=f"2023-07-0{fetch + 1}")]
+        rows += [page(10 * fetch + 1, fetch, 2, 200, last, date=f"2023-07-0{fetch + 1}")]
+    df = spark.createDataFrame(rows, CASE_PAGES_SCHEMA)
+    assert {r.fetch_id: r.complete for r in pages.fetch_outcomes(df).collect()} == {0: True, 1: False, 2: False, 3: True}
+    assert sorted(tuple(r) for r in pages.chosen_records(df, ["a"]).select("fetch_id", "a").collect()) == [(0, "1"), (3, "1")]
+
+
+@pytest.mark.parametrize("body", ['["{\\"a\\": 1}"]', '[{"a": 1}, "{}"]', "[null]", "[[]]"])
+def test_text_that_reads_like_a_record_is_refused(spark, body):
+    df = spark.createDataFrame([page(1, 1, 0, 200, body)], CASE_PAGES_SCHEMA)
+    with pytest.raises(PySparkException, match="not a JSON array of objects"):
+        json_records.explode_records(df, ["a"]).collect()
+
+
+def test_any_key_becomes_a_column(spark):
+    body = '[{"a.b": 2.50, "x`y": "1", "Key": 1e2}, {"key": "low", "": "empty"}]'
+    df = spark.createDataFrame([page(1, 1, 0, 200, body)], CASE_PAGES_SCHEMA)
+    for fields, expected in (
+        (["a.b", "x`y", ""], [("2.50", "1", None), (None, None, "empty")]),
+        (["", "Key", "a.b", "key"], [(None, "1e2", "2.50", None), ("empty", None, None, "low")]),
+    ):
+        found = json_records.explode_records(df, fields)
+        assert found.columns == ["position", *fields] and [tuple(r)[1:] for r in found.collect()] == expected
+    assert json_records.infer_fields(df) == ["", "Key", "a.b", "key", "x`y"]
+
+
+def test_copies_of_pages_are_dropped_without_shuffling_bodies(spark):
+    once = [page(k, k, 0, 200, '[{"a": "1"}]') for k in range(40)]
+    folder = fresh_folder(spark, "pages")
+    for rows in (once, once[:5], once[:3] * 2):
+        spark.createDataFrame(rows, CASE_PAGES_SCHEMA).write.mode("append").parquet(folder)
+    kept = pages.ok_pages(spark.read.parquet(folder))
+    assert sorted(tuple(r) for r in kept.collect()) == once and kept.columns == CASE_PAGES_SCHEMA.names
+    plan = spark._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+    exchanges = [node for node in plan.split("\n\n") if "Exchange\n" in node]
+    assert exchanges and not any("body" in node for node in exchanges)
