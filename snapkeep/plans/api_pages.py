@@ -17,6 +17,7 @@ from snapkeep.plans.extract_checks import EXTRACT_SUMMARY_SQL, clean_all_extract
 from snapkeep.sources import json_records, pages
 from snapkeep.targets import table as parquet_table
 from snapkeep.targets.jdbc import JdbcTarget
+from snapkeep.targets.versions import sql_text
 from snapkeep.workspace import cut_lineage, fresh_database
 
 
@@ -64,9 +65,8 @@ def api_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return pages.schema_drift(page_log(spark, folder), S.SOURCE_FIELDS)
 
 
-def _complete_dates(log: DataFrame) -> DataFrame:
+def complete_dates(chosen: DataFrame) -> DataFrame:
     """Extract dates for which every endpoint that was fetched has a chosen fetch."""
-    chosen = pages.chosen_fetches(pages.fetch_outcomes(log))
     return (
         chosen.groupBy("extract_date")
         .agg(F.count_if(F.col("chosen_fetch_id").isNull()).alias("_failed"))
@@ -78,11 +78,6 @@ def _complete_dates(log: DataFrame) -> DataFrame:
 LANDING_SCHEMA_COLUMNS = S.SOURCE_FIELDS + ["endpoint", "extract_date"]
 
 
-def _literal(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def land_records(spark: SparkSession, log: DataFrame, table: str) -> dict[tuple[str, str], str]:
     """Land the chosen records in a raw table partitioned by extract date and endpoint.
 
@@ -96,18 +91,18 @@ def land_records(spark: SparkSession, log: DataFrame, table: str) -> dict[tuple[
             f"CREATE TABLE {table} ({cols}) USING parquet "
             "OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY (extract_date, endpoint)"
         )
-    records = pages.chosen_records(log, S.SOURCE_FIELDS)
+    outcomes = cut_lineage(pages.fetch_outcomes(log))
+    records = pages.chosen_records(log, S.SOURCE_FIELDS, pages.chosen_fetches(outcomes))
     records.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     report = {}
-    outcomes = pages.fetch_outcomes(log)
     sizes = outcomes.select(F.col("fetch_id").alias("chosen_fetch_id"), "n_records")
     for row in pages.chosen_fetches(outcomes).join(sizes, "chosen_fetch_id", "left").collect():
         pair = (row["extract_date"], row["endpoint"])
         report[pair] = "landed" if row["chosen_fetch_id"] is not None else "no complete fetch"
         if row["n_records"] == 0:
             spark.sql(
-                f"ALTER TABLE {table} DROP IF EXISTS PARTITION (extract_date = {_literal(pair[0])}, "
-                f"endpoint = {_literal(pair[1])})"
+                f"ALTER TABLE {table} DROP IF EXISTS PARTITION (extract_date = {sql_text(pair[0])}, "
+                f"endpoint = {sql_text(pair[1])})"
             )
     return report
 
@@ -125,13 +120,14 @@ def load_from_api(spark: SparkSession, log: DataFrame, table: str | JdbcTarget)
     Returns each date's outcome; a date with an endpoint lacking a complete
     fetch is reported and loads nothing.
     """
-    records = pages.chosen_records(log, S.SOURCE_FIELDS)
-    complete = _complete_dates(log)
+    chosen = cut_lineage(pages.chosen_fetches(pages.fetch_outcomes(log)))
+    records = pages.chosen_records(log, S.SOURCE_FIELDS, chosen)
+    complete = complete_dates(chosen)
     landed = records.join(complete, "extract_date", "left_semi").select(*S.SOURCE_FIELDS, "extract_date")
     if isinstance(table, JdbcTarget):
         landed = cut_lineage(landed)  # read again for each date
     report = load_extract_dates(spark, landed, table)
-    fetched = log.select("extract_date").distinct().join(complete.withColumn("complete", F.lit(True)), "extract_date", "left")
+    fetched = chosen.select("extract_date").distinct().join(complete.withColumn("complete", F.lit(True)), "extract_date", "left")
     for row in fetched.collect():
         report.setdefault(row[0], "empty extract" if row["complete"] else "an endpoint has no complete fetch")
     return report

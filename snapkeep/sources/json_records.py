@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapkeep.functions.casts import fail_if
-from snapkeep.functions.json_text import is_json_array, is_json_object, numbers_as_text
+from snapkeep.functions.json_text import is_array_of_objects, is_json_array, is_json_object, numbers_as_text
 
 _RECORD_TEXTS = T.ArrayType(T.StringType())
 
@@ -27,12 +27,6 @@ def record_texts(body: Column) -> Column:
     return F.when(is_json_array(body), F.from_json(numbers_as_text(body), _RECORD_TEXTS))
 
 
-def holds_records(body: Column) -> Column:
-    """True for a JSON array of which every element is an object, not text that reads like one."""
-    objects = F.try_variant_get(F.try_parse_json(body), "$", "array<map<string,variant>>")
-    return is_json_array(body) & F.coalesce(F.forall(objects, lambda record: record.isNotNull()), F.lit(False))
-
-
 def record_count(body: Column) -> Column:
     """Number of elements of a JSON array body; NULL when it is not an array."""
     return F.when(is_json_array(body), F.json_array_length(body))
@@ -62,9 +56,11 @@ def explode_records(
     ``position_offset`` when given. With ``strict``, a body that is not a JSON
     array of objects fails the job; otherwise such a page gives no rows.
     """
-    texts = record_texts(F.col(body))
     if strict:
-        texts = fail_if(~holds_records(F.col(body)), "a page body is not a JSON array of objects", texts)
+        texts = F.from_json(numbers_as_text(F.col(body)), _RECORD_TEXTS)
+        texts = fail_if(~is_array_of_objects(F.col(body)), "a page body is not a JSON array of objects", texts)
+    else:
+        texts = record_texts(F.col(body))
     offset = F.lit(0) if position_offset is None else position_offset
     records = pages.select(*keep, offset.alias("_offset"), F.posexplode(texts).alias("_pos", "_text"))
     if not strict:

@@ -117,13 +117,17 @@ def chosen_fetches(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def chosen_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
+def chosen_records(pages: DataFrame, fields: Sequence[str], chosen: DataFrame | None = None) -> DataFrame:
     """The records of each endpoint and date's chosen fetch, repeats kept.
 
+    ``chosen`` is what ``chosen_fetches`` gives for these pages, if it is known already.
+
     ``position`` is the record's index within the fetch (page offset plus the
     index in the page). Pairs without a complete fetch give no rows.
     """
-    chosen = chosen_fetches(fetch_outcomes(pages)).filter(F.col("chosen_fetch_id").isNotNull())
+    if chosen is None:
+        chosen = chosen_fetches(fetch_outcomes(pages))
+    chosen = chosen.filter(F.col("chosen_fetch_id").isNotNull())
     picked = each_page_once(pages).join(
         chosen.select(F.col("chosen_fetch_id").alias("fetch_id")), "fetch_id", "left_semi"
     )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from snapkeep.functions.casts import fail_if
 
 _FOLDERS = "_versions"
-_LOADS = "value string, folder string, previous string, published_at timestamp, undone boolean"
+_LOADS = "load string, value string, folder string, previous string, published_at timestamp, undone boolean"
 #: Characters that Spark writes as % and two digits in the folder names of partitions.
 _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
@@ -91,25 +91,24 @@ def written_rows(spark: SparkSession, table: str, folder: str, and_by: str | Non
     return {(r[0], r[1]) if and_by else r[0]: r["count"] for r in counted}
 
 
-def _point(spark: SparkSession, table: str, value: str | None, held: bool, folder: str | None) -> None:
-    partition = f"PARTITION (`{partition_column(spark, table)}` = {sql_text(value)})"
-    if folder is None:
-        if held:
-            # Dropping a partition deletes its folder, so it leaves with an empty one.
-            empty = f"{_described(spark, table)['location']}/{_FOLDERS}/{uuid.uuid4().hex}"
-            spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {sql_text(empty)}")
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
-    elif held:
-        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {sql_text(folder)}")
-    else:
-        spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION {sql_text(folder)}")
-
-
-def _record(spark: SparkSession, table: str, rows: list[tuple], undone: bool) -> None:
+def _point(spark: SparkSession, table: str, folders: Mapping[str | None, str | None], held: set[str | None]) -> None:
+    """Point dates at folders; None removes a date. ``held`` are those that the table has now."""
+    column = partition_column(spark, table)
+    partition = {v: f"PARTITION (`{column}` = {sql_text(v)})" for v in folders}
+    for value in held & set(folders):
+        # Dropping a partition deletes its folder, so it leaves with an empty one.
+        folder = folders[value] or f"{_described(spark, table)['location']}/{_FOLDERS}/{uuid.uuid4().hex}"
+        spark.sql(f"ALTER TABLE {table} {partition[value]} SET LOCATION {sql_text(folder)}")
+        if folders[value] is None:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition[value]}")
+    if new := [f"{partition[v]} LOCATION {sql_text(f)}" for v, f in folders.items() if f and v not in held]:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(new)}")
+
+
+def _record(spark: SparkSession, table: str, loads: Iterable[tuple[str | None, str | None, str | None]]) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table}_loads ({_LOADS}) USING parquet")
-    loads = spark.createDataFrame(rows, "value string, folder string, previous string, published_at timestamp").coalesce(1)
-    at = F.coalesce("published_at", F.current_timestamp())
-    loads.select("value", "folder", "previous", at, F.lit(undone)).write.insertInto(f"{table}_loads")
+    rows = ", ".join(f"('{uuid.uuid4().hex}', {', '.join(map(sql_text, load))}, current_timestamp(), false)" for load in loads)
+    spark.sql(f"INSERT INTO {table}_loads VALUES {rows}")
 
 
 def publish(spark: SparkSession, table: str, folders: Mapping[str | None, str | None]) -> None:
@@ -121,18 +120,27 @@ def publish(spark: SparkSession, table: str, folders: Mapping[str | None, str |
     if not folders:
         return
     before = folders_of(spark, table, folders)
-    _record(spark, table, [(v, folder, before[v], None) for v, folder in folders.items()], undone=False)
-    for value, folder in folders.items():
-        _point(spark, table, value, before[value] is not None, folder)
+    _record(spark, table, [(value, folder, before[value]) for value, folder in folders.items()])
+    _point(spark, table, folders, {value for value, folder in before.items() if folder is not None})
 
 
-def undoable_loads(spark: SparkSession, table: str) -> DataFrame:
-    """The loads not undone yet: date, the folder they wrote, the one they replaced, and when."""
+def _all_loads(spark: SparkSession, table: str) -> DataFrame:
     if not spark.catalog.tableExists(f"{table}_loads"):
-        return spark.createDataFrame([], _LOADS).drop("undone")
+        return spark.createDataFrame([], _LOADS)
     spark.catalog.refreshTable(f"{table}_loads")
-    load = ["value", "folder", "previous", "published_at"]
-    return spark.table(f"{table}_loads").groupBy(*load).agg(F.max("undone").alias("undone")).filter("NOT undone").drop("undone")
+    return spark.table(f"{table}_loads")
+
+
+def undoable_loads(spark: SparkSession, table: str) -> DataFrame:
+    """The loads not undone yet: id, date, the folder they wrote, the one they replaced, and when."""
+    loads = _all_loads(spark, table)
+    return loads.groupBy(*loads.columns[:-1]).agg(F.max("undone").alias("undone")).filter("NOT undone").drop("undone")
+
+
+def _close(spark: SparkSession, table: str, loads: list[str]) -> None:
+    if loads:
+        closed = _all_loads(spark, table).filter(F.col("load").isin(loads)).withColumn("undone", F.lit(True)).distinct()
+        closed.write.insertInto(f"{table}_loads")
 
 
 def undo_load(spark: SparkSession, table: str, value: str | None) -> bool:
@@ -146,25 +154,21 @@ def undo_load(spark: SparkSession, table: str, value: str | None) -> bool:
     last = loads.orderBy(F.desc("published_at")).first()
     if last is None:
         return False
-    _point(spark, table, value, now is not None, last["previous"])
-    _record(spark, table, [tuple(last)], undone=True)
+    _point(spark, table, {value: last["previous"]}, {value} if now is not None else set())
+    _close(spark, table, [last["load"]])
     return True
 
 
 def forget_loads(spark: SparkSession, table: str, value: str | None, keep: int = 0) -> None:
     """Give up undoing a date's loads, but for the last ``keep``."""
     loads = undoable_loads(spark, table).filter(F.col("value").eqNullSafe(F.lit(value)))
-    if rows := [tuple(r) for r in loads.orderBy(F.desc("published_at")).collect()[keep:]]:
-        _record(spark, table, rows, undone=True)
+    _close(spark, table, [r["load"] for r in loads.orderBy(F.desc("published_at")).collect()[keep:]])
 
 
 def unused_folders(spark: SparkSession, table: str) -> list[str]:
     """Folders of earlier versions that no date uses and no load can return to."""
-    if not spark.catalog.tableExists(f"{table}_loads"):
-        return []
-    spark.catalog.refreshTable(f"{table}_loads")
     both = F.explode(F.array("folder", "previous")).alias("folder")
-    known = spark.table(f"{table}_loads").select("value", both).filter("folder IS NOT NULL").distinct()
+    known = _all_loads(spark, table).select("value", both).filter("folder IS NOT NULL").distinct()
     left = known.join(undoable_loads(spark, table).select(both), "folder", "left_anti").collect()
     now = folders_of(spark, table, {r["value"] for r in left})
     return sorted(r["folder"] for r in left if r["folder"] != now[r["value"]])

@@ -153,7 +153,7 @@ def test_api_load_needs_every_endpoint_complete(spark):
         other_page(7, 4, 0, 503, None, "2023-07-24"),
     ]
     log = spark.createDataFrame(rows, CASE_PAGES_SCHEMA)
-    assert sorted(r.extract_date for r in api_pages._complete_dates(log).collect()) == ["2023-07-23"]
+    assert sorted(r.extract_date for r in api_pages.complete_dates(pages.chosen_fetches(pages.fetch_outcomes(log))).collect()) == ["2023-07-23"]
     table = f"{fresh_database(spark, 'api_rule')}.case_snapshots"
     report = api_pages.load_from_api(spark, log, table)
     assert report == {"2023-07-23": "loaded", "2023-07-24": "an endpoint has no complete fetch"}
