@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapkeep.functions.casts import fail_if, strict_int, strict_timestamp, within_bytes
+from snapkeep.functions.casts import fail_if, strict_int, strict_timestamp
 from snapkeep.functions.dates import resolve_run_date
 
 
@@ -28,6 +28,28 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+#: Equal rows are written out by so many in one task.
+COPIES_AT_ONCE = 10_000
+
+
+def packed_copies(df: DataFrame) -> DataFrame:
+    """Equal rows as one row that stands for copies ``_from`` to ``_to``, at most ``COPIES_AT_ONCE``.
+
+    So a row that makes up a third of a table can still be spread over tasks, and each
+    copy has a number that stays the same if a task runs again. Undo it with
+    ``unpacked_copies``.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_to"))
+    starts = F.sequence(F.lit(1).cast("long"), F.col("_to"), F.lit(COPIES_AT_ONCE).cast("long"))
+    packs = counted.withColumn("_from", F.explode(starts))
+    return packs.withColumn("_to", F.least("_to", F.col("_from") + (COPIES_AT_ONCE - 1)))
+
+
+def unpacked_copies(packs: DataFrame, number: str = "_copy") -> DataFrame:
+    """One row for each copy, with its number."""
+    return packs.withColumn(number, F.explode(F.sequence("_from", "_to"))).drop("_from", "_to")
+
+
 def drop_columns(df: DataFrame, columns: Sequence[str], strict: bool = True) -> DataFrame:
     """Remove ``columns``; with ``strict`` a listed column that is absent fails.
 
@@ -83,11 +105,6 @@ def cast_timestamps(df: DataFrame, columns: Iterable[str], fmt: str | None = Non
     return df.withColumns({c: strict_timestamp(c, fmt) for c in columns})
 
 
-def check_lengths(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
-    """Fail the job where a text column exceeds its limit in UTF-8 bytes."""
-    return df.withColumns({c: within_bytes(c, n) for c, n in limits.items() if c in df.columns})
-
-
 def _conform_expr(
     field: T.StructField, source_type: T.DataType, limit: int | None, timestamp_format: str | None
 ) -> Column:

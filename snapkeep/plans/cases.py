@@ -147,8 +147,7 @@ def _load_dates(spark: SparkSession, raw: DataFrame, table: str, date_column: st
     values = [F.when(F.col(_FAULT) == 0, F.col(c)).alias(c) for c in S.SNAPSHOT_COLUMNS if c != S.PROCESS_DATE]
     date = F.nullif(F.col(date_column), F.lit("")).alias(S.PROCESS_DATE)
     batch = conform(judged.select(*values, date, _FAULT), S.SNAPSHOT_SCHEMA, passthrough=[_FAULT])
-    batch = gathered_by_date(batch).sortWithinPartitions(S.PROCESS_DATE, _FAULT, "id_de_caso")
-    folder = versions.write_version(batch, table, and_by=_FAULT)
+    folder = versions.write_version(gathered_by_date(batch), table, sort_by=["id_de_caso"], and_by=_FAULT)
 
     counts: dict[str | None, dict[int, int]] = {}
     for (day, kind), rows in versions.written_rows(spark, table, folder, and_by=_FAULT).items():
@@ -197,7 +196,7 @@ def load_cases(
     ensure_snapshot_table(spark, table)
     batch = clean_cases(raw, date, dedup=dedup, timestamp_format=timestamp_format)
     return parquet_table.replace_snapshot(
-        batch, table, date, allow_empty=allow_empty, sort_by=(S.PROCESS_DATE, "id_de_caso")
+        batch, table, date, allow_empty=allow_empty, sort_by=["id_de_caso"]
     )
 
 

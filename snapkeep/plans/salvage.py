@@ -46,5 +46,5 @@ def salvage_extracts(spark: SparkSession, raw: DataFrame, table: str, quarantine
     bad = dedup_rows(of_failed.filter(is_bad)).withColumn(FAULTS, faults)
     set_aside = parquet_table.overwrite_dates(bad, quarantine)
     good = cases.gathered_by_date(cases.clean_landed(of_failed.filter(~is_bad)))
-    loaded = parquet_table.overwrite_dates(good, table, sort_by=(S.PROCESS_DATE, "id_de_caso"))
+    loaded = parquet_table.overwrite_dates(good, table, sort_by=["id_de_caso"])
     return {date: {"good": loaded.get(date, 0), "bad": set_aside[date]} for date in failed}

@@ -48,20 +48,19 @@ def department_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_clustered(df: DataFrame, table: str, sort_by: str = "id_de_caso", partition_by: str = S.PROCESS_DATE) -> None:
-    """Store ``df`` in a new table partitioned by date, files sorted by ``sort_by``.
+    """Store ``df`` in a table partitioned by date, files sorted by ``sort_by``.
 
-    A range repartition on (date, key, row hash) spreads even one huge date
-    over many tasks by key range, and the row hash lets a single hot key
-    span several tasks too; each task sorts its rows, so every file is
-    ordered by date then key.
+    Rows are dealt out by ranges of (date, key, row), so even one huge date or one hot
+    key spans many tasks; equal rows travel as one with a count, and are written out by
+    several tasks if there are very many. Each task sorts its rows, so every file is
+    ordered by date, then key. The table is created if absent, and takes daily loads.
     """
     spark = df.sparkSession
-    shuffle_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    clustered = df.repartitionByRange(shuffle_parts, F.col(partition_by), F.col(sort_by), row_hash).sortWithinPartitions(
-        partition_by, sort_by
-    )
-    clustered.write.partitionBy(partition_by).format("parquet").saveAsTable(table)
+    ranges = transforms.packed_copies(df).repartitionByRange(parts, partition_by, sort_by, row_hash, "_from")
+    parquet_table.ensure_table(spark, table, df.schema, partition_by)
+    parquet_table.overwrite_dates(transforms.unpacked_copies(ranges), table, sort_by=[sort_by])
 
 
 def clustered_snapshot(spark: SparkSession, folder: str) -> DataFrame:

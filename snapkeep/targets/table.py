@@ -100,10 +100,8 @@ def replace_snapshot(
     spark = df.sparkSession
     validate_date_text(process_date)
     batch = require_value(df, column, process_date)
-    if sort_by:
-        batch = batch.sortWithinPartitions(*sort_by)
     seen = Observation(f"replace_{column}")
-    folder = versions.write_version(batch.observe(seen, F.count(F.lit(1)).alias("rows")), table)
+    folder = versions.write_version(batch.observe(seen, F.count(F.lit(1)).alias("rows")), table, sort_by)
     rows = seen.get["rows"]
     if rows == 0 and not allow_empty:
         raise EmptyBatchError(f"batch for {process_date} is empty; {table} unchanged")
@@ -120,7 +118,7 @@ def overwrite_dates(df: DataFrame, table: str, sort_by: Sequence[str] = ()) -> d
     """
     spark = df.sparkSession
     column = versions.partition_column(spark, table)
-    folder = versions.write_version(df.sortWithinPartitions(*sort_by) if sort_by else df, table)
+    folder = versions.write_version(df, table, sort_by)
     rows = versions.written_rows(spark, table, folder)
     versions.publish(spark, table, {v: f"{folder}/{versions.partition_folder(column, v)}" for v in rows})
     return rows

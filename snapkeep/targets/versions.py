@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,17 +68,20 @@ def no_empty_text(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, fail_if(F.col(column) == "", f"{column} is empty text", F.col(column)))
 
 
-def write_version(df: DataFrame, table: str, and_by: str | None = None) -> str:
+def write_version(df: DataFrame, table: str, sort_by: Sequence[str] = (), and_by: str | None = None) -> str:
     """Write ``df``, partitioned by the table's column, to a new folder that no reader sees yet.
 
-    With ``and_by``, a column that the table lacks, each date's rows are split by it
+    Each file is ordered by ``sort_by``. With ``and_by``, a column that the table lacks, each date's rows are split by it
     into folders of their own, of which a load may publish one.
     """
     spark = df.sparkSession
     column = partition_column(spark, table)
     folder = f"{_described(spark, table)['location']}/{_FOLDERS}/{uuid.uuid4().hex}"
-    columns = spark.table(table).columns + ([and_by] if and_by else [])
-    no_empty_text(df, column).select(*columns).write.partitionBy(column, *([and_by] if and_by else [])).parquet(folder)
+    folders = [column, and_by] if and_by else [column]
+    rows = no_empty_text(df, column).select(*dict.fromkeys([*spark.table(table).columns, *folders]))
+    if sort_by:
+        rows = rows.sortWithinPartitions(*dict.fromkeys([*folders, *sort_by]))
+    rows.write.partitionBy(*folders).parquet(folder)
     return folder
 
 

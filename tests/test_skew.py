@@ -86,3 +86,18 @@ def test_clustered_write_spreads_a_hot_key_and_keeps_files_sorted(spark):
     for f in files:
         ids = [r[0] for r in spark.read.parquet(f).select("id_de_caso").collect()]
         assert ids == sorted(ids)
+
+
+def test_very_many_equal_rows_fill_several_files_of_a_table_that_takes_daily_loads(spark):
+    from snapkeep.plans.snapshot_jobs import write_clustered
+    from snapkeep.targets import table as parquet_table
+    from snapkeep.workspace import fresh_database
+
+    table = f"{fresh_database(spark, 'equal')}.t"
+    row = spark.createDataFrame([(7, "v", "2023-07-01")], "id_de_caso int, v string, process_date string")
+    write_clustered(spark.range(40_000).crossJoin(row).drop("id"), table)
+    stored = parquet_table.read_table(spark, table)
+    assert stored.count() == 40_000 and stored.distinct().collect() == row.collect()
+    assert stored.selectExpr("input_file_name()").distinct().count() > 1
+    parquet_table.replace_snapshot(row, table, "2023-07-01")
+    assert parquet_table.read_table(spark, table).collect() == row.collect()

@@ -157,3 +157,24 @@ def test_jdbc_distinct_move_drops_rows_staged_twice(spark):
     # the same rows staged twice, as a re-run write task would leave them
     jdbc.replace_jdbc_date(once.unionByName(once), target, D1, LIMITS, distinct_rows=True)
     assert state(jdbc.read_jdbc(spark, target)) == {D1: [1, 2]}
+
+
+def test_jdbc_rows_staged_twice_add_nothing_where_repeats_are_wanted(spark, monkeypatch):
+    target = derby()
+    jdbc.ensure_jdbc_table(spark, target, SCHEMA, LIMITS)
+    stage = jdbc._stage
+    # every write task runs twice
+    monkeypatch.setattr(jdbc, "_stage", lambda df, *where: stage(df.unionByName(df), *where))
+    jdbc.append_jdbc(batch(spark, [1, 2, 2, 2], D1), target, LIMITS)
+    assert state(jdbc.read_jdbc(spark, target)) == {D1: [1, 2, 2, 2]}
+
+
+def test_jdbc_text_arrives_whole_or_fails(spark):
+    target = derby()
+    schema = T.StructType([T.StructField("process_date", T.StringType()), T.StructField("note", T.StringType())])
+    jdbc.ensure_jdbc_table(spark, target, schema)
+    rows = lambda n: spark.createDataFrame([(D1, "x" * n)], schema)
+    jdbc.replace_jdbc_date(rows(32_672), target, D1)
+    with pytest.raises(PySparkException, match="note is longer than 32672 characters"):
+        jdbc.replace_jdbc_date(rows(32_673), target, D1)
+    assert [len(r.note) for r in jdbc.read_jdbc(spark, target).collect()] == [32_672]
