@@ -25,12 +25,12 @@ _POWERS: list[np.ndarray] = []
 def text_blocks(
     batches: Iterator[pa.RecordBatch], text: str, block_bytes: int = BLOCK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of the batches with their text bytes and each row's bounds in them.
+    """Slices of the batches with the bytes of their text (or binary) column and each row's bounds in them.
 
     NULL text counts as empty. Row i of a slice holds ``data[bounds[i]:bounds[i + 1]]``.
     """
     for batch in batches:
-        column = pc.fill_null(batch.column(text).cast(pa.large_string()), "")
+        column = pc.fill_null(batch.column(text).cast(pa.large_binary()), b"")
         if isinstance(column, pa.ChunkedArray):
             column = column.combine_chunks()
         if not len(column):

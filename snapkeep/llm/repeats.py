@@ -1,16 +1,17 @@
 """Remove long strings that occur more than once in a corpus, by suffix arrays.
 
-A string of 200 bytes that stands in two places has the same smallest hash of 50
+A string of 200 bytes that stands in two places has the same smallest hash of 100
 consecutive bytes in both: its anchor. Each document is cut into stretches of
 strings with one anchor. Anchors met once cannot hide a repeat, and stretches
 alike in every byte need no comparison. The distinct rest is gathered by anchor
 into shards of bounded size, where a suffix array and the common prefixes of
-neighbouring suffixes show which strings repeat.
+neighbouring suffixes show which strings repeat. An anchor whose distinct
+stretches are too much for a shard, as in a passage that very many documents
+share, is first split by anchors of more bytes.
 """
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +24,13 @@ from snapkeep.tables import read
 
 LENGTH = 200
 #: The anchor is the smallest hash of this share of a string.
-GRAM_SHARE = 4
-#: Text of about so many bytes goes into one suffix array.
+GRAM_SHARE = 2
+#: Text of about so many bytes goes into one suffix array; an anchor with more is split by longer anchors.
 SHARD_BYTES = 500_000
-#: An anchor with more distinct stretches than this is compared string by string instead.
-MOST_VARIANTS = 1000
 #: Ends a stretch inside a shard; no UTF-8 text holds this byte.
 _END = np.uint8(255)
+_STRETCH = "anchor long, own long, key long, start int, n int, twice boolean"
+_PIECE = "anchor long, hot boolean, key long, start int, text binary"
 
 
 def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -43,7 +44,8 @@ def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def _stretches(length: int, gram: int):
+def _stretches(length: int, gram: int, with_text: bool = False):
+    """Cuts each text into stretches of strings whose smallest hash of ``gram`` bytes is the same."""
     width = length - gram + 1
 
     def cut(batches):
@@ -67,15 +69,18 @@ def _stretches(length: int, gram: int):
             first = starts + windows[starts].argmin(axis=1)
             last = starts + count - 1
             last = last + width - 1 - windows[last][:, ::-1].argmin(axis=1)
-            columns = [
-                pa.array(least[starts].view(np.int64)),
-                pa.array(stretch_hashes(sums, starts, starts + count + length - 1).view(np.int64)),
-                batch.column("key").take(pa.array(of)),
-                pa.array((starts - bounds[of]).astype(np.int32)),
-                pa.array(count.astype(np.int32)),
-                pa.array(first != last),  # the anchor stands here twice
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "own", "key", "start", "n", "twice"])
+            ends = starts + count + length - 1
+            columns = {
+                "anchor": pa.array(least[starts].view(np.int64)),
+                "own": pa.array(stretch_hashes(sums, starts, ends).view(np.int64)),
+                "key": batch.column("key").take(pa.array(of)),
+                "start": pa.array((starts - bounds[of] + batch.column("start").to_numpy()[of]).astype(np.int32)),
+                "n": pa.array(count.astype(np.int32)),
+                "twice": pa.array(first != last),  # the anchor stands here twice
+            }
+            if with_text:
+                columns["text"] = pa.array([data[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     return cut
 
@@ -86,14 +91,15 @@ def _pieces(length: int):
             for row in batch.to_pylist():
                 text = row["text"].encode()
                 parts = row["parts"]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([p["anchor"] for p in parts], pa.int64()),
-                        pa.array([p["own"] for p in parts], pa.int64()),
-                        pa.array([p["hot"] for p in parts], pa.bool_()),
-                        pa.array([text[p["start"] : p["start"] + p["n"] + length - 1] for p in parts], pa.binary()),
-                    ],
-                    names=["anchor", "own", "hot", "piece"],
+                column = lambda name, kind: pa.array([p[name] for p in parts], kind)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "anchor": column("anchor", pa.int64()),
+                        "hot": column("hot", pa.bool_()),
+                        "key": pa.array([row["key"]] * len(parts), pa.int64()),
+                        "start": column("start", pa.int32()),
+                        "text": pa.array([text[p["start"] : p["start"] + p["n"] + length - 1] for p in parts], pa.binary()),
+                    }
                 )
 
     return take
@@ -107,7 +113,7 @@ def _ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _in_shard(length: int):
     def find(table: pa.Table) -> pa.Table:
-        pieces = table.column("piece").to_pylist()
+        pieces = table.column("text").to_pylist()
         text = np.frombuffer(b"".join(x for p in pieces for x in (p, b"\xff")), np.uint8)
         begins = np.cumsum([0, *(len(p) + 1 for p in pieces)])
         order = suffix_array(text)
@@ -121,31 +127,33 @@ def _in_shard(length: int):
         repeats[whole[strings[np.minimum(whole + length, len(text))] != strings[whole]]] = False
         starts, stops = _ranges(repeats)
         of = np.searchsorted(begins, starts, side="right") - 1
-        return pa.table(
-            {
-                "anchor": table.column("anchor").take(pa.array(of)),
-                "own": table.column("own").take(pa.array(of)),
-                "first": (starts - begins[of]).astype(np.int32),
-                "last": (stops - begins[of]).astype(np.int32),
-            }
-        )
+        base = table.column("start").to_numpy()[of] - begins[of]
+        key = table.column("key").take(pa.array(of))
+        return pa.table({"key": key, "first": (base + starts).astype(np.int32), "last": (base + stops).astype(np.int32)})
 
     return find
 
 
-def _single_strings(length: int):
-    def strings(batches):
-        for batch in slices(batches):
-            for row in batch.to_pylist():
-                data = np.frombuffer(row["piece"], np.uint8)
-                at = np.arange(len(data) - length + 1)
-                hashes = stretch_hashes(prefix_hashes(data), at, at + length).view(np.int64)
-                same = lambda k: pa.array(np.full(len(at), row[k]))
-                yield pa.RecordBatch.from_arrays(
-                    [same("anchor"), same("own"), pa.array(hashes), pa.array(at.astype(np.int32))], names=["anchor", "own", "string", "first"]
-                )
+def _compared(stretches: DataFrame, length: int, last: bool = False) -> tuple[DataFrame, DataFrame]:
+    """What repeats as a whole, as (key, first, last), and one stretch for each distinct text that may repeat in part.
 
-    return strings
+    ``last`` says that stretches with one anchor hold one string each, or runs of it.
+    A distinct stretch is ``hot`` if those of its anchor are too much for one suffix array.
+    """
+    anchors = stretches.groupBy("anchor").agg(
+        F.count("*").alias("places"), F.max("twice").alias("any_twice"), F.min("own").alias("low"), F.max("own").alias("high")
+    )
+    alike = F.lit(last) | F.expr("places > 1 AND low = high")
+    anchors = anchors.filter("places > 1 OR any_twice").select("anchor", alike.alias("alike"))
+    suspects = stored(stretches.drop("twice").join(anchors, "anchor"), "suspects")
+    mixed = suspects.filter("NOT alike")
+    at = F.struct(*[c for c in ("key", "start", "n", "text") if c in stretches.columns])
+    variants = stored(mixed.groupBy("anchor", "own").agg(F.count("*").alias("copies"), F.min(at).alias("at")), "variants")
+    copied = mixed.join(variants.filter("copies > 1").select("anchor", "own"), ["anchor", "own"], "left_semi")
+    whole = suspects.filter("alike").select(copied.columns).unionByName(copied)
+    hot = variants.groupBy("anchor").agg(F.sum(F.col("at.n") + length).alias("bytes")).filter(F.col("bytes") > SHARD_BYTES)
+    distinct = variants.join(hot, "anchor", "left").select("anchor", F.col("bytes").isNotNull().alias("hot"), "at.*")
+    return whole.select("key", F.col("start").alias("first"), (F.col("start") + F.col("n")).alias("last")), distinct
 
 
 def find_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -156,39 +164,24 @@ def find_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text
     such string. ``doc_id`` must be a unique integer; rows without one are left out.
     """
     source = documents.select(F.col(doc_id).cast("long").alias("key"), F.col(text).cast("string").alias("text")).filter("key IS NOT NULL")
-    cut = _stretches(length, max(1, length // GRAM_SHARE))
-    schema = "anchor long, own long, key long, start int, n int, twice boolean"
-    stretches = stored(source.filter(F.octet_length("text") >= length).mapInArrow(cut, schema), "stretches")
-    anchors = stretches.groupBy("anchor").agg(
-        F.count("*").alias("places"), F.max("twice").alias("any_twice"), F.min("own").alias("low"), F.max("own").alias("high")
-    )
-    anchors = anchors.filter("places > 1 OR any_twice").select("anchor", F.expr("places > 1 AND low = high").alias("alike"))
-    suspects = stored(stretches.drop("twice").join(anchors, "anchor"), "suspects")
-    alike = suspects.filter("alike").select("key", F.col("start").alias("first"), (F.col("start") + F.col("n")).alias("last"))
-    mixed = suspects.filter("NOT alike")
-    variants = stored(
-        mixed.groupBy("anchor", "own").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "n")).alias("at")), "variants"
-    )
-    hot = variants.groupBy("anchor").agg(F.count("*").alias("variants")).filter(F.col("variants") > MOST_VARIANTS)
-    parts = variants.join(hot, "anchor", "left").select(
-        "at.key", F.struct("anchor", "own", "at.start", "at.n", F.col("variants").isNotNull().alias("hot")).alias("part")
-    )
-    wanted = parts.groupBy("key").agg(F.collect_list("part").alias("parts"))  # no more than a document's length allows
-    pieces = stored(
-        source.join(wanted, "key").select("text", "parts").mapInArrow(_pieces(length), "anchor long, own long, hot boolean, piece binary"),
-        "pieces",
-    )
-    size = pieces.filter("NOT hot").agg(F.sum(F.octet_length("piece"))).first()[0] or 0
+    gram = max(1, length // GRAM_SHARE)
+    long_enough = source.filter(F.octet_length("text") >= length).withColumn("start", F.lit(0))
+    found, distinct = _compared(stored(long_enough.mapInArrow(_stretches(length, gram), _STRETCH), "stretches"), length)
+    parts = distinct.groupBy("key").agg(F.collect_list(F.struct("anchor", "hot", "start", "n")).alias("parts"))  # no more than a document's length allows
+    pieces = stored(source.join(parts, "key").mapInArrow(_pieces(length), _PIECE), "pieces")
+    small, hot = pieces.filter("NOT hot"), pieces.filter("hot")
+    while not hot.isEmpty():
+        # Equal strings share the smallest hash of any number of bytes, so longer grams part the others and lose no repeat.
+        gram = length - (length - gram) // 4
+        cut = hot.mapInArrow(_stretches(length, gram, with_text=True), _STRETCH + ", text binary")
+        whole, distinct = _compared(stored(cut, "stretches"), length, last=gram == length)
+        found = found.unionByName(whole)
+        small = small.unionByName(distinct.filter("NOT hot").select(small.columns))
+        hot = distinct.filter("hot")
+    size = small.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("anchor"), F.lit(size // SHARD_BYTES + 1)).alias("shard")
-    ranges = "anchor long, own long, first int, last int"
-    found = pieces.filter("NOT hot").select(shard, "anchor", "own", "piece").groupBy("shard").applyInArrow(_in_shard(length), ranges)
-    strings = pieces.filter("hot").mapInArrow(_single_strings(length), "anchor long, own long, string long, first int")
-    again = strings.groupBy("anchor", "string").agg(F.count("*").alias("n")).filter("n > 1").select("anchor", "string")
-    found = found.unionByName(strings.join(again, ["anchor", "string"]).select("anchor", "own", "first", (F.col("first") + 1).alias("last")))
-    copied = variants.filter("copies > 1").select("anchor", "own", F.lit(0).alias("first"), F.col("at.n").alias("last"))
-    found = found.unionByName(copied)
-    partly = mixed.join(found, ["anchor", "own"]).select("key", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
-    return alike.unionByName(partly)
+    partly = small.select(shard, "key", "start", "text").groupBy("shard").applyInArrow(_in_shard(length), "key long, first int, last int")
+    return found.unionByName(partly)
 
 
 def kept_bytes(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:

@@ -59,11 +59,33 @@ def test_removes_every_byte_of_repeated_strings(spark):
 
 
 def test_common_passage_between_many_contexts(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "MOST_VARIANTS", 5)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 200)
     draw = random.Random(6)
     text = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
     passage = text(60)
-    check(spark, [text(30) + passage + text(30) for _ in range(40)])
+    mixed = [text(30) + passage + text(30) for _ in range(40)]
+    runs = ["a" * draw.randint(20, 70) + text(9) + "ab" * draw.randint(10, 20) + text(9) for _ in range(20)]
+    check(spark, mixed + mixed[:3] + runs)
+
+
+def test_common_passage_is_split_without_a_row_for_each_string(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 10_000)
+    draw = random.Random(7)
+    text = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    passage = text(600)
+    found = repeats.find_repeats(documents(spark, [text(300) + passage + text(300) for _ in range(300)])).collect()
+    assert len(found) < 300 * 60
+    covered = {k: set() for k in range(300)}
+    for row in found:
+        covered[row["key"]].update(range(row["first"], row["last"]))
+    assert all(min(c) >= 300 - 8 and max(c) <= 700 + 8 and len(c) >= 401 for c in covered.values())
+
+
+def test_texts_longer_than_a_block(spark):
+    draw = random.Random(8)
+    text = lambda n: "".join(draw.choices("abcdefgh é", k=n))
+    passage, long = text(250), text(300_000)
+    check(spark, [long[:1000] + passage + long[1000:] + passage, "x" + long[2000:2400], text(500)], length=200)
 
 
 def test_empty_table_and_missing_ids(spark):
