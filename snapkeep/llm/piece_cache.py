@@ -1,8 +1,8 @@
 """Encode texts with byte-level vocabularies, working each distinct word once.
 
-A text is cut before its blanks, except those with white space of any kind on
-both sides: the split pattern keeps a run of white space whole up to its last
-character, so only its ends are borders. What follows a cut is encoded alike
+A text is cut before its blanks, except those with white space of any kind before
+them and white space or the end of the text after them: the split pattern keeps a
+run of white space whole up to its last character. What follows a cut is encoded alike
 wherever it stands. Each task keeps the ids of the stretches it has met, so only
 new ones are split by the pattern and encoded.
 """
@@ -21,8 +21,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Bytes of text encoded together; the new words of all of them are worked at once.
 TOGETHER_BYTES = 1_000_000
 
-_INNER_BLANK = re.compile(r" (?=\s)(?<=\s )")
-_BORDER_BLANK = re.compile(r" (?:(?!\s)|(?<!\s ))")
+_INNER_BLANK = re.compile(r" (?!\S)(?<=\s )")
+_BORDER_BLANK = re.compile(r" (?:(?=\S)|(?<!\s ))")
 
 
 class _Memory(dict):

@@ -9,18 +9,21 @@ records how many ids precede it, so readers decode blocks independently.
 from __future__ import annotations
 
 import os
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapkeep.llm.arrow_text import text_blocks
-from snapkeep.llm.piece_cache import TOGETHER_BYTES, PieceCache
 from snapkeep.tables import read
 from snapkeep.workspace import fresh_folder
 
+#: Bytes of text encoded together; each of their distinct words is looked up once.
+TOGETHER_BYTES = 4_000_000
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Selector k: so many ids in a word, of so many bits each.
 COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -73,41 +76,122 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return out
 
 
-_CACHES: dict[int, PieceCache] = {}
+def _bytes_of(characters: str, k: int = 0) -> np.ndarray:
+    """A table of the bytes that stand at place ``k`` of these characters."""
+    table = np.zeros(256, bool)
+    table[[c.encode()[k] for c in characters]] = True
+    return table
 
 
-def _library_cache(vocabulary: str) -> PieceCache:
-    """One cache for each vocabulary and Python process."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+_SPACES = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_STARTS_SPACE, _ENDS_SPACE = _bytes_of(_SPACES), _bytes_of(_SPACES, -1)
+_MARKS = punctuation.replace("'", "")
+_LETTER, _MARK = _bytes_of(ascii_letters), _bytes_of(_MARKS)
 
-    if (key := hash(vocabulary)) not in _CACHES:
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.encode_special_tokens = True  # the text of a special token is ordinary text
+
+def borders(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where UTF-8 texts can be cut so that each part is encoded as it is in its text.
+
+    That is at the start of each text, before blanks and between a letter and a
+    punctuation mark other than an apostrophe. The split pattern keeps a run of white
+    space together up to its last character, so a blank is no border if white space, or
+    a byte that may belong to some, stands before it and after it, or if it ends a text
+    after white space.
+    """
+    before, after = np.append(np.uint8(0), data), np.append(data, np.uint8(0))
+    cuts = _LETTER[before] & _MARK[after]
+    end = np.zeros(len(data) + 2, bool)
+    end[bounds] = True
+    blanks = np.flatnonzero(data == 32)
+    inside = _ENDS_SPACE[before[blanks]] & (_STARTS_SPACE[after[blanks + 1]] | end[blanks + 1])
+    cuts[blanks[~inside]] = True
+    cuts[bounds] = True
+    return np.flatnonzero(cuts)
+
+
+def _runs(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``size`` of them, one run after the other."""
+    ends = np.cumsum(size)
+    return np.repeat(first - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
+
+
+class Encoder:
+    """Encodes with a byte-level vocabulary of the tokenizers library, each distinct word of many texts once.
+
+    Words met in earlier texts are remembered. Beyond ``limit`` of them only those of
+    the latest texts are kept, which changes no result.
+    """
+
+    def __init__(self, vocabulary: str, limit: int = 500_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = True  # the text of a special token is ordinary text
         # Byte-level tokens are spelt with one character for each byte.
-        size = np.zeros(tokenizer.get_vocab_size(), np.int64)
-        for token, number in tokenizer.get_vocab().items():
-            size[number] = len(token)
-        _CACHES.clear()
-        _CACHES[key] = PieceCache(lambda pieces: _encode_pieces(tokenizer, size, pieces))
-    return _CACHES[key]
-
-
-def _encode_pieces(tokenizer, size: np.ndarray, pieces: list[str], together: int = 500) -> list[bytes]:
-    """Ids of each piece. Words with a blank before them are encoded many at a time, since the blank parts them."""
-    joined = [k for k, p in enumerate(pieces) if len(p) > 1 and p[0] == " " and not p[1].isspace()]
-    others = sorted(set(range(len(pieces))).difference(joined))
-    groups = [joined[k : k + together] for k in range(0, len(joined), together)] + [[k] for k in others]
-    out = [b""] * len(pieces)
-    for group in groups:
-        text = "".join([pieces[k] for k in group])
-        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.cumsum([len(pieces[k].encode()) for k in group])
-        stops = (4 * (np.searchsorted(np.cumsum(size[ids]), ends) + 1)).tolist()
-        data, start = ids.tobytes(), 0
-        for k, stop in zip(group, stops):
-            out[k], start = data[start:stop], stop
-    return out
+        self.bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.bytes[number] = len(token)
+        self.limit = limit
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.first, self.size = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and how many each text has."""
+        cuts = borders(data, bounds)
+        parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))
+        parts = parts.dictionary_encode()
+        known = pc.fill_null(pc.index_in(parts.dictionary, self.words), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(known < 0)
+        if len(new):
+            known[new] = len(self.words) + np.arange(len(new))
+            self._learn(parts.dictionary.take(pa.array(new)))
+        place = known[parts.indices.to_numpy()]
+        ids = self.ids[_runs(self.first[place], self.size[place])]
+        ends = np.append(0, np.cumsum(self.size[place]))
+        if len(self.words) > self.limit:
+            self.words, self.size = parts.dictionary, self.size[known]
+            self.ids = self.ids[_runs(self.first[known], self.size)]
+            self.first = np.cumsum(self.size) - self.size
+        return ids, np.diff(ends[np.searchsorted(cuts, bounds)])
+
+    def _learn(self, new: pa.Array, together: int = 500) -> None:
+        """Encode new words, many in one text where the split pattern surely parts them.
+
+        It does so before a blank that a word begins with, and between a letter and a mark.
+        """
+        words = new.to_pylist()
+        letter = len(words)  # stands before each mark
+        kind = [0 if w[0] == " " and not w[1:2].isspace() and len(w) > 1 else 1 if w[0] in _MARKS else 2 for w in words]
+        blank, mark, other = ([k for k, own in enumerate(kind) if own == wanted] for wanted in range(3))
+        order = [*blank, *(k for m in mark for k in (letter, m)), *other]
+        words.append(" a")
+        row = [words[k] for k in order]
+        alone = len(row) - len(other)
+        texts = ["".join(row[k : min(k + together, alone)]) for k in range(0, alone, together)] + row[alone:]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, "<u4") for e in found])
+        ends = np.cumsum([len(w.encode()) for w in row])
+        stops = np.searchsorted(np.cumsum(self.bytes[ids]), ends, side="right")
+        first, size = np.empty(letter + 1, np.int64), np.empty(letter + 1, np.int64)
+        size[order] = np.diff(stops, prepend=0)
+        first[order] = stops
+        first -= size
+        self.words = pa.concat_arrays([self.words, new])
+        self.first = np.concatenate([self.first, first[:-1] + len(self.ids)])
+        self.size = np.concatenate([self.size, size[:-1]])
+        self.ids = np.concatenate([self.ids, ids])
+
+
+_ENCODERS: dict[int, Encoder] = {}
+
+
+def _encoder(vocabulary: str) -> Encoder:
+    """One encoder for each vocabulary and Python process."""
+    if (key := hash(vocabulary)) not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[key] = Encoder(vocabulary)
+    return _ENCODERS[key]
 
 
 def write_token_files(
@@ -121,14 +205,13 @@ def write_token_files(
     """
     with open(vocabulary_file, encoding="utf-8") as f:
         shared = documents.sparkSession.sparkContext.broadcast(f.read())
-    closing = np.array([end_id], "<u4").tobytes()
 
     def encode(batches):
-        cache, part, before = _library_cache(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = _encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch, data, bounds in text_blocks(batches, "text", TOGETHER_BYTES):
-            ids = [x + closing for x in cache.encode([data[a:b].tobytes().decode() for a, b in zip(bounds[:-1], bounds[1:])])]
-            lengths = [len(x) // 4 for x in ids]
-            words = pack(np.frombuffer(b"".join(ids), "<u4"))
+            ids, lengths = encoder.encode(data, bounds)
+            words = pack(np.insert(ids, np.cumsum(lengths), end_id))
+            lengths = (lengths + 1).tolist()
             row = [[part], [before], [batch.column("key").to_pylist()], [lengths], [words.astype("<u8").tobytes()]]
             types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types)], names=["part", "before", "doc_ids", "lengths", "words"])
