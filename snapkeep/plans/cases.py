@@ -24,6 +24,7 @@ from snapkeep.operators.transforms import (
     stamp_process_date,
 )
 from snapkeep.operators.snapshots import partition_dates
+from snapkeep.sources.rest import FetchError
 from snapkeep.targets import jdbc, versions
 from snapkeep.targets import table as parquet_table
 from snapkeep.targets.table import EmptyBatchError
@@ -213,6 +214,8 @@ def outcome_of(load: Callable[[], int]) -> str:
         load()
     except EmptyBatchError:
         return "empty extract"
+    except FetchError as exc:
+        return str(exc)
     except Exception as exc:
         found = _DATA_ERROR.search(str(exc))
         if found is None:

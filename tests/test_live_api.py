@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from snapkeep import schemas as S
 from snapkeep.plans import api_pages, cases, live_api, salvage
-from snapkeep.sources import rest
+from snapkeep.sources import answers, rest
 from snapkeep.targets.jdbc import JdbcTarget, read_jdbc
 from snapkeep.workspace import fresh_database, fresh_folder
 from tests.test_sources import page
@@ -60,6 +60,26 @@ def test_live_load_replaces_a_date_only_with_a_whole_clean_batch(spark, in_datab
     assert load(two) == "loaded" and ages(read()) == [("2023-07-23", 3, 7)]
 
 
+def test_a_failed_run_asks_only_for_the_pages_it_lacks(spark):
+    target = f"{fresh_database(spark, 'resumed')}.snap"
+    kept = fresh_folder(spark, "answers")
+    load = lambda folder: live_api.load_live_api(spark, folder, target, "2023-07-23", page_size=2, answers=kept, retries="0")
+    folder = record_pages(spark, [{"id_de_caso": "1", "edad": 1}], "busy", [{"id_de_caso": "3", "edad": 3}], [])
+    assert "offset 2" in load(folder)
+    for i, records in enumerate(([{"id_de_caso": "1", "edad": 99}], [{"id_de_caso": "2", "edad": 2}], "gone", "gone")):
+        with open(os.path.join(folder, f"page-{2 * i}.json"), "w", encoding="utf-8") as fh:
+            fh.write(records if isinstance(records, str) else json.dumps(records))
+    assert load(folder) == "loaded"
+    assert ages(spark.table(target)) == [("2023-07-23", 1, 1), ("2023-07-23", 2, 2), ("2023-07-23", 3, 3)]
+
+
+def test_reads_of_many_pages_stop_at_the_first_empty_one(spark):
+    folder = record_pages(spark, *[[{"id_de_caso": str(k)}] for k in range(11)], [], [{"id_de_caso": "after the end"}])
+    pages = answers.collect_answers(spark, [folder], fresh_folder(spark, "answers"), page_size=2, ahead=2)
+    found = answers.answered_records(pages, T.StructType([T.StructField("id_de_caso", T.StringType())]))
+    assert sorted(int(r[0]) for r in found.collect()) == list(range(11))
+
+
 def test_errors_that_say_nothing_about_the_data_are_raised():
     def lost():
         raise RuntimeError("the cluster is gone")
