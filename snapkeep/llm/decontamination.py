@@ -3,8 +3,8 @@
 Each benchmark text gives windows of 13 consecutive words; a shorter text is a
 single window. The windows' hashes travel to every task, which slides the same
 window over its documents, compares each hit word for word, and reports the
-words covered. Documents are never shuffled unless the benchmark is too large
-for one broadcast; it is then taken in slices whose hits are merged.
+words covered. Documents are never shuffled. A benchmark too large for one
+broadcast is taken in slices, whose hits are merged for each document.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapkeep.llm.arrow_text import Words, text_blocks
+from snapkeep.llm.components import stored
 from snapkeep.tables import read
 
 WINDOW = 13
@@ -121,13 +122,17 @@ def find_benchmark_text(
     Returns ``doc_id``, ``n_words``, ``hits`` (word ranges, merged), ``bytes`` (the
     same ranges as UTF-8 byte positions) and ``items`` (ids as text, sorted). NULL
     or empty texts have no words and no hits; benchmark rows without words or id
-    match nothing; other columns are ignored. ``doc_id`` must be an integer, unique.
+    match nothing; other columns are ignored. ``doc_id`` must be an integer; rows
+    without one, or with the same one, are judged each by itself.
     """
     spark = documents.sparkSession
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text")).dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = -(-size // slice_bytes) or 1
     source = documents.select(F.col(doc_id).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
+    if slices > 1:  # hits are merged by row, since ids may be missing or repeated
+        rows = stored(source.withColumnRenamed("key", "id").withColumn("key", F.monotonically_increasing_id()), "numbered-documents")
+        source = rows.select("key", "text")
     found = None
     for k in range(slices):
         part = items if slices == 1 else items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(slices)) == k)
@@ -135,7 +140,8 @@ def find_benchmark_text(
         hits = source.mapInArrow(_scan(windows), _HITS)
         found = hits if found is None else found.unionByName(hits)
     if slices > 1:
-        found = found.groupBy("key").applyInArrow(_merge_slices, _HITS)
+        found = found.groupBy("key").applyInArrow(_merge_slices, _HITS).join(rows.select("key", "id"), "key")
+        found = found.withColumn("key", F.col("id")).drop("id")
     return found.withColumnRenamed("key", doc_id)
 
 

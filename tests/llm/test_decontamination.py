@@ -59,3 +59,12 @@ def test_empty_tables(spark):
     texts, _, benchmark = tables(spark)
     assert decontamination.drop_contaminated(documents(spark, texts), benchmark.limit(0)).count() == len(texts)
     assert decontamination.find_benchmark_text(documents(spark, texts).limit(0), benchmark).count() == 0
+
+
+def test_rows_with_equal_or_missing_ids_are_judged_apart(spark):
+    texts, _, benchmark = tables(spark)
+    docs = documents(spark, [texts[1], "clean words", texts[1], texts[0]]).selectExpr("if(doc_id < 2, 7L, NULL) AS doc_id", "text")
+    for slice_bytes in (decontamination.SLICE_BYTES, 100):
+        hits = decontamination.find_benchmark_text(docs, benchmark, slice_bytes=slice_bytes)
+        rows = hits.select("doc_id", "n_words", (decontamination.covered_words() > 0).alias("hit")).collect()
+        assert sorted(map(str, map(tuple, rows))) == ["(7, 2, False)", "(7, 30, True)", "(None, 30, True)", "(None, 80, False)"]
