@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from snapkeep.tables import read
 
 ROUNDS = 8
-#: Session setting that holds the key; without it each run draws its own.
-KEY_SETTING = "spark.snapkeep.pseudonymKey"
+#: Session setting that holds the key; without it each run draws its own. Spark redacts settings named secret.
+KEY_SETTING = "spark.snapkeep.pseudonymSecret"
+_KEY = "__pseudonym_key"
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])"
@@ -163,7 +164,10 @@ def pseudonymise(documents: DataFrame, key: str, text: str = "text", count: str
     ``count``, a column of that name tells how many values were replaced; it is 0 for
     NULL texts.
     """
-    source = F.col(text)
+    # As the result of a subquery, the key stands in no printed or logged plan.
+    hidden = documents.sparkSession.createDataFrame([(key,)], "key string").scalar()
+    documents, kept = documents.withColumn(_KEY, hidden), documents.columns
+    source, key = F.col(text), F.col(_KEY)
     found = F.regexp_extract_all(source, F.lit(PERSONAL), 0)
     new = F.transform(found, lambda m: pseudonym(m, key))
     # Only texts with an @ or four digits can hold a match; the full pattern skips the rest.
@@ -181,7 +185,7 @@ def pseudonymise(documents: DataFrame, key: str, text: str = "text", count: str
         "",
     )
     hit = F.size("__found") > 0
-    columns = [F.when(hit, joined).otherwise(source).alias(text) if c == text else F.col(f"`{c}`") for c in documents.columns]
+    columns = [F.when(hit, joined).otherwise(source).alias(text) if c == text else F.col(f"`{c}`") for c in kept]
     if count:
         columns.append(F.coalesce(F.size(F.filter("__found", lambda p: p.old != p.new)), F.lit(0)).alias(count))
     return marked.select(columns)
