@@ -163,11 +163,18 @@ def _load_dates(spark: SparkSession, raw: DataFrame, table: str, date_column: st
     return report
 
 
+def extract_failures(raw: DataFrame, date_column: str = S.EXTRACT_DATE) -> dict[str | None, str | None]:
+    """For each landed date the reason why its extract cannot be loaded, or None if it can."""
+    found = validation.batch_errors(raw, *_CHECKED, group_by=date_column).collect()  # one row for each date
+    return {
+        r[date_column]: _invalid(r[date_column]) or _failure_reason(r["n_rows"], r["n_cast_errors"], r["n_length_errors"]) or None
+        for r in found
+    }
+
+
 def _load_dates_jdbc(spark: SparkSession, raw: DataFrame, target: jdbc.JdbcTarget, date_column: str) -> dict[str, str]:
     report = {}
-    for row in validation.batch_errors(raw, *_CHECKED, group_by=date_column).collect():
-        day = row[date_column]
-        reason = _invalid(day) or _failure_reason(row["n_rows"], row["n_cast_errors"], row["n_length_errors"])
+    for day, reason in extract_failures(raw, date_column).items():
         extract = raw.filter(F.col(date_column) == day)
         report[str(day)] = reason or outcome_of(lambda: load_cases_jdbc(spark, extract, target, day))
     return report

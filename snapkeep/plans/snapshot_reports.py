@@ -138,14 +138,19 @@ def snapshot_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 _CONTENT = ", ".join(CONTENT_COLUMNS)
 
-CASE_HISTORY_SQL = f"""
-WITH v AS (SELECT DISTINCT {_CONTENT}, process_date FROM case_snapshots WHERE {calendar_date('process_date')}),
+
+def history_sql(snapshots: str) -> str:
+    return f"""
+WITH v AS (SELECT DISTINCT {_CONTENT}, process_date FROM {snapshots} WHERE {calendar_date('process_date')}),
 n AS (SELECT *, dense_rank() OVER (ORDER BY process_date) AS number FROM v),
 r AS (SELECT *, number - row_number() OVER (PARTITION BY {_CONTENT} ORDER BY number) AS run FROM n)
 SELECT {_CONTENT}, min(process_date) AS valid_from, max(process_date) AS valid_to, count(*) AS n_snapshots,
        max(process_date) = (SELECT max(process_date) FROM v) AS is_current
 FROM r GROUP BY {_CONTENT}, run"""
 
+
+CASE_HISTORY_SQL = history_sql("case_snapshots")
+
 _ALL = ", ".join(S.SNAPSHOT_COLUMNS)
 
 SNAPSHOT_RECONCILIATION_SQL = f"""
