@@ -73,6 +73,22 @@ def test_a_failed_run_asks_only_for_the_pages_it_lacks(spark):
     assert ages(spark.table(target)) == [("2023-07-23", 1, 1), ("2023-07-23", 2, 2), ("2023-07-23", 3, 3)]
 
 
+def test_a_failed_endpoint_stops_no_other_and_stored_answers_end_before_the_gap(spark):
+    one = [{"id_de_caso": "1"}]
+    good, broken = record_pages(spark, one, one, one, one, one, []), record_pages(spark, one, "busy", one, [])
+    kept = fresh_folder(spark, "answers")
+    read = lambda: answers.collect_answers(spark, [good, broken], kept, page_size=2, ahead=2, retries="0")
+    pages = lambda: sorted((r.url == good, r.page_offset, r.try_number, r.n_records) for r in answers.stored_answers(spark, kept, 2).collect())
+    with pytest.raises(rest.FetchError, match="offset 2"):
+        read()
+    whole = [(True, 2 * k, 1, int(k < 5)) for k in range(6)]
+    assert pages() == [(False, 0, 1, 1), *whole]
+    with open(os.path.join(broken, "page-2.json"), "w", encoding="utf-8") as fh:
+        fh.write("[]")
+    assert read().count() == 6
+    assert pages() == [(False, 0, 1, 1), (False, 2, 1, 0), *whole]
+
+
 def test_reads_of_many_pages_stop_at_the_first_empty_one(spark):
     folder = record_pages(spark, *[[{"id_de_caso": str(k)}] for k in range(11)], [], [{"id_de_caso": "after the end"}])
     pages = answers.collect_answers(spark, [folder], fresh_folder(spark, "answers"), page_size=2, ahead=2)
