@@ -130,6 +130,11 @@ def read_json_lines(
     return lines.select(parsed.alias("_rec")).select(*[F.col(f"_rec.{f.name}").alias(f.name) for f in schema.fields])
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write rows as JSON Lines, one object per row, NULL fields left out."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "true").json(path)
+def write_json_lines(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write rows as JSON Lines, one object per row, NULL fields left out.
+
+    Every line repeats the field names, so the files are compressed. One task reads a
+    whole compressed file; ``rows_per_file`` keeps each small.
+    """
+    writer = df.write.mode("errorifexists").option("ignoreNullFields", "true").option("compression", "gzip")
+    writer.option("maxRecordsPerFile", str(rows_per_file)).json(path)

@@ -201,3 +201,14 @@ def test_copies_of_pages_are_dropped_without_shuffling_bodies(spark):
     plan = spark._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
     exchanges = [node for node in plan.split("\n\n") if "Exchange\n" in node]
     assert exchanges and not any("body" in node for node in exchanges)
+
+
+def test_json_lines_are_compressed_files_of_bounded_size(spark):
+    from pyspark.sql.types import _parse_datatype_string
+
+    path = fresh_folder(spark, "lines")
+    json_records.write_json_lines(spark.range(0, 25, 1, 1).selectExpr("string(id) AS a"), path, rows_per_file=10)
+    back = json_records.read_json_lines(spark, path, _parse_datatype_string("a string"))
+    assert sorted(int(r.a) for r in back.collect()) == list(range(25))
+    files = [r[0] for r in spark.read.text(path).selectExpr("_metadata.file_name").distinct().collect()]
+    assert len(files) == 3 and all(f.endswith(".gz") for f in files)
