@@ -96,6 +96,24 @@ def test_reads_of_many_pages_stop_at_the_first_empty_one(spark):
     assert sorted(int(r[0]) for r in found.collect()) == list(range(11))
 
 
+def test_each_of_many_endpoints_is_asked_by_one_task(spark):
+    urls = [record_pages(spark, [{"id_de_caso": "1"}], [{"id_de_caso": "2"}], []) for _ in range(4 * spark.sparkContext.defaultParallelism + 1)]
+
+    class Reader(rest.RestJsonReader):
+        def transport(self, url):
+            with open(os.path.join(url, "opened"), "a") as fh:
+                fh.write("x")
+            return super().transport(url)
+
+    class Source(rest.RestJsonSource):
+        def reader(self, schema):
+            return Reader(schema, dict(self.options))
+
+    pages = answers.collect_answers(spark, urls, fresh_folder(spark, "answers"), page_size=2, source=Source, retries="0")
+    assert pages.count() == 2 * len(urls)
+    assert {os.path.getsize(os.path.join(url, "opened")) for url in urls} == {1}
+
+
 def test_errors_that_say_nothing_about_the_data_are_raised():
     def lost():
         raise RuntimeError("the cluster is gone")
