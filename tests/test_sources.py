@@ -212,3 +212,20 @@ def test_json_lines_are_compressed_files_of_bounded_size(spark):
     assert sorted(int(r.a) for r in back.collect()) == list(range(25))
     files = [r[0] for r in spark.read.text(path).selectExpr("_metadata.file_name").distinct().collect()]
     assert len(files) == 3 and all(f.endswith(".gz") for f in files)
+
+
+def test_many_urls_are_read_together_in_a_bounded_number_of_tasks(spark, tmp_path, monkeypatch):
+    from pyspark.sql.types import _parse_datatype_string
+
+    urls = [str(tmp_path / str(i)) for i in range(5)]
+    for i, url in enumerate(urls):
+        os.mkdir(url)
+        for offset, body in ((0, f'[{{"a": "{i}"}}]'), (1, "[]")):
+            with open(f"{url}/page-{offset}.json", "w") as fh:
+                fh.write(body)
+    df = rest.read_rest_json(spark, urls, _parse_datatype_string("a string"), 1, 2, url_column="url")
+    assert {(r.url, r.a) for r in df.collect()} == {(url, str(i)) for i, url in enumerate(urls)}
+    monkeypatch.setattr(rest, "MOST_TASKS", 3)
+    reader = rest.RestJsonReader(df.schema, {"urls": json.dumps(urls), "page_size": "1", "num_partitions": "2", "url_column": "url"})
+    tasks = reader.partitions()
+    assert len(tasks) == 3 and sorted(p for t in tasks for p in t.parts) == [(u, i) for u in urls for i in range(2)]
