@@ -35,7 +35,7 @@ def each_page_once(pages: DataFrame) -> DataFrame:
         return pages.dropDuplicates(["page_id"])
     copied = placed.groupBy(F.col("page_id").alias("_copied")).agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
     later_copy = F.col("page_id").eqNullSafe(F.col("_copied")) & (F.col("_place") != F.col("_first"))
-    return placed.join(copied.filter("_n > 1"), later_copy, "left_anti").drop("_place")
+    return placed.join(F.broadcast(copied.filter("_n > 1")), later_copy, "left_anti").drop("_place")
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def chosen_records(pages: DataFrame, fields: Sequence[str], chosen: DataFrame |
         chosen = chosen_fetches(fetch_outcomes(pages))
     chosen = chosen.filter(F.col("chosen_fetch_id").isNotNull())
     picked = each_page_once(pages).join(
-        chosen.select(F.col("chosen_fetch_id").alias("fetch_id")), "fetch_id", "left_semi"
+        F.broadcast(chosen.select(F.col("chosen_fetch_id").alias("fetch_id"))), "fetch_id", "left_semi"
     )
     return explode_records(
         picked,

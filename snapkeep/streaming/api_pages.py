@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapkeep import schemas as S
-from snapkeep.sources.pages import chosen_records
+from snapkeep.sources.pages import chosen_fetches, chosen_records, fetch_outcomes
 from snapkeep.targets import table as parquet_table
 from snapkeep.targets.versions import sql_text
 
@@ -46,13 +46,10 @@ def start_page_stream(
         parquet_table.append(batch, page_table)
         pairs = batch.select("endpoint", "extract_date").distinct()
         dates = [r[0] for r in pairs.select("extract_date").distinct().collect()]
-        stored = (
-            parquet_table.read_table(session, page_table)
-            .filter(F.col("extract_date").isin(dates))
-            .join(pairs, ["endpoint", "extract_date"], "left_semi")
-            .select(*S.CASE_PAGES_SCHEMA.names)
-        )
-        records = chosen_records(stored, S.SOURCE_FIELDS)
+        stored = parquet_table.read_table(session, page_table).filter(F.col("extract_date").isin(dates))
+        touched = stored.join(F.broadcast(pairs), ["endpoint", "extract_date"], "left_semi")
+        # Straight from their files, the chosen pages need no shuffle to find copies.
+        records = chosen_records(stored, S.SOURCE_FIELDS, chosen_fetches(fetch_outcomes(touched)))
         records.select(*session.table(record_table).columns).write.insertInto(record_table, overwrite=True)
         loaded = records.select("endpoint", "extract_date").distinct()
         for row in pairs.join(loaded, ["endpoint", "extract_date"], "left_anti").collect():

@@ -203,6 +203,20 @@ def test_copies_of_pages_are_dropped_without_shuffling_bodies(spark):
     assert exchanges and not any("body" in node for node in exchanges)
 
 
+def test_bodies_of_chosen_pages_are_not_shuffled(spark):
+    folder = fresh_folder(spark, "pages")
+    rows = [page(1, 1, 0, 200, '[{"a": 1}]'), page(2, 1, 2, 200, "[]")]
+    spark.createDataFrame(rows + rows[:1], CASE_PAGES_SCHEMA).write.parquet(folder)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        records = pages.chosen_records(spark.read.parquet(folder), ["a"])
+        assert [r.a for r in records.collect()] == ["1"]
+        assert "SortMergeJoin" not in records._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_json_lines_are_compressed_files_of_bounded_size(spark):
     from pyspark.sql.types import _parse_datatype_string
 
