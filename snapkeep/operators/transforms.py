@@ -19,13 +19,52 @@ from snapkeep.functions.casts import fail_if, strict_int, strict_timestamp
 from snapkeep.functions.dates import resolve_run_date
 
 
+#: Between the texts of a joined row, and in place of a NULL.
+_BETWEEN, _MISSING = "\x1f", "\x1e"
+
+
+def _texts_joined(df: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``df`` with its text columns joined into one, and a function that parts them again.
+
+    Rows are equal before if and only if they are equal after. They take about half the
+    memory, which counts where whole rows are compared. Rows whose text holds the marks,
+    or is not valid UTF-8, keep their texts in a list instead.
+    """
+    fields = [(str(i), f.dataType == T.StringType()) for i, f in enumerate(df.schema.fields)]
+    texts = [c for c, is_text in fields if is_text]
+    if len(texts) < 2:
+        return df, lambda rows: rows
+    others = [c for c, is_text in fields if not is_text]
+    values = F.array(*texts)
+    joined, bare = F.array_join(values, _BETWEEN, _MISSING), F.array_join(values, "", "")
+    unfit = bare.contains(_BETWEEN) | bare.contains(_MISSING) | ~F.is_valid_utf8(joined)
+    packed = df.toDF(*[c for c, _ in fields]).select(
+        *others, F.when(~unfit, joined).alias("_joined"), F.when(unfit, values).alias("_list")
+    )
+
+    def parted(rows: DataFrame) -> DataFrame:
+        added = [c for c in rows.columns if c not in packed.columns]
+        parts = rows.withColumn("_parts", F.split("_joined", _BETWEEN, -1))
+        text = {c: F.coalesce(F.nullif(F.col("_parts")[i], F.lit(_MISSING)), F.col("_list")[i]) for i, c in enumerate(texts)}
+        return parts.select(*[text.get(c, F.col(c)).alias(name) for (c, _), name in zip(fields, df.columns)], *added)
+
+    return packed, parted
+
+
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Keep one of each set of identical rows, comparing every column.
 
     NULL equals NULL and text is compared exactly. Spark plans this as a
     partial aggregate before the shuffle, so repeats collapse map-side.
     """
-    return df.dropDuplicates()
+    rows, parted = _texts_joined(df)
+    return parted(rows.dropDuplicates())
+
+
+def counted_rows(df: DataFrame, count: str) -> DataFrame:
+    """One of each set of identical rows, as ``dedup_rows`` keeps them, with their number."""
+    rows, parted = _texts_joined(df)
+    return parted(rows.groupBy(*rows.columns).agg(F.count("*").alias(count)))
 
 
 #: Equal rows are written out by so many in one task.
@@ -39,7 +78,7 @@ def packed_copies(df: DataFrame) -> DataFrame:
     copy has a number that stays the same if a task runs again. Undo it with
     ``unpacked_copies``.
     """
-    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_to"))
+    counted = counted_rows(df, "_to")
     starts = F.sequence(F.lit(1).cast("long"), F.col("_to"), F.lit(COPIES_AT_ONCE).cast("long"))
     packs = counted.withColumn("_from", F.explode(starts))
     return packs.withColumn("_to", F.least("_to", F.col("_from") + (COPIES_AT_ONCE - 1)))

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from snapkeep.functions.dates import today_utc, validate_date_text
 from snapkeep.operators.transforms import (
     conform,
+    counted_rows,
     dedup_rows,
     drop_columns,
     map_pandas,
@@ -47,6 +48,26 @@ def test_stamp_defaults_to_today(spark):
     assert validate_date_text("2024-02-29") == "2024-02-29"
 
 
+def test_equal_rows_are_found_on_few_columns_whatever_their_text(spark):
+    # Made-up text, some of it with control characters.
+    values = ["", None, "a", "\x1e", "\x1f", "a\x1f", "\x1fa", "é"]
+    rows = [(x, 1, y, z) for x in values for y in values for z in ("", None)]
+    df = spark.createDataFrame(rows * 3, "`a.b` string, n int, c string, d string")
+    once = dedup_rows(df)
+    assert once.columns == df.columns
+    assert sorted(once.collect(), key=str) == sorted(map(tuple, rows), key=str)
+    assert {r[4] for r in counted_rows(df, "copies").collect()} == {3}
+    broken = df.limit(1).selectExpr("explode(array(x'C3', x'C4', x'C3')) x").selectExpr("CAST(x AS string) x", "CAST(x AS string) y")
+    assert dedup_rows(broken).selectExpr("hex(x)", "hex(y)").distinct().count() == 2
+
+
+def test_compared_rows_take_less_memory_than_their_columns(spark):
+    df = spark.range(1).selectExpr(*[f"CAST(id AS string) c{i}" for i in range(20)])
+    plan = dedup_rows(df)._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("keys=[")[1].split("]")[0] for line in plan.splitlines() if "HashAggregate(keys=[" in line]
+    assert keys and all(k.count("#") <= 2 for k in keys)
+
+
 def test_dedup_rows_treats_nulls_equal_and_is_idempotent(spark):
     rows = [(1, None, "a"), (1, None, "a"), (1, None, "A"), (2, "x", None), (2, "x", None)]
     df = spark.createDataFrame(rows, "k int, v string, w string")
