@@ -121,7 +121,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.missing_only:
             report = cases.load_missing_dates(spark, raw, _target(args))
         else:
-            report = cases.load_extract_dates(spark, raw, _target(args))
+            report = cases.load_extract_dates(spark, raw, _target(args), stored=True)
         if args.outcomes_table:
             cases.record_outcomes(spark, report, args.table, args.outcomes_table)
         print(json.dumps(report, sort_keys=True))

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
 from snapkeep.functions.dates import today_utc, validate_date_text
+from snapkeep.operators import transforms
 from snapkeep.operators.transforms import (
     conform,
     counted_rows,
@@ -68,6 +69,21 @@ def test_compared_rows_take_less_memory_than_their_columns(spark):
     assert keys and all(k.count("#") <= 2 for k in keys)
 
 
+def test_rows_gathered_for_a_write_are_compared_in_small_ranges_after_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(transforms, "ROWS_AT_ONCE", 50)
+    days = ["2023-07-01", "2023-07-02", "", None]
+    rows = [(str(i % 60), n, day, text) for i in range(120) for n, day in enumerate(days) for text in ("a", None)]
+    df = spark.createDataFrame(rows, "id string, n int, day string, `a.b` string")
+    once = dedup_rows(df, gather_by=["day", "id"])
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert once.columns == df.columns
+    assert sorted(once.collect(), key=str) == sorted(set(rows), key=str)
+    tasks = [{r["day"] for r in part} for part in once.rdd.glom().collect()]
+    assert len(tasks) > 10 and sum(map(len, tasks)) < len(tasks) + len(days)
+    few = df.select("n", "day")
+    assert sorted(dedup_rows(few, gather_by=["day"]).collect(), key=str) == sorted(enumerate(days), key=str)
+
+
 def test_dedup_rows_treats_nulls_equal_and_is_idempotent(spark):
     rows = [(1, None, "a"), (1, None, "a"), (1, None, "A"), (2, "x", None), (2, "x", None)]
     df = spark.createDataFrame(rows, "k int, v string, w string")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from snapkeep import schemas as S
+from snapkeep.operators import transforms
 from snapkeep.plans.cases import load_extract_dates
 from snapkeep.targets import table as parquet_table
 from snapkeep.targets import versions
@@ -107,3 +108,15 @@ def test_several_extracts_load_in_one_reading(spark):
     assert len(report) == 2 and "loaded" not in report.values()
     assert read.value == len(cells)
     assert sorted(tuple(r) for r in parquet_table.read_table(spark, name).select("id_de_caso", "process_date").collect()) == [(1, DATE), (2, DATE)]
+
+
+def test_stored_extracts_load_as_computed_ones_do(spark, monkeypatch):
+    monkeypatch.setattr(transforms, "ROWS_AT_ONCE", 3)
+    extracts = {DATE: ["1", "1", "2", "12", "3"], OTHER: ["3", "x", "x"], "2023-7-3": ["4"], "": ["5"]}
+    cells = [tuple({"id_de_caso": i, "extract_date": d}.get(c) for c in S.LANDED_SCHEMA.names) for d, ids in extracts.items() for i in ids]
+    raw = spark.createDataFrame(cells, S.LANDED_SCHEMA)
+    db = fresh_database(spark, "stored")
+    reports = [load_extract_dates(spark, raw, f"{db}.t{stored}", stored=bool(stored)) for stored in (0, 1)]
+    assert reports[0] == reports[1] and reports[1][DATE] == "loaded"
+    first, second = (sorted(map(str, parquet_table.read_table(spark, f"{db}.t{n}").collect())) for n in (0, 1))
+    assert first == second and len(second) == 4
