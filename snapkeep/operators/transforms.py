load_run_report: read stored extracts in parts that fit in memory

Symptom: Loading many dates from a large stored table spilled to disk while its rows were shuffled.
Evidence: With over 200 target partitions, a shuffle holds all rows that a task has read. 128 MB of files are about 3.7 million rows, or 1040 MB in memory.
Fix: While such a load runs, a task reads about 800,000 rows. This sets spark.sql.files.minPartitionNum for the session and sets it back afterwards.
Effect: at 1 GB of input CPU 3388 -> 2959 s, shuffle 6.27 -> 6.28 GB, spill 4.32 -> 0.00 GB, read 3.28 -> 3.28 GB, longest task 35 -> 10 s, peak JVM execution memory of a task 1040 -> 268 MB; at 6 GB of input CPU 16632 -> 15773 s, shuffle 37.98 -> 37.98 GB, spill 36.02 -> 0.00 GB, read 19.62 -> 19.62 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 1107 -> 805 MB; with hot keys, at 1 GB of input CPU 3087 -> 2978 s, shuffle 6.23 -> 6.24 GB, spill 4.29 -> 0.00 GB, read 3.25 -> 3.25 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 1040 -> 268 MB.

@@ -60,21 +60,22 @@ def _texts_joined(df: DataFrame, first: Sequence[str] = ()) -> tuple[DataFrame,
 ROWS_AT_ONCE = 200_000
 
 
-def dedup_rows(df: DataFrame, gather_by: Sequence[str] = ()) -> DataFrame:
+def dedup_rows(df: DataFrame, gather_by: Sequence[str] = (), n_rows: int | None = None) -> DataFrame:
     """Keep one of each set of identical rows, comparing every column.
 
     NULL equals NULL and text is compared exactly. Spark plans this as a
     partial aggregate before the shuffle, so repeats collapse map-side.
 
-    With ``gather_by``, rows are counted, then laid out in ranges of these columns'
-    values, each of about ``ROWS_AT_ONCE`` rows, and compared there. That one shuffle
-    also serves a write partitioned by the first of them, and the memory of a task
-    stays the same however many rows there are.
+    With ``gather_by``, rows are counted, unless ``n_rows`` gives their number, then laid
+    out in ranges of these columns' values, each of about ``ROWS_AT_ONCE`` rows, and
+    compared there. That one shuffle also serves a write partitioned by the first of them,
+    and the memory of a task stays the same however many rows there are.
     """
     rows, parted = _texts_joined(df, gather_by)
     if gather_by:
         # The other columns only split ranges in which these are all alike.
-        rows = rows.repartitionByRange(df.count() // ROWS_AT_ONCE + 1, *rows.columns)
+        n_rows = df.count() if n_rows is None else n_rows
+        rows = rows.repartitionByRange(n_rows // ROWS_AT_ONCE + 1, *rows.columns)
     return parted(rows.dropDuplicates())
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapkeep import schemas as S
+from snapkeep import tables
 from snapkeep.functions.casts import fail_if
 from snapkeep.functions.dates import is_calendar_date, resolve_run_date, validate_date_text
 from snapkeep.operators import validation
@@ -151,13 +152,15 @@ def load_extract_dates(
 def _load_dates(spark: SparkSession, raw: DataFrame, table: str, date_column: str, stored: bool) -> dict[str, str]:
     ensure_snapshot_table(spark, table)
     fault = F.when(is_calendar_date(date_column), validation.row_fault(*_CHECKED)).otherwise(-1)
-    distinct = dedup_rows(raw, gather_by=[date_column, "id_de_caso"] if stored else [])
+    n_rows = raw.count() if stored else 0
+    distinct = dedup_rows(raw, gather_by=[date_column, "id_de_caso"] if stored else [], n_rows=n_rows)
     judged = drop_columns(distinct.withColumn(_FAULT, fault), S.DROPPED_COLUMNS)
     values = [F.when(F.col(_FAULT) == 0, F.col(c)).alias(c) for c in S.SNAPSHOT_COLUMNS if c != S.PROCESS_DATE]
     date = F.nullif(F.col(date_column), F.lit("")).alias(S.PROCESS_DATE)
     batch = conform(judged.select(*values, date, _FAULT), S.SNAPSHOT_SCHEMA, passthrough=[_FAULT])
     batch = batch if stored else gathered_by_date(batch)
-    folder = versions.write_version(batch, table, sort_by=["id_de_caso"], and_by=_FAULT)
+    with tables.read_in_parts(raw.sparkSession, n_rows):
+        folder = versions.write_version(batch, table, sort_by=["id_de_caso"], and_by=_FAULT)
 
     counts: dict[str | None, dict[int, int]] = {}
     for (day, kind), rows in versions.written_rows(spark, table, folder, and_by=_FAULT).items():

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from snapkeep import schemas as S
+from snapkeep import tables
 from snapkeep.operators import transforms
 from snapkeep.plans.cases import load_extract_dates
 from snapkeep.targets import table as parquet_table
@@ -120,3 +121,37 @@ def test_stored_extracts_load_as_computed_ones_do(spark, monkeypatch):
     assert reports[0] == reports[1] and reports[1][DATE] == "loaded"
     first, second = (sorted(map(str, parquet_table.read_table(spark, f"{db}.t{n}").collect())) for n in (0, 1))
     assert first == second and len(second) == 4
+
+
+def test_stored_extracts_are_read_in_small_parts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "ROWS_READ_AT_ONCE", 2)
+    cells = [tuple({"id_de_caso": str(i), "extract_date": DATE}.get(c) for c in S.LANDED_SCHEMA.names) for i in range(24)]
+    spark.createDataFrame(cells, S.LANDED_SCHEMA).repartition(12).write.parquet(f"{tmp_path}/case_reports.parquet")
+    raw = tables.read(spark, str(tmp_path), "case_reports")
+    parts, write = [], versions.write_version
+
+    def watched(*args, **options):
+        parts.append(tables.read(spark, str(tmp_path), "case_reports").rdd.getNumPartitions())
+        return write(*args, **options)
+
+    monkeypatch.setattr(versions, "write_version", watched)
+    before = raw.rdd.getNumPartitions()
+    name = f"{fresh_database(spark, 'parts')}.t"
+    assert load_extract_dates(spark, raw, name, stored=True) == {DATE: "loaded"}
+    assert before <= 4 and parts == [12]
+    assert tables.read(spark, str(tmp_path), "case_reports").rdd.getNumPartitions() == before
+    assert parquet_table.read_table(spark, name).count() == 24
+
+
+def test_reading_in_parts_keeps_options_that_make_them_smaller(spark):
+    key = "spark.sql.files.minPartitionNum"
+    spark.conf.set(key, "50")
+    try:
+        with pytest.raises(ValueError), tables.read_in_parts(spark, 10 * tables.ROWS_READ_AT_ONCE):
+            assert spark.conf.get(key) == "50"
+            raise ValueError
+        with tables.read_in_parts(spark, 99 * tables.ROWS_READ_AT_ONCE):
+            assert spark.conf.get(key) == "100"
+        assert spark.conf.get(key) == "50"
+    finally:
+        spark.conf.unset(key)
